@@ -108,3 +108,13 @@ def latest_changes(changes: DataFrame, spec: Sequence[tuple[str, str, str]]) ->
     typed = typed_changes(changes, spec)
     names = [n for n, _, _ in spec]
     return latest_per_key(typed, ["key"], ["offset", "partition"], ["op", "record_time", *names])
+
+
+def change_rows(changes: DataFrame, spec: Sequence[tuple[str, str, str]], extra: Sequence[str] = ()) -> DataFrame:
+    """The latest change per key among ``changes`` as an upsert row: key,
+    typed image columns, ``extra``, offset, partition and ``_delete``.  Used
+    per micro-batch to feed a keyed table."""
+    typed = typed_changes(changes, spec, extra)
+    names = [n for n, _, _ in spec]
+    latest = latest_per_key(typed, ["key"], ["offset", "partition"], ["op", "offset", "partition", *names, *extra])
+    return latest.withColumn("_delete", F.col("op") == F.lit("d")).drop("op")

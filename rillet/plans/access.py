@@ -360,3 +360,17 @@ def rollup_before(rows: DataFrame, cutoff_ms: int | None = None, cutoff: str = R
 
 def retention_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup_before(access_rows(spark, data_dir))
+
+
+# ---------------------------------------------------------------- archive
+
+def access_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw access lines, unchanged, into rolling text files in a
+    new folder and read the completed files back."""
+    from rillet.session import new_work_path
+    from rillet.streaming.jobs import archive_lines_job, run_until_done, table_stream
+
+    configure(spark)
+    root = new_work_path(spark, "access_log_archive")
+    run_until_done(archive_lines_job(table_stream(spark, data_dir, "access_lines"), f"{root}/files", f"{root}/checkpoint"))
+    return spark.read.option("lineSep", "\n").text(f"{root}/files").select(F.col("value").alias("line"))

@@ -49,13 +49,36 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table form of the streaming word count: its final result table.
-    ``rillet.streaming.jobs.word_count_stream_job`` runs it on a stream."""
-    return count_words(word_records(spark, data_dir), lower=True)
+    """Read the word topic as a stream, keep the counts in the state store and
+    upsert changed counts each micro-batch; returns the result table after
+    the topic is consumed."""
+    from rillet.session import new_work_path
+    from rillet.streaming.jobs import run_until_done, table_stream, word_count_stream_job
+    from rillet.streaming.sinks import KeyedTable
+
+    configure(spark)
+    root = new_work_path(spark, "word_count_stream")
+    table = KeyedTable(spark, f"{root}/table", ["word"])
+    run_until_done(word_count_stream_job(table_stream(spark, data_dir, "word_records"), table, f"{root}/checkpoint"))
+    return table.current().select("word", "count")
 
 
 def word_counts_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Case-sensitive counts, the totals the exactly-once hash job publishes."""
+    """Stream the topic from the earliest offset into a serving hash of
+    case-sensitive totals; returns the hash as (word, count)."""
+    from rillet.session import new_work_path
+    from rillet.streaming.jobs import run_until_done, table_stream, word_hash_job
+    from rillet.streaming.sinks import HashTable
+
+    configure(spark)
+    root = new_work_path(spark, "word_counts_exactly_once")
+    store = HashTable(spark, f"{root}/hash")
+    run_until_done(word_hash_job(table_stream(spark, data_dir, "word_records"), store, f"{root}/checkpoint"))
+    return store.read().select(F.col("field").alias("word"), F.col("value").cast("bigint").alias("count"))
+
+
+def case_sensitive_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bounded form of ``word_counts_exactly_once``."""
     return count_words(word_records(spark, data_dir), lower=False)
 
 
