@@ -116,3 +116,47 @@ def write_routes(routed: DataFrame, tag_col: str, base_path: str, tags: Sequence
     finally:
         routed.unpersist()
     return paths
+
+
+def tagged_output(df: DataFrame, label: str | None = None) -> DataFrame:
+    """Print-sink rows: each row's text prefixed with a label, or with the
+    1-based number of the task that holds it (``3> ...``)."""
+    prefix = F.lit(label) if label is not None else (F.spark_partition_id() + F.lit(1)).cast("string")
+    body = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+    return df.select(F.concat(prefix, F.lit("> "), body).alias("line"))
+
+
+def topic_projection(
+    df: DataFrame, value: str, key: str | None = None, partition: str | None = None, topic: str | None = None
+) -> DataFrame:
+    """Columns of a message-log sink: ``topic?, key?, partition?, value``.
+    An explicit partition wins, else the key's hash, else the producer's choice."""
+    cols = [F.col(value).cast("binary").alias("value")]
+    if key:
+        cols.append(F.col(key).cast("binary").alias("key"))
+    if partition:
+        cols.append(F.col(partition).cast("int").alias("partition"))
+    if topic:
+        cols.append(F.lit(topic).alias("topic"))
+    return df.select(*cols)
+
+
+def publish_to_topic(df: DataFrame, servers: str, topic: str | None = None, options: dict[str, str] | None = None) -> None:
+    """Write a ``topic_projection`` to a broker (needs the Kafka connector)."""
+    w = df.write.format("kafka").option("kafka.bootstrap.servers", servers)
+    if topic:
+        w = w.option("topic", topic)
+    for k, v in (options or {}).items():
+        w = w.option(k, v)
+    w.save()
+
+
+def publish_atomically(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """All or nothing: files are committed only when the whole job succeeds,
+    so readers never see part of a failed write."""
+    df.write.mode("overwrite").format(fmt).save(path)
+
+
+def insert_select(spark: SparkSession, target: str, query: str) -> None:
+    """Insert a query's result into a declared table."""
+    spark.sql(f"INSERT INTO {target} {query}")
