@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf, udtf
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 
 def register_sql_function(spark: SparkSession, name: str, params: str, returns: str, body: str) -> None:
@@ -30,7 +31,7 @@ def register_json_field_function(spark: SparkSession, name: str = "json_field")
     )
 
 
-@udtf(returnType="digit: string, length: int")
+@udtf(returnType=StructType([StructField("digit", StringType()), StructField("length", IntegerType())]))
 class SplitPieces:
     """``split_pieces(text, delimiter)``: one row per piece with its length,
     no trimming; joined laterally to its input row in SQL."""
@@ -55,7 +56,7 @@ def split_pieces_builtin(df: DataFrame, text: str, delimiter: str) -> DataFrame:
     )
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def mean_of(values: pd.Series) -> float:
     """A grouped-aggregate user function: the mean, skipping NULLs."""
     return float(values.mean()) if values.notna().any() else float("nan")

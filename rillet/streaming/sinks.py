@@ -131,9 +131,14 @@ def topic_projection(
 ) -> DataFrame:
     """Columns of a message-log sink: ``topic?, key?, partition?, value``.
     An explicit partition wins, else the key's hash, else the producer's choice."""
-    cols = [F.col(value).cast("binary").alias("value")]
+    types = dict(df.dtypes)
+
+    def as_bytes(c: str):
+        return F.col(c) if types[c] == "binary" else F.encode(F.col(c).cast("string"), "UTF-8")
+
+    cols = [as_bytes(value).alias("value")]
     if key:
-        cols.append(F.col(key).cast("binary").alias("key"))
+        cols.append(as_bytes(key).alias("key"))
     if partition:
         cols.append(F.col(partition).cast("int").alias("partition"))
     if topic:
