@@ -22,16 +22,25 @@ STRING_FIELDS = ["device", "deviceType", "os", "event", "net", "channel", "uid"]
 
 
 def app_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each app-event record once, with its value text and JSON object ``_v``
-    (NULL when the value is not a JSON object)."""
+    """App-event records with their value text and JSON object ``_v`` (NULL
+    when the value is not a JSON object).  Copies are still present: each
+    job extracts its fields and then keeps each record once, so the dedupe
+    shuffle carries only those fields."""
     configure(spark)
-    r = topic_records(read_table(spark, data_dir, "app_event_records"))
+    r = read_table(spark, data_dir, "app_event_records")
     return r.withColumn("_text", record_text("value")).withColumn("_v", parse_json_object(F.col("_text")))
 
 
+def once(projected: DataFrame) -> DataFrame:
+    """Each record once, from a projection that still holds the record id."""
+    return topic_records(projected).drop("topic")
+
+
 def malformed_records(records: DataFrame) -> DataFrame:
     """Records whose value is NULL, not JSON, or JSON but not an object."""
-    return records.where(F.col("_v").isNull()).select(record_id().alias("id"), F.col("_text").alias("raw"))
+    bad = records.where(F.col("_v").isNull()).select(
+        "topic", "partition", "offset", record_id().alias("id"), F.col("_text").alias("raw"))
+    return once(bad).select("id", "raw")
 
 
 def malformed_app_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +55,7 @@ def with_region(df: DataFrame, ip_ranges: DataFrame, ip_col: str = "ip") -> Data
 
 def ip_region_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     r = app_records(spark, data_dir).where(F.col("_v").isNotNull())
-    events = r.select("partition", "offset", string_field("_v", "ip").alias("ip"))
+    events = once(r.select("topic", "partition", "offset", string_field("_v", "ip").alias("ip")))
     return with_region(events, read_table(spark, data_dir, "ip_ranges")).select(
         "partition", "offset", "ip", "ip_num", "province_id", "city"
     )
@@ -56,7 +65,8 @@ def startup_events(records: DataFrame, ip_ranges: DataFrame) -> DataFrame:
     """The 17-column startup table: parsed fields, record id, UTC day and
     hour, region from the IP, and the load time ``ts`` (record time in ms)."""
     objs = records.where(F.col("_v").isNotNull())
-    base = objs.select(
+    fields = objs.select(
+        "topic", "partition", "offset",
         record_id().alias("id"),
         *[string_field("_v", k).alias(k) for k in STRING_FIELDS],
         F.coalesce(integer_or_digits("_v", "nu"), F.lit(0)).cast("int").alias("nu"),
@@ -65,6 +75,7 @@ def startup_events(records: DataFrame, ip_ranges: DataFrame) -> DataFrame:
         string_field("_v", "version").alias("version"),
         F.unix_millis("timestamp").alias("ts"),
     ).where(F.col("event") == F.lit(STARTUP))
+    base = once(fields).drop("partition", "offset")
     located = with_region(base, ip_ranges)
     return located.select(
         "id", *STRING_FIELDS, "nu", "ip", "time", "version",
@@ -85,23 +96,28 @@ def hourly_startups_by_province(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def user_events(records: DataFrame) -> DataFrame:
-    """Object records with a string uid."""
-    return records.where(F.col("_v").isNotNull()).withColumn("uid", strict_string_field("_v", "uid")).where(
-        F.col("uid").isNotNull()
+    """Object records with a string uid, each once: ``partition, offset,
+    uid, has_ip`` (ip is a JSON string, even empty) and ``time_ms`` (a JSON
+    integer or digit string, else NULL)."""
+    objs = records.where(F.col("_v").isNotNull()).select(
+        "topic", "partition", "offset",
+        strict_string_field("_v", "uid").alias("uid"),
+        is_string(field("_v", "ip")).alias("has_ip"),
+        integer_or_digits("_v", "time").alias("time_ms"),
     )
+    return once(objs.where(F.col("uid").isNotNull()))
 
 
 def user_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per uid and those whose ip is a JSON string (even empty).  The
     hot uid is pre-counted in every task before the shuffle."""
     u = user_events(app_records(spark, data_dir))
-    with_ip = F.when(is_string(field("_v", "ip")), F.lit(1))
-    return u.groupBy("uid").agg(F.count(F.lit(1)).alias("events"), F.count(with_ip).alias("with_ip"))
+    return u.groupBy("uid").agg(F.count(F.lit(1)).alias("events"), F.count(F.when(F.col("has_ip"), F.lit(1))).alias("with_ip"))
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct uids per UTC day."""
-    u = user_events(app_records(spark, data_dir)).withColumn("_t", integer_or_digits("_v", "time"))
+    u = user_events(app_records(spark, data_dir)).withColumnRenamed("time_ms", "_t")
     kept = u.where(F.col("_t").isNotNull())
     return kept.groupBy(utc_date("_t").alias("day")).agg(F.count_distinct("uid").alias("users"))
 
@@ -119,12 +135,12 @@ def key_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unified_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """App and live events, two shapes, mapped onto one activity table."""
-    app = app_records(spark, data_dir).where(F.col("_v").isNotNull()).select(
-        F.lit("app").alias("source"), "partition", "offset",
+    app = once(app_records(spark, data_dir).where(F.col("_v").isNotNull()).select(
+        "topic", "partition", "offset",
         string_field("_v", "uid").alias("user"),
         integer_or_digits("_v", "time").alias("event_ms"),
         string_field("_v", "event").alias("action"),
-    )
+    )).select(F.lit("app").alias("source"), "partition", "offset", "user", "event_ms", "action")
     live = live_event_decode(spark, data_dir).select(
         F.lit("live").alias("source"), "partition", "offset",
         F.col("userid").alias("user"), "event_ms", F.col("type").alias("action"),

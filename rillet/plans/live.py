@@ -24,26 +24,30 @@ TIMER_DELAY_MS = 15_000
 
 
 def decode_live_events(records: DataFrame) -> DataFrame:
-    """Records whose value is a JSON object -> typed live events.
-    ``event_ms`` accepts a JSON integer or a string of digits."""
+    """Records whose value is a JSON object -> typed live events, each record
+    once.  ``event_ms`` accepts a JSON integer or a string of digits.  Fields
+    are extracted before copies are dropped, so only they are shuffled."""
     v = parse_json_object(record_text("value"))
-    return (
-        records.select("partition", "offset", F.col("timestamp").alias("record_time"), v.alias("_v"))
+    fields = (
+        records.select("topic", "partition", "offset", F.col("timestamp").alias("record_time"), v.alias("_v"))
         .where(F.col("_v").isNotNull())
         .select(
-            "partition", "offset", "record_time",
+            "topic", "partition", "offset", "record_time",
             integer_or_digits("_v", "ts").alias("event_ms"),
-            F.timestamp_millis(integer_or_digits("_v", "ts")).alias("event_time"),
             string_field("_v", "type").alias("type"),
             string_field("_v", "userid").alias("userid"),
             string_field("_v", "province").alias("province"),
         )
     )
+    return topic_records(fields).select(
+        "partition", "offset", "record_time", "event_ms", F.timestamp_millis("event_ms").alias("event_time"),
+        "type", "userid", "province",
+    )
 
 
 def live_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    return decode_live_events(topic_records(read_table(spark, data_dir, "live_event_records")))
+    return decode_live_events(read_table(spark, data_dir, "live_event_records"))
 
 
 def _bucket():

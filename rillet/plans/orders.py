@@ -16,28 +16,27 @@ ORDER_COLUMNS = ["id", "user_id", "money", "status", "ts"]
 
 
 def parse_orders(records: DataFrame) -> DataFrame:
-    """Lenient order messages: wrong-typed fields become NULL; money accepts a
+    """Lenient order messages, each record once: wrong-typed fields become NULL; money accepts a
     number or a numeric string, status an integer.  Rows without an id or
     whose ts is not exactly 17 digits are dropped.  ``dt`` = first 8 chars."""
     v = parse_json_object(record_text("value"))
-    r = records.select("partition", "offset", v.alias("_v")).where(F.col("_v").isNotNull())
+    r = records.select("topic", "partition", "offset", v.alias("_v")).where(F.col("_v").isNotNull())
     status = F.when(is_integer(field("_v", "status")), F.try_variant_get("_v", "$.status", "int"))
     parsed = r.select(
-        "partition", "offset",
+        "topic", "partition", "offset",
         strict_string_field("_v", "id").alias("id"),
         strict_string_field("_v", "userId").alias("user_id"),
         lenient_number("_v", "money", "double").alias("money"),
         status.alias("status"),
         strict_string_field("_v", "ts").alias("ts"),
     )
-    return parsed.where(F.col("id").isNotNull() & F.col("ts").rlike(r"^[0-9]{17}$")).withColumn(
-        "dt", F.substring("ts", 1, 8)
-    )
+    kept = parsed.where(F.col("id").isNotNull() & F.col("ts").rlike(r"^[0-9]{17}$"))
+    return topic_records(kept).drop("topic").withColumn("dt", F.substring("ts", 1, 8))
 
 
 def order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    return parse_orders(topic_records(read_table(spark, data_dir, "order_messages")))
+    return parse_orders(read_table(spark, data_dir, "order_messages"))
 
 
 def latest_orders_by_time(orders: DataFrame) -> DataFrame:

@@ -22,10 +22,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def topic_records(records: DataFrame) -> DataFrame:
     """Keep each message-log record once.
 
-    Redelivered copies are identical, so any copy may stand for the record.
-    On a stream the caller adds a watermark first so the dedupe state stays
-    bounded; on a table this is one hash shuffle on the record id with
-    map-side dropping of copies inside each partition.
+    Redelivered copies are byte-identical, so any copy may stand for the
+    record, and anything derived from a copy is identical too.  Jobs therefore
+    call this on their narrow projection (the few fields they extract, plus
+    the record id) rather than on raw values of several KB: the shuffle then
+    carries only those fields, after map-side dropping of copies.  On a
+    stream the caller adds a watermark first so the dedupe state stays bounded.
     """
     return records.dropDuplicates(RECORD_ID_COLUMNS)
 

@@ -125,7 +125,7 @@ def live_stats_job(
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         configure(spark)
-        events = decode_live_events(topic_records(batch)).where(
+        events = decode_live_events(batch).where(
             F.col("event_time").isNotNull() & F.col("type").isNotNull() & F.col("province").isNotNull()
         )
         prev = state.current(before_batch=batch_id)

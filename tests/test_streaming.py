@@ -116,3 +116,20 @@ def test_archive_restart(spark, odd_dir, scratch):
     got = spark.read.option("lineSep", "\n").text(out).collect()
     expected = [(r.line,) for r in spark.read.parquet(f"{odd_dir}/access_lines.parquet").collect()]
     assert_same_rows(got, expected)
+
+
+def test_warehouse_stream_equals_batch(spark, odd_dir, scratch):
+    from rillet.streaming.warehouse import WarehouseTables, warehouse_stream_job
+
+    _, paths = stage(odd_dir, "db_changes", ["timestamp", "partition", "offset"], 4)
+    folder, show = hidden_then_show(paths, 2)
+    tables = WarehouseTables(spark, f"{scratch}/wh")
+    run_until_done(warehouse_stream_job(stream_of(spark, odd_dir, "db_changes", folder), tables, f"{scratch}/cp"))
+    show()
+    run_until_done(warehouse_stream_job(stream_of(spark, odd_dir, "db_changes", folder), tables, f"{scratch}/cp"))
+    assert_same_rows(tables.ods_sku().collect(), changes.ods_sku(spark, odd_dir).collect())
+    assert_same_rows(tables.ods_order_detail().collect(), changes.ods_order_detail(spark, odd_dir).collect())
+    assert_same_rows(tables.dwd_order_detail().select(*changes.dwd_order_detail(spark, odd_dir).columns).collect(),
+                     changes.dwd_order_detail(spark, odd_dir).collect())
+    assert_same_rows(tables.ads_province_daily_sales().select("dt", "province_id", "sales", "details", "orders").collect(),
+                     changes.ads_province_daily_sales(spark, odd_dir).collect())
