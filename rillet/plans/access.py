@@ -240,6 +240,26 @@ def session_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_totals(access_rows(spark, data_dir))
 
 
+def domain_sessions(rows: DataFrame, gap_ms: int = 5_000, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Sessions per domain: a domain's session ends after ``gap_ms`` without
+    rows of that domain."""
+    tagged = sessions(rows, "time", gap_ms, ["time", "seq"], bucket=F.floor(F.col("time") / F.lit(bucket_ms)),
+                      keys=["domain"])
+    return tagged.groupBy("domain", "session_start_ms").agg(
+        F.max("time").alias("_last"), F.sum("traffic").alias("traffic"), F.count(F.lit(1)).alias("rows")
+    ).select(
+        "domain",
+        F.timestamp_millis("session_start_ms").alias("session_start"),
+        F.timestamp_millis(F.col("_last") + F.lit(gap_ms)).alias("session_end"),
+        "traffic", "rows",
+    )
+
+
+def domain_session_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic per domain and session of that domain's activity (5 s gap)."""
+    return domain_sessions(access_rows(spark, data_dir))
+
+
 # ---------------------------------------------------------------- count windows
 
 def count_window_sums(rows: DataFrame, size: int, keys=(), bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
@@ -374,3 +394,75 @@ def access_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_path(spark, "access_log_archive")
     run_until_done(archive_lines_job(table_stream(spark, data_dir, "access_lines"), f"{root}/files", f"{root}/checkpoint"))
     return spark.read.option("lineSep", "\n").text(f"{root}/files").select(F.col("value").alias("line"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent statements of the access-log jobs in portable SQL (DuckDB
+# dialect), over a view ``access_lines``; tests compare the jobs with them.
+
+PARSED_ACCESS_LINES_SQL = """
+WITH f AS (
+  SELECT seq, string_split(line, ',') AS p FROM access_lines
+), t AS (
+  SELECT seq, len(p) AS n,
+         trim(p[1], ' ' || chr(9)) AS f1, trim(p[2], ' ' || chr(9)) AS f2, trim(p[3], ' ' || chr(9)) AS f3
+  FROM f
+), r AS (
+  SELECT seq, f1, f2, f3,
+         CASE WHEN n < 3 THEN 'too_few_fields'
+              WHEN NOT regexp_full_match(f1, '[+-]?[0-9]+') OR TRY_CAST(f1 AS BIGINT) IS NULL THEN 'bad_time'
+              WHEN f2 = '' THEN 'empty_domain'
+              WHEN NOT regexp_full_match(f3, '[0-9]+([.][0-9]+)?') THEN 'bad_traffic' END AS reason
+  FROM t
+)
+SELECT seq, reason IS NULL AS ok, reason,
+       CASE WHEN reason IS NULL THEN CAST(f1 AS BIGINT) END AS time,
+       CASE WHEN reason IS NULL THEN lower(f2) END AS domain,
+       CASE WHEN reason IS NULL THEN CAST(f3 AS DOUBLE) END AS traffic
+FROM r
+"""
+
+_VALID_ROWS = "(SELECT seq, time, domain, traffic FROM (" + PARSED_ACCESS_LINES_SQL + ") WHERE ok)"
+
+LARGE_TRANSFERS_SQL = f"SELECT seq, time, domain, traffic FROM {_VALID_ROWS} WHERE traffic > 4000"
+
+DOMAIN_TOTALS_SQL = f"""
+SELECT domain, sum(traffic) AS traffic, count(*) AS rows, arg_min(time, seq) AS time
+FROM {_VALID_ROWS} GROUP BY domain
+"""
+
+RUNNING_DOMAIN_TOTALS_SQL = f"""
+SELECT seq, domain, sum(traffic) OVER (PARTITION BY domain ORDER BY seq
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total
+FROM {_VALID_ROWS}
+"""
+
+ROUTE_TAGS_SQL = f"""
+SELECT seq, CASE WHEN domain = '{ROUTE_DOMAIN_1}' THEN 'd1' WHEN domain = '{ROUTE_DOMAIN_2}' THEN 'd2'
+                 ELSE 'main' END AS tag
+FROM {_VALID_ROWS}
+"""
+
+TUMBLING_TRAFFIC_SQL = f"""
+SELECT make_timestamp(w * 1000) AS window_start, make_timestamp((w + 5000) * 1000) AS window_end,
+       sum(traffic) AS traffic, count(*) AS rows
+FROM (SELECT (time // 5000) * 5000 AS w, traffic FROM {_VALID_ROWS}) GROUP BY w
+"""
+
+TUMBLING_DOMAIN_TRAFFIC_SQL = f"""
+SELECT domain, make_timestamp(w * 1000) AS window_start, make_timestamp((w + 5000) * 1000) AS window_end,
+       sum(traffic) AS traffic, count(*) AS rows
+FROM (SELECT domain, (time // 5000) * 5000 AS w, traffic FROM {_VALID_ROWS}) GROUP BY domain, w
+"""
+
+WINDOW_DISTINCT_DOMAINS_SQL = f"""
+SELECT make_timestamp(w * 1000) AS window_start, make_timestamp((w + 5000) * 1000) AS window_end,
+       count(DISTINCT domain) AS domains
+FROM (SELECT (time // 5000) * 5000 AS w, domain FROM {_VALID_ROWS}) GROUP BY w
+"""
+
+COUNT_WINDOW_GLOBAL_SQL = f"""
+SELECT g AS group_no, min(seq) AS first_seq, max(seq) AS last_seq, sum(traffic) AS traffic
+FROM (SELECT seq, traffic, (row_number() OVER (ORDER BY seq) - 1) // 5 + 1 AS g FROM {_VALID_ROWS})
+GROUP BY g HAVING count(*) = 5
+"""

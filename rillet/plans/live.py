@@ -92,6 +92,29 @@ def live_stats_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return minute_stats(live_event_decode(spark, data_dir))
 
 
+def late_minute_events(events: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+    """The side output of ``minute_stats``: rows left out as late, with the
+    window they missed and the watermark in force when they arrived."""
+    kept = events.where(F.col("event_time").isNotNull() & F.col("type").isNotNull() & F.col("province").isNotNull())
+    with_max = running_aggregates(
+        kept, ARRIVAL, {"_max_before": Running(F.col("event_ms"), "max", inclusive=False)}, bucket=_bucket()
+    )
+    start = F.floor(F.col("event_ms") / F.lit(MINUTE_MS)).cast("bigint") * F.lit(MINUTE_MS)
+    late = with_max.withColumn("_ws", start).where(
+        F.coalesce(F.col("_ws") + F.lit(MINUTE_MS + delay_ms) <= F.col("_max_before"), F.lit(False))
+    )
+    return late.select(
+        "partition", "offset", "record_time", "event_time", "type", "province", "userid",
+        F.timestamp_millis("_ws").alias("window_start"),
+        (F.col("_max_before") - F.lit(delay_ms + 1)).alias("watermark"),
+    )
+
+
+def late_live_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live events dropped as late by the per-minute statistics."""
+    return late_minute_events(live_event_decode(spark, data_dir))
+
+
 def live_uv_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct users per minute and room category; all rows count."""
     e = live_event_decode(spark, data_dir).where(

@@ -151,3 +151,14 @@ def test_conditional_expand_text(spark):
     got = sorted((r.seq, r.n, r.text) for r in access.expand_rows(df).collect())
     assert got == [(1, 1, access.ROUTE_DOMAIN_1), (2, 1, "--domain--pk2.com"), (2, 2, "--traffic--6000.0"),
                    (3, 1, "--domain--x"), (3, 2, "--traffic--1.0E7")]
+
+
+def test_domain_sessions_match(spark, odd_dir, odd_valid):
+    by_domain = {}
+    for row in odd_valid:
+        by_domain.setdefault(row[2], []).append(row)
+    exp = []
+    for d, rows in by_domain.items():
+        exp += [(d, *s) for s in brute.sessions(rows)]
+    got = access.domain_sessions(access.access_rows(spark, odd_dir), bucket_ms=900_000).collect()
+    assert_same_rows(got, exp)

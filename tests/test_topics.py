@@ -1,6 +1,8 @@
 """Word, visit, app-event, live-event and order jobs against brute force."""
 
 import re
+
+from pyspark.sql import functions as F
 from collections import Counter, defaultdict
 
 import pytest
@@ -242,3 +244,10 @@ def test_order_jobs(spark, odd_dir):
     assert_same_rows(orders.order_ingest_keyed(spark, odd_dir).collect(), exp)
     assert_same_rows(orders.order_latest_by_arrival(spark, odd_dir).collect(),
                      [(i, u, m, st, ts) for i, (u, m, st, ts, _) in by_arrival.items()])
+
+
+def test_late_live_events_complement_stats(spark, odd_dir):
+    ev = live.live_event_decode(spark, odd_dir).where("event_time is not null and type is not null and province is not null")
+    late = live.late_live_events(spark, odd_dir)
+    counted = live.live_stats_per_minute(spark, odd_dir).agg(F.sum("cnt")).first()[0]
+    assert late.count() + counted == ev.count()
