@@ -218,9 +218,12 @@ def province_sku_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_sku_category(detail: DataFrame, skus: DataFrame) -> DataFrame:
-    """Left lookup of the current SKU category.  Five SKUs are hot: the SKU
-    side is broadcast when small, else adaptive skew-join splitting applies."""
-    s = broadcast_if_small(skus.select(F.col("id").alias("_sku"), "category"))
+    """Left lookup of the current SKU category.  The SKU table is derived
+    from the change feed and grows with the data, so the join is left to
+    adaptive execution: it broadcasts the SKU side when its measured size is
+    small, and otherwise splits the partitions of the five hot SKUs (skew
+    join) instead of sending them to one task."""
+    s = skus.select(F.col("id").alias("_sku"), "category")
     return detail.join(s, detail["sku_id"] == s["_sku"], "left").drop("_sku")
 
 
@@ -244,10 +247,13 @@ def top_skus_per_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_details(detail: DataFrame, provinces: DataFrame, users: DataFrame, skus: DataFrame) -> DataFrame:
     """Resolve province, user and SKU ids to names and values; every lookup is
-    a left join on a one-row-per-key side, so no detail is dropped or repeated."""
+    a left join on a one-row-per-key side, so no detail is dropped or repeated.
+    The stored province table is broadcast after a size check; the user and
+    SKU tables are derived and grow with the data, so adaptive execution
+    decides from their measured size."""
     p = broadcast_if_small(provinces.select(F.col("province_id").alias("_p"), F.col("name").alias("province_name")))
-    u = broadcast_if_small(users.select(F.col("user_id").alias("_u"), "user_name"))
-    s = broadcast_if_small(skus.select(F.col("id").alias("_s"), "category"))
+    u = users.select(F.col("user_id").alias("_u"), "user_name")
+    s = skus.select(F.col("id").alias("_s"), "category")
     j = (
         detail.join(p, detail["province_id"] == p["_p"], "left")
         .join(u, detail["user_id"] == u["_u"], "left")
