@@ -196,3 +196,46 @@ def archive_lines_job(
         .option("maxRecordsPerFile", max_records_per_file)
     )
     return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))
+
+
+# ---------------------------------------------------------------- keyed state
+
+def ttl_counter_stream_job(records: DataFrame, table: KeyedTable, checkpoint: str, ttl_ms: int = 10_000, **trigger):
+    """Idle-expiring running counts per live user on a stream (state per
+    user); rows land in ``table`` keyed by (partition, offset)."""
+    from rillet.streaming.state import keyed_fold, ttl_count_fold
+
+    events = decode_live_events(records).where(F.col("userid").isNotNull()).withColumn("_t", F.unix_millis("record_time"))
+    out = keyed_fold(
+        events.select("userid", "partition", "offset", "record_time", "_t"), ["userid"], ["record_time", "partition", "offset"],
+        ttl_count_fold(ttl_ms), "partition int, offset long, userid string, count long", "last_ms long, count long",
+    )
+    writer = out.writeStream.outputMode("append").foreachBatch(upsert_each_batch(table, lambda b, _: b))
+    return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))
+
+
+def running_concat_stream_job(records: DataFrame, table: KeyedTable, checkpoint: str, **trigger):
+    """Per-user list state of lower-cased categories; each batch upserts the
+    users whose concatenation grew."""
+    from rillet.streaming.state import concat_fold, keyed_fold
+
+    events = decode_live_events(records).where(F.col("userid").isNotNull() & F.col("type").isNotNull())
+    out = keyed_fold(
+        events.select("userid", "type", "partition", "offset", "record_time"), ["userid"], ["record_time", "partition", "offset"],
+        concat_fold, "userid string, concat string, rows long", "concat string, rows long",
+    )
+    writer = out.writeStream.outputMode("append").foreachBatch(upsert_each_batch(table, lambda b, _: b))
+    return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))
+
+
+def average_every_stream_job(rows: DataFrame, table: KeyedTable, checkpoint: str, n: int = 3, **trigger):
+    """Per-domain mean of every ``n`` rows in ``seq`` order, from a stream of
+    valid access rows; value state is cleared after each full group."""
+    from rillet.streaming.state import every_n_mean_fold, keyed_fold
+
+    out = keyed_fold(
+        rows.select("domain", "seq", "traffic"), ["domain"], ["seq"], every_n_mean_fold(n),
+        "domain string, group_no long, avg_traffic double", "done long, psum double, pcount long",
+    )
+    writer = out.writeStream.outputMode("append").foreachBatch(upsert_each_batch(table, lambda b, _: b))
+    return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))

@@ -133,3 +133,27 @@ def test_warehouse_stream_equals_batch(spark, odd_dir, scratch):
                      changes.dwd_order_detail(spark, odd_dir).collect())
     assert_same_rows(tables.ads_province_daily_sales().select("dt", "province_id", "sales", "details", "orders").collect(),
                      changes.ads_province_daily_sales(spark, odd_dir).collect())
+
+
+def test_keyed_state_streams_equal_batch(spark, odd_dir, scratch):
+    from rillet.plans import access
+    from rillet.streaming.jobs import average_every_stream_job, running_concat_stream_job, ttl_counter_stream_job
+
+    _, paths = stage(odd_dir, "live_event_records", ["timestamp", "partition", "offset"], 3)
+    folder = os.path.dirname(paths[0])
+    ttl = KeyedTable(spark, f"{scratch}/ttl", ["partition", "offset"])
+    run_until_done(ttl_counter_stream_job(stream_of(spark, odd_dir, "live_event_records", folder), ttl, f"{scratch}/cp1"))
+    assert_same_rows(ttl.current().select("partition", "offset", "userid", "count").collect(),
+                     live.ttl_counter(spark, odd_dir).collect())
+    cat = KeyedTable(spark, f"{scratch}/cat", ["userid"])
+    run_until_done(running_concat_stream_job(stream_of(spark, odd_dir, "live_event_records", folder), cat, f"{scratch}/cp2"))
+    assert_same_rows(cat.current().select("userid", "concat", "rows").collect(),
+                     live.running_type_concat(spark, odd_dir).collect())
+
+    _, apaths = stage(odd_dir, "access_lines", ["seq"], 3)
+    lines = stream_of(spark, odd_dir, "access_lines", os.path.dirname(apaths[0]))
+    valid = access.valid_rows(access.parse_access_lines(lines))
+    avg = KeyedTable(spark, f"{scratch}/avg", ["domain", "group_no"])
+    run_until_done(average_every_stream_job(valid, avg, f"{scratch}/cp3"))
+    assert_same_rows(avg.current().select("domain", "group_no", "avg_traffic").collect(),
+                     access.average_every_three(spark, odd_dir).collect())
