@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rillet.operators.keyed import latest_per_key
 from rillet.operators.ordered import Running, running_aggregates, time_bucket
 from rillet.plans.live import ARRIVAL, MINUTE_MS, WATERMARK_DELAY_MS, decode_live_events
 from rillet.plans.words import count_words
@@ -239,3 +240,76 @@ def average_every_stream_job(rows: DataFrame, table: KeyedTable, checkpoint: str
     )
     writer = out.writeStream.outputMode("append").foreachBatch(upsert_each_batch(table, lambda b, _: b))
     return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))
+
+
+# ---------------------------------------------------------------- pipelines
+
+def hot_products_stream_job(lines: DataFrame, store: HashTable, checkpoint: str, **trigger) -> StreamingQuery:
+    """Visit lines -> counts per UTC day and product name -> one serving hash
+    per day named prefix + day.  Counts live in the state store; each batch
+    overwrites the changed totals, so replays leave the hashes unchanged."""
+    from rillet.plans.visits import daily_hashes, parse_visit_lines, visits_per_period
+
+    named = parse_visit_lines(lines).where(F.col("name").isNotNull())
+    counts = visits_per_period(named, "yyyyMMdd", "day")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store.put(daily_hashes(batch), batch_id)
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(handle)
+    return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))
+
+
+def fresh_lookup_job(
+    lines: DataFrame, dim_loader: Callable[[SparkSession], DataFrame], table: KeyedTable, checkpoint: str, **trigger
+) -> StreamingQuery:
+    """Enrich each batch of visits against the dimension as it stands when the
+    batch runs: the dimension is re-read per batch (a changed name is seen by
+    the next batch), and the lookup is one set join, not a call per row."""
+    from rillet.plans.visits import enrich_names, parse_visit_lines
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        configure(spark)
+        table.write(enrich_names(parse_visit_lines(batch), dim_loader(spark)), batch_id)
+
+    writer = lines.writeStream.foreachBatch(handle)
+    return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))
+
+
+def startup_etl_stream_job(
+    records: DataFrame, ip_ranges: DataFrame, table: KeyedTable, quarantine: KeyedTable, checkpoint: str, **trigger
+) -> StreamingQuery:
+    """Raw app-event records -> quarantined malformed records and the
+    deduplicated startup table keyed by record id.  A replayed batch rewrites
+    the same ids, so each id is held once however often the job reruns."""
+    from rillet.plans.app_events import malformed_records, startup_events
+    from rillet.functions.json import parse_json_object
+    from rillet.sources.tables import record_text
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        configure(batch.sparkSession)
+        r = batch.withColumn("_text", record_text("value")).withColumn("_v", parse_json_object(F.col("_text"))).persist()
+        try:
+            quarantine.write(malformed_records(r), batch_id)
+            table.write(startup_events(r, ip_ranges), batch_id)
+        finally:
+            r.unpersist()
+
+    writer = records.writeStream.foreachBatch(handle)
+    return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))
+
+
+def order_ingest_stream_job(records: DataFrame, table: KeyedTable, checkpoint: str, **trigger) -> StreamingQuery:
+    """Lenient order messages upserted by id, the greatest (ts, offset) wins;
+    ``table`` should be keyed by id, ordered by (ts, offset) across batches
+    and partitioned by dt, so an order moves to its latest version's day."""
+    from rillet.plans.orders import parse_orders
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        configure(batch.sparkSession)
+        latest = latest_per_key(parse_orders(batch), ["id"], ["ts", "offset"], ["user_id", "money", "status", "ts", "dt", "offset"])
+        table.write(latest, batch_id)
+
+    writer = records.writeStream.foreachBatch(handle)
+    return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))

@@ -38,12 +38,17 @@ class KeyedTable:
         keys: Sequence[str],
         order: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        order_across_batches: bool = False,
     ):
+        """``order`` breaks ties inside a batch; with ``order_across_batches``
+        it decides across batches too (e.g. the greatest order time wins even
+        if it arrived earlier), the batch number only breaking ties."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
         self.partition_by = list(partition_by)
+        self.order_across_batches = order_across_batches
 
     @property
     def changes_path(self) -> str:
@@ -75,7 +80,8 @@ class KeyedTable:
         if before_batch is not None:
             ch = ch.where(F.col(BATCH_COLUMN) < F.lit(int(before_batch)))
         values = [c for c in ch.columns if c not in (BATCH_COLUMN,)]
-        latest = latest_per_key(ch, self.keys, [BATCH_COLUMN, *self.order], values)
+        ordering = [*self.order, BATCH_COLUMN] if self.order_across_batches else [BATCH_COLUMN, *self.order]
+        latest = latest_per_key(ch, self.keys, ordering, values)
         return latest.where(~F.col(DELETED_COLUMN)).drop(DELETED_COLUMN)
 
     def compact(self, snapshot_path: str) -> DataFrame:

@@ -18,10 +18,10 @@ from rillet.streaming.sinks import HashTable, KeyedTable
 from tests.helpers import assert_same_rows
 
 
-def stage(src_dir, name, order, n_files):
+def stage(src_dir, name, order, n_files, descending=False):
     """Copy a table into ``n_files`` parquet files cut along ``order``."""
     table = pq.read_table(f"{src_dir}/{name}.parquet")
-    table = table.sort_by([(c, "ascending") for c in order])
+    table = table.sort_by([(c, "descending" if descending else "ascending") for c in order])
     out = tempfile.mkdtemp(prefix=f"stage-{name}-")
     step = -(-table.num_rows // n_files)
     paths = []
@@ -157,3 +157,38 @@ def test_keyed_state_streams_equal_batch(spark, odd_dir, scratch):
     run_until_done(average_every_stream_job(valid, avg, f"{scratch}/cp3"))
     assert_same_rows(avg.current().select("domain", "group_no", "avg_traffic").collect(),
                      access.average_every_three(spark, odd_dir).collect())
+
+
+def test_pipeline_streams(spark, odd_dir, scratch):
+    from rillet.plans import app_events, orders, visits
+    from rillet.streaming.jobs import (
+        fresh_lookup_job, hot_products_stream_job, order_ingest_stream_job, startup_etl_stream_job,
+    )
+
+    _, vpaths = stage(odd_dir, "visit_lines", ["line_id"], 3)
+    vfolder = os.path.dirname(vpaths[0])
+    store = HashTable(spark, f"{scratch}/hot")
+    run_until_done(hot_products_stream_job(stream_of(spark, odd_dir, "visit_lines", vfolder), store, f"{scratch}/cp1"))
+    assert_same_rows(store.read().collect(), visits.daily_hashes(visits.hot_products_daily(spark, odd_dir)).collect())
+
+    enriched = KeyedTable(spark, f"{scratch}/enriched", ["line_id"])
+    dim = lambda s: s.read.parquet(f"{odd_dir}/product_dim.parquet")
+    run_until_done(fresh_lookup_job(stream_of(spark, odd_dir, "visit_lines", vfolder), dim, enriched, f"{scratch}/cp2"))
+    assert_same_rows(enriched.current().collect(), visits.visit_enrich(spark, odd_dir).collect())
+
+    _, apaths = stage(odd_dir, "app_event_records", ["timestamp", "partition", "offset"], 3)
+    afolder = os.path.dirname(apaths[0])
+    startup = KeyedTable(spark, f"{scratch}/startup", ["id"])
+    bad = KeyedTable(spark, f"{scratch}/bad", ["id"])
+    ranges = spark.read.parquet(f"{odd_dir}/ip_ranges.parquet")
+    run_until_done(startup_etl_stream_job(stream_of(spark, odd_dir, "app_event_records", afolder), ranges, startup, bad, f"{scratch}/cp3"))
+    assert_same_rows(startup.current().collect(), app_events.startup_event_etl(spark, odd_dir).collect())
+    assert_same_rows(bad.current().collect(), app_events.malformed_app_events(spark, odd_dir).collect())
+
+    # Cut the topic by order time descending, so later versions arrive first.
+    _, opaths = stage(odd_dir, "order_messages", ["timestamp"], 3, descending=True)
+    ofolder = os.path.dirname(opaths[0])
+    keyed = KeyedTable(spark, f"{scratch}/orders", ["id"], ["ts", "offset"], ["dt"], order_across_batches=True)
+    run_until_done(order_ingest_stream_job(stream_of(spark, odd_dir, "order_messages", ofolder), keyed, f"{scratch}/cp4"))
+    got = keyed.current().select("id", "user_id", "money", "status", "ts", "dt")
+    assert_same_rows(got.collect(), orders.order_ingest_keyed(spark, odd_dir).collect())
