@@ -194,7 +194,7 @@ def _java_timestamp_text(ts):
     return F.concat(F.date_format(ts, "yyyy-MM-dd HH:mm:ss"), F.lit("."), frac)
 
 
-# Report line of the distinct-count window job, as the original prints it:
+# Report line of the distinct-count window job (Chinese labels, kept exactly):
 # '窗口:【<start>,<end>】，UV是：<count>'.
 UV_REPORT_PREFIX = "窗口:【"
 UV_REPORT_MIDDLE = "】，UV是："
@@ -396,7 +396,7 @@ def access_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(f"{root}/files").select(F.col("value").alias("line"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- cross-check SQL
 # Independent statements of the access-log jobs in portable SQL (DuckDB
 # dialect), over a view ``access_lines``; tests compare the jobs with them.
 

@@ -1,5 +1,5 @@
 """Row-by-row restatements of the job rules in plain Python, used as
-brute-force references over small tables."""
+brute-force checks over small tables."""
 
 from __future__ import annotations
 

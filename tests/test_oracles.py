@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL run by DuckDB over the same tables."""
+"""Jobs against independent SQL statements run by DuckDB over the same tables."""
 
 import os
 
@@ -30,7 +30,7 @@ def duck(data_root):
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, duck, name, sql):
+def test_matches_cross_check_sql(spark, duck, name, sql):
     con, d = duck
     expected = con.execute(sql).fetchall()
     got = getattr(access, name)(spark, d).collect()
