@@ -14,8 +14,17 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Epoch milliseconds of 0001-01-01 and 9999-12-31T23:59:59.999, the range a
+# timestamp can hold.
+MIN_MS = -62_135_596_800_000
+MAX_MS = 253_402_300_799_999
+
+
 def ms_to_timestamp(ms: str | Column) -> Column:
-    return F.timestamp_millis(_col(ms))
+    """Epoch milliseconds as a timestamp; NULL outside the representable
+    range, so a garbage number in a dirty record cannot fail the job."""
+    c = _col(ms)
+    return F.when(c.between(F.lit(MIN_MS), F.lit(MAX_MS)), F.timestamp_millis(c))
 
 
 def timestamp_to_ms(ts: str | Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.numbers import double_text
 from rillet.functions.text import trim_blanks
+from rillet.functions.time import ms_to_timestamp
 from rillet.operators.lateness import is_late, max_before
 from rillet.operators.ordered import DEFAULT_BUCKET_ROWS, Running, row_bucket, running_aggregates
 from rillet.operators.windows import full_count_windows, count_windows, rank_within, sessions, windowed_aggregate
@@ -70,7 +71,7 @@ def access_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid access rows with ``ts`` (event time) added."""
-    return valid_rows(access_line_parse(spark, data_dir)).withColumn("ts", F.timestamp_millis("time"))
+    return valid_rows(access_line_parse(spark, data_dir)).withColumn("ts", ms_to_timestamp("time"))
 
 
 # ---------------------------------------------------------------- keyed
@@ -229,8 +230,8 @@ def session_totals(rows: DataFrame, gap_ms: int = 5_000, bucket_ms: int = 3_600_
     return tagged.groupBy("session_start_ms").agg(
         F.max("time").alias("_last"), F.sum("traffic").alias("traffic"), F.count(F.lit(1)).alias("rows")
     ).select(
-        F.timestamp_millis("session_start_ms").alias("session_start"),
-        F.timestamp_millis(F.col("_last") + F.lit(gap_ms)).alias("session_end"),
+        ms_to_timestamp("session_start_ms").alias("session_start"),
+        ms_to_timestamp(F.col("_last") + F.lit(gap_ms)).alias("session_end"),
         "traffic", "rows",
     )
 
@@ -249,8 +250,8 @@ def domain_sessions(rows: DataFrame, gap_ms: int = 5_000, bucket_ms: int = 3_600
         F.max("time").alias("_last"), F.sum("traffic").alias("traffic"), F.count(F.lit(1)).alias("rows")
     ).select(
         "domain",
-        F.timestamp_millis("session_start_ms").alias("session_start"),
-        F.timestamp_millis(F.col("_last") + F.lit(gap_ms)).alias("session_end"),
+        ms_to_timestamp("session_start_ms").alias("session_start"),
+        ms_to_timestamp(F.col("_last") + F.lit(gap_ms)).alias("session_end"),
         "traffic", "rows",
     )
 
@@ -327,8 +328,8 @@ def window_sums_on_time(rows: DataFrame, grace_ms: int = 0, bucket_rows: int = D
     tagged = _tag_windows(rows, grace_ms, bucket_rows).where(~F.col("late"))
     return tagged.groupBy("domain", "_wstart").agg(*_sum_rows()).select(
         "domain",
-        F.timestamp_millis("_wstart").alias("window_start"),
-        F.timestamp_millis(F.col("_wstart") + F.lit(WINDOW_MS)).alias("window_end"),
+        ms_to_timestamp("_wstart").alias("window_start"),
+        ms_to_timestamp(F.col("_wstart") + F.lit(WINDOW_MS)).alias("window_end"),
         "traffic", "rows",
     )
 
@@ -337,7 +338,7 @@ def late_rows(rows: DataFrame, grace_ms: int = 0, bucket_rows: int = DEFAULT_BUC
     tagged = _tag_windows(rows, grace_ms, bucket_rows).where(F.col("late"))
     return tagged.select(
         "seq", "domain", "time", "traffic",
-        F.timestamp_millis("_wstart").alias("window_start"),
+        ms_to_timestamp("_wstart").alias("window_start"),
         (F.col("max_before") - F.lit(1)).alias("watermark"),
     )
 
@@ -367,13 +368,13 @@ def rollup_before(rows: DataFrame, cutoff_ms: int | None = None, cutoff: str = R
     per domain.  Totals of traffic and rows are preserved."""
     cut = F.lit(cutoff_ms) if cutoff_ms is not None else F.unix_millis(F.to_timestamp(F.lit(cutoff)))
     raw = rows.where(F.col("time") >= cut).select(
-        F.lit("raw").alias("kind"), F.col("seq"), "domain", F.timestamp_millis("time").alias("time_start"),
+        F.lit("raw").alias("kind"), F.col("seq"), "domain", ms_to_timestamp("time").alias("time_start"),
         "traffic", F.lit(1).cast("bigint").alias("rows"),
     )
     hour = F.floor(F.col("time") / F.lit(3_600_000)).cast("bigint") * F.lit(3_600_000)
     old = rows.where(F.col("time") < cut).groupBy("domain", hour.alias("_h")).agg(*_sum_rows()).select(
         F.lit("rollup").alias("kind"), F.lit(None).cast("bigint").alias("seq"), "domain",
-        F.timestamp_millis("_h").alias("time_start"), "traffic", "rows",
+        ms_to_timestamp("_h").alias("time_start"), "traffic", "rows",
     )
     return raw.unionByName(old)
 

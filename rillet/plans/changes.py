@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.numbers import exact_money_sum
-from rillet.functions.time import zone_day
+from rillet.functions.time import ms_to_timestamp, zone_day
 from rillet.operators.cdc import decode_changes, envelope, flatten, latest_changes, materialize, typed_changes
 from rillet.operators.joins import broadcast_if_small
 from rillet.session import configure, new_work_path
@@ -156,7 +156,7 @@ def ods_sku(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_table(changes: DataFrame, zone: str = WAREHOUSE_ZONE) -> DataFrame:
     """Current orders, with ``dt`` = order day in ``zone``."""
-    return materialize(changes, ORDER).withColumn("dt", zone_day(F.timestamp_millis("ts"), zone))
+    return materialize(changes, ORDER).withColumn("dt", zone_day(ms_to_timestamp("ts"), zone))
 
 
 def ods_order_info(spark: SparkSession, data_dir: str) -> DataFrame:

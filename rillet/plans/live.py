@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.json import integer_or_digits, parse_json_object, string_field
+from rillet.functions.time import ms_to_timestamp
 from rillet.operators.ordered import Running, ordered_concat, running_aggregates, time_bucket
 from rillet.operators.windows import windowed_aggregate
 from rillet.session import configure
@@ -40,7 +41,7 @@ def decode_live_events(records: DataFrame) -> DataFrame:
         )
     )
     return topic_records(fields).select(
-        "partition", "offset", "record_time", "event_ms", F.timestamp_millis("event_ms").alias("event_time"),
+        "partition", "offset", "record_time", "event_ms", ms_to_timestamp("event_ms").alias("event_time"),
         "type", "userid", "province",
     )
 
@@ -84,7 +85,7 @@ def minute_stats(events: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataF
         ~F.coalesce(F.col("_ws") + F.lit(MINUTE_MS + delay_ms) <= F.col("_max_before"), F.lit(False))
     )
     return on_time.groupBy("_ws", "type", "province").agg(F.count(F.lit(1)).alias("cnt")).select(
-        F.timestamp_millis("_ws").alias("ts"), F.col("type").alias("category"), "province", "cnt"
+        ms_to_timestamp("_ws").alias("ts"), F.col("type").alias("category"), "province", "cnt"
     )
 
 
@@ -105,7 +106,7 @@ def late_minute_events(events: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) ->
     )
     return late.select(
         "partition", "offset", "record_time", "event_time", "type", "province", "userid",
-        F.timestamp_millis("_ws").alias("window_start"),
+        ms_to_timestamp("_ws").alias("window_start"),
         (F.col("_max_before") - F.lit(delay_ms + 1)).alias("watermark"),
     )
 
@@ -165,5 +166,5 @@ def ttl_counter(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_timers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct (user, fire time) of timers set 15 s after each event."""
     e = live_event_decode(spark, data_dir).where(F.col("userid").isNotNull())
-    fire = F.timestamp_millis(F.unix_millis("record_time") + F.lit(TIMER_DELAY_MS))
+    fire = ms_to_timestamp(F.unix_millis("record_time") + F.lit(TIMER_DELAY_MS))
     return e.select("userid", fire.alias("fire_time")).distinct()

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.json import field, integer_or_digits, is_integer, lenient_number, parse_json_object, strict_string_field
+from rillet.functions.json import field, is_integer, lenient_number, parse_json_object, strict_string_field
 from rillet.functions.numbers import exact_money_sum
 from rillet.operators.keyed import latest_per_key
 from rillet.session import configure

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rillet.functions.time import ms_to_timestamp
 from rillet.operators.keyed import latest_per_key
 from rillet.operators.ordered import Running, running_aggregates, time_bucket
 from rillet.plans.live import ARRIVAL, MINUTE_MS, WATERMARK_DELAY_MS, decode_live_events
@@ -141,7 +142,7 @@ def live_stats_job(
         on_time = with_max.withColumn("_ws", start).where(
             ~F.coalesce(F.col("_ws") + F.lit(MINUTE_MS + delay_ms) <= F.col("_mb"), F.lit(False))
         )
-        increments = on_time.groupBy(F.timestamp_millis("_ws").alias("ts"), F.col("type").alias("category"), "province").agg(
+        increments = on_time.groupBy(ms_to_timestamp("_ws").alias("ts"), F.col("type").alias("category"), "province").agg(
             F.count(F.lit(1)).alias("inc")
         )
         before = table.current(before_batch=batch_id)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillet.functions.time import zone_day
+from rillet.functions.time import ms_to_timestamp, zone_day
 from rillet.operators.cdc import change_rows, decode_changes
 from rillet.plans.changes import DETAIL, ORDER, SKU, TOPIC_PREFIX, WAREHOUSE_ZONE, join_details, province_daily_sales
 from rillet.session import configure
@@ -80,7 +80,7 @@ def apply_batch(tables: WarehouseTables, records: DataFrame, batch_id: int) -> N
 
         _upsert(tables.skus, change_rows(of("dim_sku"), SKU), batch_id)
         orders = change_rows(of("order_info"), ORDER).withColumn(
-            "dt", zone_day(F.timestamp_millis("ts"), WAREHOUSE_ZONE))
+            "dt", zone_day(ms_to_timestamp("ts"), WAREHOUSE_ZONE))
         details = change_rows(of("order_detail_info").withColumn("ingest_ts", F.col("record_time")), DETAIL, ["ingest_ts"])
         details = details.withColumn("dt", zone_day("ingest_ts", WAREHOUSE_ZONE))
         _upsert(tables.orders, orders, batch_id)

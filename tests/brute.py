@@ -4,7 +4,6 @@ brute-force checks over small tables."""
 from __future__ import annotations
 
 import json
-import math
 import re
 from collections import defaultdict
 from datetime import datetime, timezone

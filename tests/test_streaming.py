@@ -4,7 +4,6 @@ same tables as the bounded jobs."""
 import os
 import tempfile
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F

@@ -5,7 +5,6 @@ import re
 from pyspark.sql import functions as F
 from collections import Counter, defaultdict
 
-import pytest
 
 from rillet.functions.net import ipv4_to_long
 from rillet.plans import app_events, live, orders, visits, words
