@@ -47,7 +47,10 @@ def binlog_row_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_users(rows: DataFrame) -> DataFrame:
     """Replay user-row changes in (partition, offset, position) order; the
     last change per user_id decides and DELETE removes the user."""
-    users = rows.where((F.col("database") == F.lit("shop")) & (F.col("table") == F.lit("user_info")))
+    users = rows.where(
+        (F.col("database") == F.lit("shop")) & (F.col("table") == F.lit("user_info"))
+        & F.col("type").isin("INSERT", "UPDATE", "DELETE")
+    )
     r = F.col("row")
     level = r["user_level"]
     typed = users.select(
