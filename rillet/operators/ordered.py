@@ -10,11 +10,12 @@ data.
 Instead the order is cut into *buckets*, consecutive ranges of the leading
 order column:
 
-1. each ``(key, bucket)`` is aggregated (partial and final hash aggregate);
-2. the small per-bucket table gets an exclusive prefix over earlier buckets;
-3. the prefix is joined back (adaptive execution broadcasts it when small) and
-   each ``(key, bucket)`` finishes with an ordinary window that holds one
-   bucket only.
+1. rows are shuffled once on ``(key, bucket)`` and each bucket runs an
+   ordinary window that holds one bucket only;
+2. each bucket's total is aggregated from that windowed frame, and the small
+   per-bucket table gets an exclusive prefix over earlier buckets;
+3. the prefix is joined back to the rows of its bucket (adaptive execution
+   broadcasts it when small) and added to the in-bucket value.
 
 A hot key is therefore spread over as many tasks as it has buckets, and a
 global order over as many tasks as there are buckets.  The bucket expression
@@ -64,17 +65,41 @@ def running_aggregates(
 
     ``order_by`` must be a total order within a key; ``bucket`` a
     non-decreasing function of it.  Keys are compared null-safely.
+
+    Plan: one shuffle of the rows on ``(keys, bucket)`` and a window inside
+    each bucket; the per-bucket totals are aggregated from that same windowed
+    frame (so the shuffle is reused, not repeated, and the input is read
+    once), prefixed over earlier buckets on the small totals table, and joined
+    back to the rows of their bucket.
     """
     keys = list(keys)
     names = list(specs)
     base = df.withColumn("_bkt", bucket)
     for n in names:
-        spec = specs[n]
-        v = F.lit(1) if spec.kind == "count" and spec.value is None else spec.value
-        base = base.withColumn(f"_v_{n}", v)
+        base = base.withColumn(f"_v_{n}", specs[n].value)
+
+    order_cols = [F.col(o) if isinstance(o, str) else o for o in order_by]
+    in_bucket = Window.partitionBy(*keys, "_bkt").orderBy(*order_cols)
+    upto_row = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before_row = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
 
-    per_bucket = base.groupBy(*keys, "_bkt").agg(
-        *[_partial(specs[n].kind)(f"_v_{n}").alias(f"_t_{n}") for n in names]
+    def window_agg(n: str, frame):
+        kind = specs[n].kind
+        return (F.count(f"_v_{n}") if kind == "count" else _combine(kind)(f"_v_{n}")).over(frame)
+
+    within = base
+    for n in names:
+        within = within.withColumn(f"_ii_{n}", window_agg(n, upto_row))
+        within = within.withColumn(f"_in_{n}", F.col(f"_ii_{n}") if specs[n].inclusive else window_agg(n, before_row))
+
+    # Bucket totals read the window's inclusive value (the last row's for
+    # sums and counts), so this branch shares the shuffled, windowed frame.
+    last = F.struct(*order_cols)
+    per_bucket = within.groupBy(*keys, "_bkt").agg(
+        *[
+            (F.max_by(f"_ii_{n}", last) if specs[n].kind in ("sum", "count") else _combine(specs[n].kind)(f"_ii_{n}")).alias(f"_t_{n}")
+            for n in names
+        ]
     )
     earlier = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(
@@ -82,26 +107,23 @@ def running_aggregates(
         F.col("_bkt").alias("_cbkt"),
         *[_combine(specs[n].kind)(f"_t_{n}").over(earlier).alias(f"_c_{n}") for n in names],
     )
-    cond = F.col("_bkt") == F.col("_cbkt")
+    cond = within["_bkt"] == F.col("_cbkt")
     for i, k in enumerate(keys):
-        cond = cond & base[k].eqNullSafe(F.col(f"_ck_{i}"))
-    joined = base.join(carry, cond, "left")
+        cond = cond & within[k].eqNullSafe(F.col(f"_ck_{i}"))
+    out = within.join(carry, cond, "left")
 
-    out = joined
     for n in names:
-        spec = specs[n]
-        frame_end = Window.currentRow if spec.inclusive else -1
-        w = Window.partitionBy(*keys, "_bkt").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, frame_end)
-        within = _combine(spec.kind)(f"_v_{n}").over(w) if spec.kind != "count" else F.count(f"_v_{n}").over(w)
-        if spec.kind in ("sum", "count"):
-            total = F.coalesce(F.col(f"_c_{n}"), F.lit(0)) + F.coalesce(within, F.lit(0))
-        elif spec.kind == "max":
-            total = F.greatest(F.col(f"_c_{n}"), within)
+        kind = specs[n].kind
+        carried, inside = F.col(f"_c_{n}"), F.col(f"_in_{n}")
+        if kind in ("sum", "count"):
+            total = F.coalesce(carried, F.lit(0)) + F.coalesce(inside, F.lit(0))
+        elif kind == "max":
+            total = F.greatest(carried, inside)
         else:
-            total = F.least(F.col(f"_c_{n}"), within)
+            total = F.least(carried, inside)
         out = out.withColumn(n, total)
     drop = ["_bkt", "_cbkt", *[f"_ck_{i}" for i in range(len(keys))]]
-    drop += [f"_v_{n}" for n in names] + [f"_c_{n}" for n in names]
+    drop += [f"_{p}_{n}" for n in names for p in ("v", "c", "in", "ii")]
     return out.drop(*drop)
 
 
