@@ -314,3 +314,31 @@ def order_ingest_stream_job(records: DataFrame, table: KeyedTable, checkpoint: s
 
     writer = records.writeStream.foreachBatch(handle)
     return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))
+
+
+# ---------------------------------------------------------------- continuous aggregates
+
+def max_money_stream_job(lines: DataFrame, table: KeyedTable, checkpoint: str, **trigger) -> StreamingQuery:
+    """Largest visit amount per operating system, updated when a larger
+    amount arrives (update mode; the state holds one maximum per os)."""
+    from rillet.plans.visits import parse_visit_lines
+
+    v = parse_visit_lines(lines).where(F.col("os").isNotNull())
+    out = v.groupBy("os").agg(F.max("money").alias("max_money"))
+    writer = out.writeStream.outputMode("update").foreachBatch(upsert_each_batch(table, lambda b, _: b))
+    return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))
+
+
+def distinct_per_period_stream_job(
+    events: DataFrame, period: str, member: str, out_name: str, table: KeyedTable, checkpoint: str,
+    keys: tuple[str, ...] = (), **trigger
+) -> StreamingQuery:
+    """Exact distinct ``member`` values per period (and keys) on a stream:
+    pairs are deduplicated in the state store, then counted in update mode.
+    Late rows still count in their own period; the state holds one entry per
+    distinct (period, keys, member), which also makes redelivered records
+    harmless."""
+    pairs = events.select(period, *keys, member).dropDuplicates([period, *keys, member])
+    out = pairs.groupBy(period, *keys).agg(F.count(F.lit(1)).alias(out_name))
+    writer = out.writeStream.outputMode("update").foreachBatch(upsert_each_batch(table, lambda b, _: b))
+    return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))

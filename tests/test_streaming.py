@@ -191,3 +191,26 @@ def test_pipeline_streams(spark, odd_dir, scratch):
     run_until_done(order_ingest_stream_job(stream_of(spark, odd_dir, "order_messages", ofolder), keyed, f"{scratch}/cp4"))
     got = keyed.current().select("id", "user_id", "money", "status", "ts", "dt")
     assert_same_rows(got.collect(), orders.order_ingest_keyed(spark, odd_dir).collect())
+
+
+def test_continuous_aggregate_streams(spark, odd_dir, scratch):
+    from rillet.functions.json import integer_or_digits, parse_json_object, strict_string_field
+    from rillet.functions.time import utc_date
+    from rillet.plans import app_events, visits
+    from rillet.sources.tables import record_text
+    from rillet.streaming.jobs import distinct_per_period_stream_job, max_money_stream_job
+
+    _, vpaths = stage(odd_dir, "visit_lines", ["line_id"], 3)
+    mm = KeyedTable(spark, f"{scratch}/mm", ["os"])
+    run_until_done(max_money_stream_job(stream_of(spark, odd_dir, "visit_lines", os.path.dirname(vpaths[0])), mm, f"{scratch}/cp1"))
+    assert_same_rows(mm.current().select("os", "max_money").collect(), visits.max_money_per_os(spark, odd_dir).collect())
+
+    _, apaths = stage(odd_dir, "app_event_records", ["timestamp", "partition", "offset"], 3)
+    raw = stream_of(spark, odd_dir, "app_event_records", os.path.dirname(apaths[0]))
+    v = parse_json_object(record_text("value"))
+    ev = raw.select(v.alias("_v")).select(
+        strict_string_field("_v", "uid").alias("uid"), integer_or_digits("_v", "time").alias("t")
+    ).where("uid is not null and t is not null").select(utc_date("t").alias("day"), "uid")
+    dau = KeyedTable(spark, f"{scratch}/dau", ["day"])
+    run_until_done(distinct_per_period_stream_job(ev, "day", "uid", "users", dau, f"{scratch}/cp2"))
+    assert_same_rows(dau.current().select("day", "users").collect(), app_events.daily_active_users(spark, odd_dir).collect())
