@@ -72,6 +72,13 @@ def _start(df_writer, checkpoint: str, available_now: bool, processing_time: str
     return w.start()
 
 
+def deliver_once(records: DataFrame, delay: str = "1 day") -> DataFrame:
+    """Drop redelivered copies of message-log records across micro-batches.
+    Copies carry the same record time, so state is kept only ``delay``
+    beyond the newest record time seen."""
+    return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+
+
 def upsert_each_batch(table: KeyedTable, prepare: Callable[[DataFrame, int], DataFrame]):
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.write(prepare(batch, batch_id), batch_id)
@@ -89,8 +96,7 @@ def word_count_stream_job(
     words whose count changed (update mode) into ``table`` keyed by word.
     Records are deduplicated per (topic, partition, offset) within the
     watermark of their record time."""
-    deduped = records.withWatermark("timestamp", "1 day").dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    counts = count_words(deduped, lower=lower)
+    counts = count_words(deliver_once(records), lower=lower)
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert_each_batch(table, lambda b, _: b))
     return _start(writer, checkpoint, available_now, processing_time)
 
@@ -101,8 +107,7 @@ def word_hash_job(
     """Case-sensitive word counts into a serving hash; offsets and counts are
     checkpointed together and totals (not increments) are written, so a
     restart gives the same hash."""
-    deduped = records.withWatermark("timestamp", "1 day").dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    counts = count_words(deduped, lower=False)
+    counts = count_words(deliver_once(records), lower=False)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.put(batch.select(F.lit(hash_name).alias("hash"), F.col("word").alias("field"), F.col("count").alias("value")), batch_id)
@@ -157,7 +162,7 @@ def live_stats_job(
         best = max([v for v in (carried, new_max) if v is not None], default=None)
         state.write(spark.createDataFrame([("max_event_ms", best)], "name string, value bigint"), batch_id)
 
-    writer = records.writeStream.foreachBatch(handle)
+    writer = deliver_once(records).writeStream.foreachBatch(handle)
     return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))
 
 
@@ -168,10 +173,11 @@ def change_table_job(
     prepare: Callable[[DataFrame], DataFrame], **trigger
 ) -> StreamingQuery:
     """Upsert a change feed into a keyed table.  ``prepare`` turns a batch of
-    records into ``key columns, values, offset, partition, is_delete``; the
+    records into ``key columns, values, offset, partition, _delete``; the
     latest change per key in the batch is written, deletes as delete markers.
-    Offsets rise within a key's partition, so batch order plus offset order
-    is change order."""
+    Offsets rise within a key's partition, so ``table`` should order by
+    (offset, partition) across batches: then a redelivered old change in a
+    later batch never outranks a newer one."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         configure(batch.sparkSession)
@@ -207,7 +213,8 @@ def ttl_counter_stream_job(records: DataFrame, table: KeyedTable, checkpoint: st
     user); rows land in ``table`` keyed by (partition, offset)."""
     from rillet.streaming.state import keyed_fold, ttl_count_fold
 
-    events = decode_live_events(records).where(F.col("userid").isNotNull()).withColumn("_t", F.unix_millis("record_time"))
+    events = decode_live_events(deliver_once(records)).where(F.col("userid").isNotNull()).withColumn(
+        "_t", F.unix_millis("record_time"))
     out = keyed_fold(
         events.select("userid", "partition", "offset", "record_time", "_t"), ["userid"], ["record_time", "partition", "offset"],
         ttl_count_fold(ttl_ms), "partition int, offset long, userid string, count long", "last_ms long, count long",
@@ -221,7 +228,7 @@ def running_concat_stream_job(records: DataFrame, table: KeyedTable, checkpoint:
     users whose concatenation grew."""
     from rillet.streaming.state import concat_fold, keyed_fold
 
-    events = decode_live_events(records).where(F.col("userid").isNotNull() & F.col("type").isNotNull())
+    events = decode_live_events(deliver_once(records)).where(F.col("userid").isNotNull() & F.col("type").isNotNull())
     out = keyed_fold(
         events.select("userid", "type", "partition", "offset", "record_time"), ["userid"], ["record_time", "partition", "offset"],
         concat_fold, "userid string, concat string, rows long", "concat string, rows long",
@@ -342,3 +349,60 @@ def distinct_per_period_stream_job(
     out = pairs.groupBy(period, *keys).agg(F.count(F.lit(1)).alias(out_name))
     writer = out.writeStream.outputMode("update").foreachBatch(upsert_each_batch(table, lambda b, _: b))
     return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))
+
+
+# ---------------------------------------------------------------- event time with a side output
+
+def window_sums_stream_job(
+    rows: DataFrame, sums: KeyedTable, late: KeyedTable, state: KeyedTable, checkpoint: str,
+    window_ms: int = 5_000, delay_ms: int = 0, grace_ms: int = 0, **trigger
+) -> StreamingQuery:
+    """Per-domain event-time window sums of valid access rows on a stream,
+    with late rows written to a side output.
+
+    The greatest time of all earlier batches is carried in ``state`` under
+    the batch id; inside a batch the running maximum follows ``seq``.  A row
+    is late when ``window_end + delay + grace <= max_before``; other rows add
+    to their window's totals (read as of the previous batch), so a window
+    that fired is updated by rows within the grace period."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        configure(spark)
+        prev = state.current(before_batch=batch_id)
+        row = None if prev is None else prev.where(F.col("name") == F.lit("max_time")).select("value").first()
+        carried = None if row is None else row[0]
+        tagged = running_aggregates(
+            batch, ["seq"], {"_mb": Running(F.col("time"), "max", inclusive=False)}, bucket=F.floor(F.col("seq") / F.lit(1 << 20))
+        ).withColumn("_mb", F.greatest(F.col("_mb"), F.lit(carried).cast("bigint")))
+        start = F.floor(F.col("time") / F.lit(window_ms)).cast("bigint") * F.lit(window_ms)
+        tagged = tagged.withColumn("_ws", start).withColumn(
+            "_late", F.coalesce(F.col("_ws") + F.lit(window_ms + delay_ms + grace_ms) <= F.col("_mb"), F.lit(False))
+        ).persist()
+        try:
+            late.write(tagged.where("_late").select(
+                "seq", "domain", "time", "traffic", ms_to_timestamp("_ws").alias("window_start"),
+                (F.col("_mb") - F.lit(delay_ms + 1)).alias("watermark"),
+            ), batch_id)
+            inc = tagged.where(~F.col("_late")).groupBy("domain", "_ws").agg(
+                F.sum("traffic").alias("_t"), F.count(F.lit(1)).alias("_n"))
+            inc = inc.select("domain", ms_to_timestamp("_ws").alias("window_start"),
+                             ms_to_timestamp(F.col("_ws") + F.lit(window_ms)).alias("window_end"), "_t", "_n")
+            before = sums.current(before_batch=batch_id)
+            if before is None:
+                totals = inc.select("domain", "window_start", "window_end", F.col("_t").alias("traffic"), F.col("_n").alias("rows"))
+            else:
+                totals = inc.join(before.drop("window_end"), ["domain", "window_start"], "left").select(
+                    "domain", "window_start", "window_end",
+                    (F.coalesce(F.col("traffic"), F.lit(0.0)) + F.col("_t")).alias("traffic"),
+                    (F.coalesce(F.col("rows"), F.lit(0)) + F.col("_n")).alias("rows"),
+                )
+            sums.write(totals, batch_id)
+            new_max = tagged.agg(F.max("time")).first()[0]
+            best = max([v for v in (carried, new_max) if v is not None], default=None)
+            state.write(spark.createDataFrame([("max_time", best)], "name string, value bigint"), batch_id)
+        finally:
+            tagged.unpersist()
+
+    writer = rows.writeStream.foreachBatch(handle)
+    return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))

@@ -35,9 +35,12 @@ from rillet.streaming.sinks import DELETED_COLUMN, KeyedTable
 class WarehouseTables:
     def __init__(self, spark: SparkSession, root: str):
         root = root.rstrip("/")
-        self.skus = KeyedTable(spark, f"{root}/ods_sku", ["key"], ["offset", "partition"])
-        self.orders = KeyedTable(spark, f"{root}/ods_order_info", ["key"], ["offset", "partition"], ["dt"])
-        self.details = KeyedTable(spark, f"{root}/ods_order_detail", ["key"], ["offset", "partition"], ["dt"])
+        # Change order is offset order within a key, across batches too, so a
+        # redelivered old change never outranks a newer one.
+        by_offset = dict(order=["offset", "partition"], order_across_batches=True)
+        self.skus = KeyedTable(spark, f"{root}/ods_sku", ["key"], **by_offset)
+        self.orders = KeyedTable(spark, f"{root}/ods_order_info", ["key"], partition_by=["dt"], **by_offset)
+        self.details = KeyedTable(spark, f"{root}/ods_order_detail", ["key"], partition_by=["dt"], **by_offset)
         self.dwd = KeyedTable(spark, f"{root}/dwd_order_detail", ["id"], [], ["dt"])
         self.ads = KeyedTable(spark, f"{root}/ads_province_daily_sales", ["dt", "province_id"])
 

@@ -89,9 +89,10 @@ def test_live_stats_stream_equals_batch(spark, odd_dir, scratch):
 
 
 def test_ods_order_info_stream(spark, odd_dir, scratch):
-    _, paths = stage(odd_dir, "db_changes", ["offset", "partition"], 5)
+    # Cut by record time, so copies and cross-partition records spread over batches.
+    _, paths = stage(odd_dir, "db_changes", ["timestamp"], 5)
     folder = os.path.dirname(paths[0])
-    table = KeyedTable(spark, f"{scratch}/ods", ["key"], ["offset", "partition"], ["dt"])
+    table = KeyedTable(spark, f"{scratch}/ods", ["key"], ["offset", "partition"], ["dt"], order_across_batches=True)
 
     def prepare(records):
         c = decode_changes(records).where(F.col("topic") == F.lit("shopdb.shop.order_info"))
@@ -214,3 +215,47 @@ def test_continuous_aggregate_streams(spark, odd_dir, scratch):
     dau = KeyedTable(spark, f"{scratch}/dau", ["day"])
     run_until_done(distinct_per_period_stream_job(ev, "day", "uid", "users", dau, f"{scratch}/cp2"))
     assert_same_rows(dau.current().select("day", "users").collect(), app_events.daily_active_users(spark, odd_dir).collect())
+
+
+def test_window_sums_stream_with_side_output(spark, odd_dir, scratch):
+    from rillet.plans import access
+    from rillet.streaming.jobs import window_sums_stream_job
+
+    _, paths = stage(odd_dir, "access_lines", ["seq"], 4)
+    folder, show = hidden_then_show(paths, 2)
+
+    def valid():
+        return access.valid_rows(access.parse_access_lines(stream_of(spark, odd_dir, "access_lines", folder)))
+
+    for grace in (0, 60_000):
+        sums = KeyedTable(spark, f"{scratch}/sums{grace}", ["domain", "window_start"])
+        late = KeyedTable(spark, f"{scratch}/late{grace}", ["seq"])
+        state = KeyedTable(spark, f"{scratch}/state{grace}", ["name"])
+        run_until_done(window_sums_stream_job(valid(), sums, late, state, f"{scratch}/cp{grace}", grace_ms=grace))
+        if grace == 0:
+            show()
+            run_until_done(window_sums_stream_job(valid(), sums, late, state, f"{scratch}/cp{grace}", grace_ms=grace))
+        rows = access.access_rows(spark, odd_dir)
+        assert_same_rows(sums.current().select("domain", "window_start", "window_end", "traffic", "rows").collect(),
+                         access.window_sums_on_time(rows, grace).collect())
+        assert_same_rows(late.current().select("seq", "domain", "time", "traffic", "window_start", "watermark").collect(),
+                         access.late_rows(rows, grace).collect())
+
+
+def test_redelivered_copies_in_later_batches(spark, odd_dir, scratch):
+    # Change order: offset 6 is newer than offset 5; offset 5 is delivered again later.
+    t = KeyedTable(spark, f"{scratch}/kt", ["key"], ["offset", "partition"], order_across_batches=True)
+    t.write(spark.createDataFrame([("1", 5, 0, "A"), ("1", 6, 0, "B")], "key string, offset long, partition int, v string"), 0)
+    t.write(spark.createDataFrame([("1", 5, 0, "A")], "key string, offset long, partition int, v string"), 1)
+    assert [r.v for r in t.current().collect()] == ["B"]
+
+    table = pq.read_table(f"{odd_dir}/word_records.parquet").sort_by([("timestamp", "ascending")])
+    folder = tempfile.mkdtemp(prefix="redeliver-")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(folder, "part-0000.parquet"))
+    # The second file repeats the last 50 records of the first before the rest.
+    pq.write_table(table.slice(half - 50, table.num_rows - half + 50), os.path.join(folder, "part-0001.parquet"))
+    wc = KeyedTable(spark, f"{scratch}/wc", ["word"])
+    run_until_done(word_count_stream_job(stream_of(spark, odd_dir, "word_records", folder), wc, f"{scratch}/cp"))
+    expected = words.count_words(words.word_records(spark, odd_dir), lower=True).collect()
+    assert_same_rows(wc.current().select("word", "count").collect(), expected)
