@@ -10,6 +10,7 @@ from tests import brute
 from tests.helpers import assert_same_rows
 from tests.test_topics import app_objects, parsed_orders
 
+
 def test_startup_event_etl(spark, odd_dir):
     ranges = brute.load(odd_dir, "ip_ranges")
 
@@ -47,6 +48,7 @@ def test_startup_event_etl(spark, odd_dir):
     assert_same_rows(app_events.hourly_startups_by_province(spark, odd_dir).collect(),
                      [(*k, n, len(u)) for k, (n, u) in hourly.items()])
 
+
 def test_status_funnel(spark, odd_dir):
     latest = {}
     for p, off, i, u, m, st, ts in parsed_orders(odd_dir):
@@ -63,6 +65,7 @@ def test_status_funnel(spark, odd_dir):
     assert_same_rows(orders.order_status_funnel(spark, odd_dir).collect(),
                      [(k, a, b, c, e, float(f)) for k, (a, b, c, e, f) in days.items()])
 
+
 def test_change_feed_views(spark, odd_dir):
 
     recs = []
@@ -106,9 +109,11 @@ def test_change_feed_views(spark, odd_dir):
         exp.append((key, op, g("amt"), g("status"), g("ts"), g("province_id"), g("user_id"), ts))
     assert_same_rows(changes.incremental_order_changes(spark, odd_dir).collect(), exp)
 
+
 def camel(name):
     return re.sub(r"_([^\W\d_])", lambda m: m.group(1).upper(), name)
 
+
 def test_binlog_row_maps(spark, odd_dir):
     exp = []
     for r in brute.records_once(brute.load(odd_dir, "binlog_batches")):
@@ -120,6 +125,7 @@ def test_binlog_row_maps(spark, odd_dir):
                         {camel(k): (None if v is None else brute.as_string(row, k)) for k, v in row.items()}))
     assert_same_rows(binlog.binlog_row_maps(spark, odd_dir).collect(), exp)
 
+
 def test_json_field_extract(spark, odd_dir):
     exp = []
     for r in brute.load(odd_dir, "visit_lines"):
@@ -130,6 +136,7 @@ def test_json_field_extract(spark, odd_dir):
         exp.append((r["line_id"], v))
     assert_same_rows(visits.json_field_extract(spark, odd_dir).collect(), exp)
 
+
 def test_timers_and_uv(spark, odd_dir):
     ev = brute.live_events(odd_dir)
     timers = {(e["userid"], e["record_time"].replace(tzinfo=None) + timedelta(seconds=15)) for e in ev if e["userid"] is not None}
