@@ -61,3 +61,9 @@ def floor_ms(ms: str | Column, size_ms: int) -> Column:
     """Start of the epoch-aligned interval of ``size_ms`` holding ``ms``."""
     c = _col(ms)
     return F.floor(c / F.lit(size_ms)).cast("bigint") * F.lit(size_ms)
+
+
+def processing_time(clock: str | Column | None = None) -> Column:
+    """The time a row is processed: the session clock (fixed within a
+    micro-batch), or a supplied clock column so runs can be replayed."""
+    return F.current_timestamp() if clock is None else _col(clock)

@@ -168,3 +168,20 @@ def keyed_timers(spark: SparkSession, data_dir: str) -> DataFrame:
     e = live_event_decode(spark, data_dir).where(F.col("userid").isNotNull())
     fire = ms_to_timestamp(F.unix_millis("record_time") + F.lit(TIMER_DELAY_MS))
     return e.select("userid", fire.alias("fire_time")).distinct()
+
+
+# The per-minute count in Spark SQL over a view of decoded events; it counts
+# every row (no lateness rule), so it equals ``minute_stats`` when no row is late.
+MINUTE_COUNTS_SQL = """
+SELECT window(event_time, '1 minute').start AS ts, type AS category, province, count(*) AS cnt
+FROM {view}
+WHERE event_time IS NOT NULL AND type IS NOT NULL AND province IS NOT NULL
+GROUP BY window(event_time, '1 minute'), type, province
+"""
+
+
+def minute_counts_sql(spark: SparkSession, events: DataFrame, view: str = "live_events") -> DataFrame:
+    """Per-minute counts by category and province written as SQL over a view
+    (works the same on a streaming view)."""
+    events.createOrReplaceTempView(view)
+    return spark.sql(MINUTE_COUNTS_SQL.format(view=view))

@@ -249,3 +249,17 @@ def test_late_live_events_complement_stats(spark, odd_dir):
     late = live.late_live_events(spark, odd_dir)
     counted = live.live_stats_per_minute(spark, odd_dir).agg(F.sum("cnt")).first()[0]
     assert late.count() + counted == ev.count()
+
+
+def test_minute_counts_sql_matches_without_late_rows(spark, odd_dir):
+    ev = live.live_event_decode(spark, odd_dir)
+    sql = live.minute_counts_sql(spark, ev).collect()
+    assert_same_rows(sql, live.minute_stats(ev, delay_ms=10**12).collect())
+
+
+def test_processing_time_clock(spark):
+    from rillet.functions.time import processing_time
+
+    df = spark.createDataFrame([(1,)], "x int").withColumn("clock", F.lit("2026-06-01 00:00:00").cast("timestamp"))
+    assert df.select(processing_time("clock")).first()[0].year == 2026
+    assert df.select(processing_time()).first()[0] is not None
