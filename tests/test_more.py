@@ -1,7 +1,7 @@
 """More jobs against row-by-row restatements on the odd tables."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -151,3 +151,113 @@ def test_timers_and_uv(spark, odd_dir):
         if e["type"] is not None:
             part[e["partition"]].append(e["type"])
     assert_same_rows(live.partition_type_concat(spark, odd_dir).collect(), [(p, "".join(v), len(v)) for p, v in part.items()])
+
+
+def replay_current(data_dir, table):
+    cur = {}
+    recs = []
+    for r in brute.records_once(brute.load(data_dir, "db_changes")):
+        o = brute.obj(brute.text(r))
+        if o is None or r["topic"] != "shopdb.shop." + table:
+            continue
+        op = o.get("op")
+        img = o.get("before") if op == "d" else o.get("after")
+        recs.append((r, op, brute.as_string(img, "id") if isinstance(img, dict) else None, o))
+    for r, op, key, o in sorted(recs, key=lambda x: (x[0]["offset"], x[0]["partition"])):
+        cur[key] = (op, o, r)
+    return {k: v for k, v in cur.items() if v[0] != "d"}
+
+
+def cents(x):
+    return Decimal(repr(x)).quantize(Decimal("0.01"), ROUND_HALF_UP) if x is not None else Decimal(0)
+
+
+def test_sku_reports(spark, odd_dir):
+    skus = replay_current(odd_dir, "dim_sku")
+    exp_sku = [(o["after"]["id"], o["after"].get("name"), o["after"].get("catagory"), o["after"].get("price")) for _, o, _ in skus.values()]
+    assert_same_rows(changes.ods_sku(spark, odd_dir).collect(), exp_sku)
+    category = {row[0]: row[2] for row in exp_sku}
+    dwd = changes.dwd_order_detail(spark, odd_dir).collect()
+    by_ps, by_cat = defaultdict(lambda: [Decimal(0), 0, set()]), defaultdict(lambda: [Decimal(0), 0, set()])
+    for d in dwd:
+        for groups, key in ((by_ps, (d.province_id, d.sku_id)), (by_cat, category.get(d.sku_id))):
+            g = groups[key]
+            g[0] += cents(d.sku_amt)
+            g[1] += d.sku_num or 0
+            g[2].add(d.order_id)
+    exp_ps = [(p, s, float(a), n, len(o)) for (p, s), (a, n, o) in by_ps.items()]
+    assert_same_rows(changes.province_sku_sales(spark, odd_dir).collect(), exp_ps)
+    assert_same_rows(changes.category_sales(spark, odd_dir).collect(),
+                     [(c, float(a), n, len(o)) for c, (a, n, o) in by_cat.items()])
+    top = []
+    per_p = defaultdict(list)
+    for p, s, rev, _, _ in exp_ps:
+        per_p[p].append((s, rev))
+    for p, items in per_p.items():
+        ranked = sorted(items, key=lambda x: (-x[1], x[0] is None, x[0] if x[0] is not None else 0))[:3]
+        top += [(p, i + 1, s, rev) for i, (s, rev) in enumerate(ranked)]
+    assert_same_rows(changes.top_skus_per_province(spark, odd_dir).collect(), top)
+
+    provinces = {r["province_id"]: r["name"] for r in brute.load(odd_dir, "province_dim")}
+    users = {r.user_id: r.user_name for r in binlog.user_table_from_binlog(spark, odd_dir).collect()}
+    exp_enriched = [(d.id, d.order_id, d.sku_id, d.sku_amt, d.dt, provinces.get(d.province_id), users.get(d.user_id),
+                     category.get(d.sku_id)) for d in dwd]
+    assert_same_rows(changes.order_detail_enriched(spark, odd_dir).collect(), exp_enriched)
+
+
+def test_access_window_views(spark, odd_dir):
+    from rillet.plans import access
+
+    valid = brute.valid_access(brute.load(odd_dir, "access_lines"))
+    avg, lists = defaultdict(list), defaultdict(list)
+    for s, t, d, tr in valid:
+        avg[(d, (t // 10000) * 10000)].append(tr)
+        lists[(d, (t // 5000) * 5000)].append((s, tr))
+    assert_same_rows(access.window_average_traffic(spark, odd_dir).collect(),
+                     [(d, brute.utc(w), brute.utc(w + 10000), sum(v) / len(v), len(v)) for (d, w), v in avg.items()])
+    assert_same_rows(access.window_traffic_lists(spark, odd_dir).collect(),
+                     [(d, brute.utc(w), [x[1] for x in sorted(v)], [x[0] for x in sorted(v)]) for (d, w), v in lists.items()])
+    cut = 1780304400000  # 2026-06-01T09:00:00Z
+    exp = [("raw", s, d, brute.utc(t), tr, 1) for s, t, d, tr in valid if t >= cut]
+    hours = defaultdict(lambda: [0.0, 0])
+    for s, t, d, tr in valid:
+        if t < cut:
+            h = hours[(d, (t // 3600000) * 3600000)]
+            h[0] += tr
+            h[1] += 1
+    exp += [("rollup", None, d, brute.utc(h), v[0], v[1]) for (d, h), v in hours.items()]
+    assert_same_rows(access.retention_rollup(spark, odd_dir).collect(), exp)
+    expand = []
+    for s, t, d, tr in valid:
+        if d == access.ROUTE_DOMAIN_1:
+            expand.append((s, 1, d))
+        else:
+            expand += [(s, 1, "--domain--" + d), (s, 2, "--traffic--" + repr(tr))]
+    assert_same_rows(access.conditional_expand(spark, odd_dir).collect(), expand)
+    windows = defaultdict(set)
+    for s, t, d, tr in valid:
+        windows[(t // 5000) * 5000].add(d)
+
+    def fmt(ms):
+        # Windows start on whole seconds, so the fraction is always '.0'.
+        return brute.utc(ms).strftime("%Y-%m-%d %H:%M:%S") + ".0"
+
+    assert_same_rows(access.window_uv_report(spark, odd_dir).collect(),
+                     [(brute.utc(w), f"窗口:【{fmt(w)},{fmt(w + 5000)}】，UV是：{len(v)}") for w, v in windows.items()])
+
+
+def test_visit_and_activity_views(spark, odd_dir):
+    from tests.test_topics import parsed_visits
+
+    vs = parsed_visits(odd_dir)
+    hourly = Counter((brute.utc(v[9]).strftime("%Y%m%d%H"), v[6]) for v in vs if v[6] is not None)
+    assert_same_rows(visits.product_hourly_visits(spark, odd_dir).collect(), [(h, n, c) for (h, n), c in hourly.items()])
+    best = {}
+    for v in vs:
+        if v[7] is not None:
+            best[v[7]] = max(best.get(v[7], v[5]), v[5])
+    assert_same_rows(visits.max_money_per_os(spark, odd_dir).collect(), list(best.items()))
+    app = [("app", r["partition"], r["offset"], brute.as_string(o, "uid"), brute.int_or_digits(o, "time"),
+            brute.as_string(o, "event")) for r, o in app_objects(odd_dir) if o is not None]
+    lv = [("live", e["partition"], e["offset"], e["userid"], e["event_ms"], e["type"]) for e in brute.live_events(odd_dir)]
+    assert_same_rows(app_events.unified_user_activity(spark, odd_dir).collect(), app + lv)
