@@ -81,17 +81,22 @@ def every_n_mean_fold(n: int) -> Fold:
     def fold(key, state, rows):
         done, psum, pcount = state if state else (0, 0.0, 0)
         vals = rows["traffic"].to_numpy(dtype=np.float64)
-        out_g, out_avg = [], []
-        for v in vals:
-            psum += v
-            pcount += 1
-            if pcount == n:
-                done += 1
-                out_g.append(done)
-                out_avg.append(psum / n)
-                psum, pcount = 0.0, 0
-        out = pd.DataFrame({"domain": [key[0]] * len(out_g), "group_no": np.array(out_g, dtype=np.int64),
-                            "avg_traffic": np.array(out_avg, dtype=np.float64)})
-        return (done, psum, pcount), out
+        pos = pcount + np.arange(len(vals))          # position inside the open groups
+        group = pos // n                             # 0 = the group left open by the state
+        sums = np.bincount(group, weights=vals, minlength=int(group[-1]) + 1 if len(vals) else 1)
+        sums[0] += psum
+        counts = np.bincount(group, minlength=len(sums))
+        counts[0] += pcount
+        full = counts == n
+        out = pd.DataFrame({
+            "domain": [key[0]] * int(full.sum()),
+            "group_no": (done + 1 + np.flatnonzero(full)).astype(np.int64),
+            "avg_traffic": sums[full] / n,
+        })
+        open_groups = np.flatnonzero(~full)
+        if len(open_groups):
+            g = open_groups[-1]
+            return (done + int(full.sum()), float(sums[g]), int(counts[g])), out
+        return (done + int(full.sum()), 0.0, 0), out
 
     return fold

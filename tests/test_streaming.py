@@ -259,3 +259,33 @@ def test_redelivered_copies_in_later_batches(spark, odd_dir, scratch):
     run_until_done(word_count_stream_job(stream_of(spark, odd_dir, "word_records", folder), wc, f"{scratch}/cp"))
     expected = words.count_words(words.word_records(spark, odd_dir), lower=True).collect()
     assert_same_rows(wc.current().select("word", "count").collect(), expected)
+
+
+def test_every_n_fold_matches_plain_loop():
+    import pandas as pd
+
+    from rillet.streaming.state import every_n_mean_fold
+
+    fold = every_n_mean_fold(3)
+    state, got = None, []
+    batches = [[1.0, 7.0], [7.0, 4.0, 2.0, 4.0, 9.0], [], [1.0]]
+    for b in batches:
+        if not b:
+            continue
+        state, out = fold(("PK",), state, pd.DataFrame({"traffic": b}))
+        got += list(zip(out["group_no"], out["avg_traffic"]))
+    assert got == [(1, 5.0), (2, 10 / 3)]
+    assert state == (2, 10.0, 2)
+
+
+def test_applying_a_batch_twice_changes_nothing(spark, odd_dir, scratch):
+    t = KeyedTable(spark, f"{scratch}/twice", ["key"], ["offset", "partition"], order_across_batches=True)
+    c = decode_changes(spark.read.parquet(f"{odd_dir}/db_changes.parquet"))
+    rows = change_rows(c.where(F.col("topic") == "shopdb.shop.product"), changes.PRODUCT).withColumnRenamed("_delete", "is_deleted")
+    t.write(rows, 0, deleted=F.col("is_deleted"))
+    first = t.current().collect()
+    t.write(rows, 0, deleted=F.col("is_deleted"))
+    t.write(rows, 1, deleted=F.col("is_deleted"))
+    assert_same_rows(t.current().collect(), first)
+    names = [n for n, _, _ in changes.PRODUCT]
+    assert_same_rows(t.current().select(*names).collect(), changes.cdc_materialize_products(spark, odd_dir).collect())
