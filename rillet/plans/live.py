@@ -15,7 +15,7 @@ from rillet.functions.time import ms_to_timestamp
 from rillet.operators.ordered import Running, ordered_concat, running_aggregates, time_bucket
 from rillet.operators.windows import windowed_aggregate
 from rillet.session import configure
-from rillet.sources.tables import read_table, record_text, topic_records
+from rillet.sources.tables import read_table, record_text
 
 ARRIVAL = ["record_time", "partition", "offset"]
 MINUTE_MS = 60_000
@@ -40,7 +40,11 @@ def decode_live_events(records: DataFrame) -> DataFrame:
             string_field("_v", "province").alias("province"),
         )
     )
-    return topic_records(fields).select(
+    # Copies share their record time, so keying the dedupe on it too changes
+    # nothing on a table and lets a watermark on record time evict the
+    # dedupe state on a stream.
+    once = fields.dropDuplicates(["topic", "partition", "offset", "record_time"])
+    return once.select(
         "partition", "offset", "record_time", "event_ms", ms_to_timestamp("event_ms").alias("event_time"),
         "type", "userid", "province",
     )

@@ -406,3 +406,25 @@ def window_sums_stream_job(
 
     writer = rows.writeStream.foreachBatch(handle)
     return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))
+
+
+def keyed_timers_stream_job(
+    records: DataFrame, table: KeyedTable, checkpoint: str, delay_ms: int = 15_000, **trigger
+) -> StreamingQuery:
+    """Each live event sets a timer for its user ``delay_ms`` after its record
+    time; every distinct timer is written when the watermark (record time,
+    no delay) passes it.  Timers left at the end of input fire once a record
+    with a later time arrives (a far-future marker record flushes them)."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from rillet.streaming.state import fire_timers, timer_output_schema
+
+    # A redelivered copy sets the same timer again, which the set of pending
+    # timers absorbs, so no separate dedupe is needed.
+    events = decode_live_events(records.withWatermark("timestamp", "0 seconds"))
+    keyed = events.where(F.col("userid").isNotNull()).select("userid", F.unix_millis("record_time").alias("_t"), "record_time")
+    fired = keyed.groupBy("userid").applyInPandasWithState(
+        fire_timers(delay_ms), timer_output_schema(), "pending array<long>", "append", GroupStateTimeout.EventTimeTimeout
+    )
+    writer = fired.writeStream.outputMode("append").foreachBatch(upsert_each_batch(table, lambda b, _: b))
+    return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))

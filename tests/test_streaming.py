@@ -289,3 +289,25 @@ def test_applying_a_batch_twice_changes_nothing(spark, odd_dir, scratch):
     assert_same_rows(t.current().collect(), first)
     names = [n for n, _, _ in changes.PRODUCT]
     assert_same_rows(t.current().select(*names).collect(), changes.cdc_materialize_products(spark, odd_dir).collect())
+
+
+def test_keyed_timers_stream(spark, odd_dir, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from rillet.streaming.jobs import keyed_timers_stream_job
+
+    schema, paths = stage(odd_dir, "live_event_records", ["timestamp", "partition", "offset"], 3)
+    # A made-up marker record far in the future, with no user, flushes the pending timers.
+    marker = pa.table({
+        "key": pa.array([None], pa.binary()), "value": pa.array([b"{}"], pa.binary()),
+        "topic": ["live_events"], "partition": pa.array([99], pa.int32()), "offset": pa.array([0], pa.int64()),
+        "timestamp": pa.array([dt.datetime(2030, 1, 1)], schema.field("timestamp").type),
+        "timestampType": pa.array([0], pa.int32()),
+    }).select(schema.names).cast(schema)
+    pq.write_table(marker, os.path.join(os.path.dirname(paths[0]), "part-9999.parquet"))
+    table = KeyedTable(spark, f"{scratch}/timers", ["userid", "fire_time"])
+    run_until_done(keyed_timers_stream_job(stream_of(spark, odd_dir, "live_event_records", os.path.dirname(paths[0])),
+                                           table, f"{scratch}/cp"))
+    assert_same_rows(table.current().select("userid", "fire_time").collect(), live.keyed_timers(spark, odd_dir).collect())
