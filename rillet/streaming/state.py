@@ -4,7 +4,9 @@ The bounded jobs compute these results with bucketed running aggregates; on
 a stream the same answers need state that survives micro-batches.  Each key's
 rows of a batch arrive as Arrow chunks; they are gathered and sorted by the
 arrival order, folded with the key's state (vectorized with numpy), and the
-new state is stored in the checkpointed state store.
+new state is stored in the checkpointed state store.  A key's rows of one
+micro-batch are held together, so the source's batch size bounds the work of
+one key (``maxOffsetsPerTrigger`` / ``maxFilesPerTrigger``).
 """
 
 from __future__ import annotations
