@@ -14,37 +14,38 @@ def rows_df(spark, rows):
 
 
 def test_parse_reasons(spark):
+    # Made-up log lines, several deliberately malformed.
     lines = spark.createDataFrame(
-        [(1, " 1000 ,\tPK1.com , 2000 "), (2, "1000,pk"), (3, "x1,pk,1"), (4, "1, ,1"), (5, "1,pk,1.5.2"),
-         (6, "-5,pk,7,extra,"), (7, ""), (8, "1,pk,"), (9, "+3,pk,0.5")],
+        [(1, " 1000 ,\tA1.example , 2000 "), (2, "1000,d"), (3, "x1,d,1"), (4, "1, ,1"), (5, "1,d,1.5.2"),
+         (6, "-5,d,7,extra,"), (7, ""), (8, "1,d,"), (9, "+3,d,0.5")],
         "seq bigint, line string",
     )
     got = {r.seq: (r.ok, r.reason, r.time, r.domain, r.traffic) for r in access.parse_access_lines(lines).collect()}
-    assert got[1] == (True, None, 1000, "pk1.com", 2000.0)
+    assert got[1] == (True, None, 1000, "a1.example", 2000.0)
     assert got[2][1] == "too_few_fields"
     assert got[3][1] == "bad_time"
     assert got[4][1] == "empty_domain"
     assert got[5][1] == "bad_traffic"
-    assert got[6] == (True, None, -5, "pk", 7.0)
+    assert got[6] == (True, None, -5, "d", 7.0)
     assert got[7][1] == "too_few_fields"
     assert got[8][1] == "bad_traffic"
-    assert got[9] == (True, None, 3, "pk", 0.5)
+    assert got[9] == (True, None, 3, "d", 0.5)
 
 
 def test_running_totals_example(spark):
-    df = rows_df(spark, [(1, 0, "pk1.com", 2000.0), (2, 0, "pk2.com", 6000.0), (3, 0, "pk3.com", 5000.0),
-                         (4, 0, "pk1.com", 4000.0), (5, 0, "pk2.com", 1000.0)])
+    df = rows_df(spark, [(1, 0, "a1.example", 2000.0), (2, 0, "a2.example", 6000.0), (3, 0, "a3.example", 5000.0),
+                         (4, 0, "a1.example", 4000.0), (5, 0, "a2.example", 1000.0)])
     got = [r.running_total for r in access.running_totals(df, bucket_rows=2).orderBy("seq").collect()]
     assert got == [2000.0, 6000.0, 5000.0, 6000.0, 7000.0]
     totals = {r.domain: r.traffic for r in access.domain_totals(df).collect()}
-    assert totals == {"pk1.com": 6000.0, "pk2.com": 7000.0, "pk3.com": 5000.0}
+    assert totals == {"a1.example": 6000.0, "a2.example": 7000.0, "a3.example": 5000.0}
 
 
 def test_average_every_three_example(spark):
-    df = rows_df(spark, [(1, 0, "PK", 1.0), (2, 0, "PK", 7.0), (3, 0, "ruoze", 4.0), (4, 0, "PK", 7.0),
-                         (5, 0, "ruoze", 2.0), (6, 0, "ruoze", 4.0), (7, 0, "PK", 9.0)])
+    df = rows_df(spark, [(1, 0, "k1", 1.0), (2, 0, "k1", 7.0), (3, 0, "k2", 4.0), (4, 0, "k1", 7.0),
+                         (5, 0, "k2", 2.0), (6, 0, "k2", 4.0), (7, 0, "k1", 9.0)])
     got = {(r.domain, r.group_no): r.avg_traffic for r in access.average_every(df, 3, bucket_rows=3).collect()}
-    assert got == {("PK", 1): 5.0, ("ruoze", 1): pytest.approx(10 / 3)}
+    assert got == {("k1", 1): 5.0, ("k2", 1): pytest.approx(10 / 3)}
 
 
 def test_watermark_and_late_example(spark):
@@ -147,9 +148,9 @@ def test_custom_partition_places_rows(spark, odd_dir):
 
 
 def test_conditional_expand_text(spark):
-    df = rows_df(spark, [(1, 0, access.ROUTE_DOMAIN_1, 5.0), (2, 0, "pk2.com", 6000.0), (3, 0, "x", 1.0e7)])
+    df = rows_df(spark, [(1, 0, access.ROUTE_DOMAIN_1, 5.0), (2, 0, "a2.example", 6000.0), (3, 0, "x", 1.0e7)])
     got = sorted((r.seq, r.n, r.text) for r in access.expand_rows(df).collect())
-    assert got == [(1, 1, access.ROUTE_DOMAIN_1), (2, 1, "--domain--pk2.com"), (2, 2, "--traffic--6000.0"),
+    assert got == [(1, 1, access.ROUTE_DOMAIN_1), (2, 1, "--domain--a2.example"), (2, 2, "--traffic--6000.0"),
                    (3, 1, "--domain--x"), (3, 2, "--traffic--1.0E7")]
 
 

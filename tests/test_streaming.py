@@ -272,7 +272,7 @@ def test_every_n_fold_matches_plain_loop():
     for b in batches:
         if not b:
             continue
-        state, out = fold(("PK",), state, pd.DataFrame({"traffic": b}))
+        state, out = fold(("k1",), state, pd.DataFrame({"traffic": b}))
         got += list(zip(out["group_no"], out["avg_traffic"]))
     assert got == [(1, 5.0), (2, 10 / 3)]
     assert state == (2, 10.0, 2)

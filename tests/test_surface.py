@@ -19,8 +19,9 @@ def write(path, text):
 
 
 def test_csv_padding_and_missing_column(spark):
+    # Made-up rows; the first age is padded on purpose.
     d = tempfile.mkdtemp()
-    p = write(os.path.join(d, "01.csv"), "1,pk, 30\n2,zs,31\n3,ls,20\n")
+    p = write(os.path.join(d, "01.csv"), "1,ann, 30\n2,bo,31\n3,cy,20\n")
     df = files.csv_scan(spark, p, "id int, name string, age int, city string")
     assert [(r.age, r.city) for r in df.orderBy("id").collect()] == [(30, None), (31, None), (20, None)]
 
@@ -34,15 +35,15 @@ def test_csv_dialect_with_arrays(spark):
 
 def test_nested_json(spark):
     d = tempfile.mkdtemp()
-    p = write(os.path.join(d, "02.json"), '{"id":1,"name":"zs","city":{"work":"beijing","home":"guangzhou"}}\n')
+    p = write(os.path.join(d, "02.json"), '{"id":1,"name":"ann","city":{"work":"north","home":"south"}}\n')
     df = files.json_scan(spark, p, "id int, name string, city struct<work string, home string>")
     r = df.select("id", "name", F.col("city.work"), F.col("city")["home"]).first()
-    assert tuple(r) == (1, "zs", "beijing", "guangzhou")
+    assert tuple(r) == (1, "ann", "north", "south")
 
 
 def test_text_and_sequence(spark):
     d = tempfile.mkdtemp()
-    write(os.path.join(d, "wc.data"), "pk,pk,pk\nruoze,ruoze\nhello\n")
+    write(os.path.join(d, "wc.data"), "ab,ab,ab\ncd,cd\nhello\n")
     assert files.text_scan(spark, d).count() == 3
     assert [r.value for r in files.sequence_scan(spark, 1, 5).collect()] == [1, 2, 3, 4, 5]
 
@@ -51,16 +52,16 @@ def test_union_and_connect(spark):
     a = spark.createDataFrame([(1,), (2,), (3,)], "v int")
     b = spark.createDataFrame([("A",), ("B",), ("C",)], "v string")
     mapped = files.union_all([
-        a.select(F.concat(F.lit("PK_"), (F.col("v") * 10).cast("string")).alias("s")),
-        b.select(F.concat(F.lit("PK_"), F.lower("v")).alias("s")),
+        a.select(F.concat(F.lit("X_"), (F.col("v") * 10).cast("string")).alias("s")),
+        b.select(F.concat(F.lit("X_"), F.lower("v")).alias("s")),
     ])
-    assert sorted(r.s for r in mapped.collect()) == ["PK_10", "PK_20", "PK_30", "PK_a", "PK_b", "PK_c"]
+    assert sorted(r.s for r in mapped.collect()) == ["X_10", "X_20", "X_30", "X_a", "X_b", "X_c"]
     assert files.union_all([a, a]).count() == 6
 
 
 def test_user_functions(spark):
     udx.register_sql_function(spark, "shout", "s STRING", "STRING", "upper(s)")
-    assert spark.sql("SELECT shout('pk')").first()[0] == "PK"
+    assert spark.sql("SELECT shout('ab')").first()[0] == "AB"
     udx.register_json_field_function(spark)
     got = spark.sql("""SELECT json_field('{"a":"x"}', 'a'), json_field('{"a":"x"}', 'b')""").first()
     assert tuple(got) == ("x", "")
@@ -101,8 +102,8 @@ def test_replacing_table_by_version_or_arrival(spark):
 
 
 def test_sinks(spark):
-    df = spark.createDataFrame([(1, "pk1.com")], "seq int, domain string")
-    assert tagged_output(df, "out").first().line == 'out> {"seq":1,"domain":"pk1.com"}'
+    df = spark.createDataFrame([(1, "a1.example")], "seq int, domain string")
+    assert tagged_output(df, "out").first().line == 'out> {"seq":1,"domain":"a1.example"}'
     assert tagged_output(df.coalesce(1)).first().line.startswith("1> ")
     t = topic_projection(df, "domain", key="seq", partition="seq", topic="t")
     assert t.columns == ["value", "key", "partition", "topic"]

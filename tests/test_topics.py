@@ -37,9 +37,9 @@ def test_split_rules(spark):
 
     from rillet.functions.text import split_dropping_trailing, trim_control, utf16_length
 
-    df = spark.createDataFrame([("",), (",",), (",,a,,",), ("pk,pk,pk",), (" \ta\x01 ",)], "s string")
+    df = spark.createDataFrame([("",), (",",), (",,a,,",), ("ab,ab,ab",), (" \ta\x01 ",)], "s string")
     got = [r[0] for r in df.select(split_dropping_trailing("s")).collect()]
-    assert got == [[""], [], ["", "", "a"], ["pk", "pk", "pk"], [" \ta\x01 "]]
+    assert got == [[""], [], ["", "", "a"], ["ab", "ab", "ab"], [" \ta\x01 "]]
     assert df.select(trim_control("s")).collect()[4][0] == "a"
     assert spark.range(1).select(utf16_length(F.lit("a\U0001F600\t"))).first()[0] == 4
 
