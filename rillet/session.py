@@ -36,11 +36,17 @@ def work_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        try:
+            path = spark.sparkContext.getCheckpointDir()
+        except Exception:  # a remote session has no local SparkContext
+            path = None
     if not path:
         path = tempfile.mkdtemp(prefix="rillet-")
         spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
+        try:
+            spark.sparkContext.setCheckpointDir(path)
+        except Exception:  # a remote session has no local SparkContext
+            pass
     return path.rstrip("/")
 
 
