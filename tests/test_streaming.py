@@ -311,3 +311,31 @@ def test_keyed_timers_stream(spark, odd_dir, scratch):
     run_until_done(keyed_timers_stream_job(stream_of(spark, odd_dir, "live_event_records", os.path.dirname(paths[0])),
                                            table, f"{scratch}/cp"))
     assert_same_rows(table.current().select("userid", "fire_time").collect(), live.keyed_timers(spark, odd_dir).collect())
+
+
+class CrashAfterWrite(KeyedTable):
+    """A keyed table whose first write of one batch fails right after the
+    data is written, as a crash before the stream commits would."""
+
+    def __init__(self, *args, crash_batch=1, **kwargs):
+        super().__init__(*args, **kwargs)
+        self.crash_batch = crash_batch
+        self.crashed = False
+
+    def write(self, rows, batch_id, deleted=None):
+        super().write(rows, batch_id, deleted)
+        if batch_id == self.crash_batch and not self.crashed:
+            self.crashed = True
+            raise RuntimeError("made-up crash between the sink write and the commit")
+
+
+def test_crash_between_write_and_commit(spark, odd_dir, scratch):
+    _, paths = stage(odd_dir, "word_records", ["timestamp", "partition", "offset"], 4)
+    folder = os.path.dirname(paths[0])
+    table = CrashAfterWrite(spark, f"{scratch}/wc", ["word"])
+    with pytest.raises(Exception):
+        run_until_done(word_count_stream_job(stream_of(spark, odd_dir, "word_records", folder), table, f"{scratch}/cp"))
+    assert table.crashed
+    run_until_done(word_count_stream_job(stream_of(spark, odd_dir, "word_records", folder), table, f"{scratch}/cp"))
+    expected = words.count_words(words.word_records(spark, odd_dir), lower=True).collect()
+    assert_same_rows(table.current().select("word", "count").collect(), expected)
