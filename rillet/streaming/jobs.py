@@ -197,7 +197,8 @@ def archive_lines_job(
     """Copy lines unchanged into UTF-8 text files.  The file sink logs each
     committed batch, so readers of ``out_dir`` see completed files only and a
     restart neither loses nor repeats a line; files roll per batch and every
-    ``max_records_per_file`` rows."""
+    ``max_records_per_file`` rows.  A line must not itself contain a line
+    break, which a text file cannot keep."""
     writer = (
         lines.select("line").writeStream.format("text")
         .option("path", out_dir)
