@@ -44,13 +44,14 @@ def partition_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     table, path = _order_table(spark, data_dir, db)
     before = spark.table(table).groupBy("dt").agg(F.count(F.lit(1)).alias("rows_before"))
     before = before.persist()
+    before.count()  # materialize the counts before any partition is detached
     days = [r.dt for r in spark.sql(f"SHOW PARTITIONS {table}").select(F.regexp_extract("partition", "dt=(.*)", 1).alias("dt")).collect()]
     for day in days:
         detach_partition(spark, table, {"dt": day})
     detached_rows = spark.table(table).count()
     folders = spark.read.parquet(path).withColumn("dt", F.col("dt").cast("string")).groupBy("dt").agg(F.count(F.lit(1)).alias("rows_in_files"))
     folders = folders.persist()
-    folders.count()
+    folders.count()  # and the files' counts while the partitions are detached
     for day in days:
         attach_partition(spark, table, {"dt": day}, f"{path}/dt={day}")
     after = spark.table(table).groupBy("dt").agg(F.count(F.lit(1)).alias("rows_after"))
