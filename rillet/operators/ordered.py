@@ -48,10 +48,6 @@ def _combine(kind: str):
     return {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}[kind]
 
 
-def _partial(kind: str):
-    return {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[kind]
-
-
 def running_aggregates(
     df: DataFrame,
     order_by: Sequence[str | Column],

@@ -115,12 +115,6 @@ def sessions(
     return step2.drop("_prev_t", "_start_mark")
 
 
-def ordered_list(values: Sequence[str], order: str) -> Sequence[Column]:
-    """Aggregates giving each value column as an array ordered by ``order``."""
-    s = F.array_sort(F.collect_list(F.struct(F.col(order).alias("_o"), *[F.col(v) for v in values])))
-    return [F.transform(s, lambda x, v=v: x[v]).alias(f"{v}s") for v in values]
-
-
 def rank_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], name: str = "rank") -> DataFrame:
     """1-based unique rank inside each partition group.  Use on groups of
     bounded size (a count window, an aggregated report)."""

@@ -55,10 +55,6 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def path_join(base: str, *parts: str) -> str:
-    return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
-
-
 def local_path(path: str) -> str | None:
     """The local file-system path of a ``file:`` or bare path, else None."""
     if path.startswith("file:"):

@@ -127,3 +127,44 @@ def test_maintenance_jobs(spark, small_dir):
     parts = prof.where("kind = 'partition' and table = 'orders'").agg(F.sum("rows")).first()[0]
     whole = prof.where("kind = 'table' and table = 'orders'").first().rows
     assert parts == whole
+
+
+def test_topic_helpers_and_views(spark, small_dir):
+    from rillet.sources import topics
+    from rillet.streaming.sinks import insert_select, publish_atomically
+
+    records = spark.read.parquet(f"{small_dir}/order_messages.parquet")
+    one = topics.assigned_partitions(records, "orders", [0])
+    assert {r.partition for r in one.select("partition").distinct().collect()} == {0}
+    typed = topics.json_values(one, "id string, money double")
+    assert typed.columns == ["partition", "offset", "timestamp", "id", "money"]
+    # Made-up CSV values in a message-log frame.
+    csv = spark.createDataFrame([(0, 1, b"1,ab,3.5"), (0, 2, b"bad")], "partition int, offset long, value binary")
+    rows = topics.csv_values(csv, "id int, name string, score double").orderBy("offset").collect()
+    assert (rows[0].id, rows[0].name, rows[0].score) == (1, "ab", 3.5) and rows[1].name is None
+    assert topics.key_partition(typed, ["id"], 4).rdd.getNumPartitions() == 4
+
+    people = files.inline_values(spark, [(1, "ab", 20)], "id int, name string, age int")
+    assert files.with_columns(people, {"new_age": "age + 10"}).first().new_age == 30
+    view = udx.as_view(people, "people_view")
+    assert spark.sql("SELECT count(*) FROM people_view").first()[0] == view.count() == 1
+    pieces = udx.split_pieces_builtin(spark.createDataFrame([("AA,A,AAA",)], "t string"), "t", ",")
+    assert [r.length for r in pieces.collect()] == [2, 1, 3]
+
+    out = tempfile.mkdtemp(prefix="atomic-") + "/t"
+    publish_atomically(people, out)
+    spark.sql(f"CREATE TABLE people_copy (id int, name string, age int) USING parquet LOCATION '{tempfile.mkdtemp()}/c'")
+    insert_select(spark, "people_copy", f"SELECT * FROM parquet.`{out}`")
+    assert spark.table("people_copy").count() == 1
+    spark.sql("DROP TABLE people_copy")
+
+
+def test_line_stream(spark):
+    from rillet.streaming.jobs import run_until_done
+
+    d = tempfile.mkdtemp()
+    write(os.path.join(d, "a.txt"), "x\ny\n")
+    q = (files.line_stream(spark, d).writeStream.format("memory").queryName("lines_out")
+         .trigger(availableNow=True).option("checkpointLocation", tempfile.mkdtemp()).start())
+    run_until_done(q)
+    assert sorted(r.line for r in spark.table("lines_out").collect()) == ["x", "y"]
