@@ -52,3 +52,31 @@ def test_ordered_concat_matches(spark, words, width):
         expected[u][0] += w
         expected[u][1] += 1
     assert got == {u: tuple(v) for u, v in expected.items()}
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(cuts=st.lists(st.floats(0.05, 0.95), max_size=3, unique=True))
+def test_change_replay_any_batch_cuts(spark, odd_dir, cuts):
+    import tempfile
+
+    from pyspark.sql import Window
+
+    from rillet.operators.cdc import change_rows, decode_changes
+    from rillet.plans import changes
+    from rillet.sources.tables import topic_records
+    from rillet.streaming.sinks import DELETED_COLUMN, KeyedTable
+
+    raw = spark.read.parquet(f"{odd_dir}/db_changes.parquet")
+    ordered = raw.withColumn("_n", F.row_number().over(Window.orderBy("timestamp", "partition", "offset"))).persist()
+    total = ordered.count()
+    bounds = [0, *sorted(int(c * total) for c in cuts), total]
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="cuts-"), ["key"], ["offset", "partition"], order_across_batches=True)
+    for batch_id, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        batch = ordered.where((F.col("_n") > lo) & (F.col("_n") <= hi)).drop("_n")
+        c = decode_changes(topic_records(batch)).where(F.col("topic") == "shopdb.shop.product")
+        rows = change_rows(c, changes.PRODUCT).withColumnRenamed("_delete", DELETED_COLUMN)
+        table.write(rows, batch_id, deleted=F.col(DELETED_COLUMN))
+    names = [n for n, _, _ in changes.PRODUCT]
+    got = sorted(tuple(r) for r in table.current().select(*names).collect())
+    assert got == sorted(tuple(r) for r in changes.cdc_materialize_products(spark, odd_dir).collect())
+    ordered.unpersist()
