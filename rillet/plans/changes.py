@@ -191,6 +191,17 @@ def dwd_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_details(ods_order_detail(spark, data_dir), ods_order_info(spark, data_dir))
 
 
+def orphan_details(details: DataFrame, orders: DataFrame) -> DataFrame:
+    """Current details whose order is absent or deleted: the rows the detail
+    layer's inner join leaves out (an anti join on order id)."""
+    o = orders.select(F.col("id").alias("_oid"))
+    return details.join(o, details["order_id"] == o["_oid"], "left_anti")
+
+
+def order_detail_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orphan_details(ods_order_detail(spark, data_dir), ods_order_info(spark, data_dir))
+
+
 # ---------------------------------------------------------------- ADS
 
 def province_daily_sales(detail: DataFrame) -> DataFrame:

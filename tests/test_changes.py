@@ -138,3 +138,12 @@ def test_camel_case(spark):
 
     df = spark.createDataFrame([("last_login_ip",), ("user_id",), ("a__b",), ("x_1",), ("plain",)], "k string")
     assert [r[0] for r in df.select(snake_to_camel(F.col("k"))).collect()] == ["lastLoginIp", "userId", "a_B", "x_1", "plain"]
+
+
+def test_orphans_complement_the_detail_layer(spark, odd_dir, feed):
+    orders = replay(feed, "order_info")
+    details = replay(feed, "order_detail_info")
+    exp = {c["o"]["after"]["id"] for c in details.values() if c["o"]["after"].get("order_id") not in orders}
+    got = {r.id for r in changes.order_detail_orphans(spark, odd_dir).collect()}
+    assert got == exp
+    assert changes.dwd_order_detail(spark, odd_dir).count() + len(got) == len(details)
