@@ -62,3 +62,17 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def ship_package(spark: SparkSession) -> str:
+    """Make this package importable in Python workers: zip it once into a
+    fresh folder and add the archive to the session (``addPyFile``).  Needed
+    where executors do not have the package installed and a job runs library
+    code in Python workers (the keyed-state stream drivers)."""
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="rillet-pkg-")
+    archive = shutil.make_archive(os.path.join(out_dir, "rillet"), "zip", os.path.dirname(package_dir), "rillet")
+    spark.sparkContext.addPyFile(archive)
+    return archive

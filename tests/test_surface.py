@@ -168,3 +168,21 @@ def test_line_stream(spark):
          .trigger(availableNow=True).option("checkpointLocation", tempfile.mkdtemp()).start())
     run_until_done(q)
     assert sorted(r.line for r in spark.table("lines_out").collect()) == ["x", "y"]
+
+
+def test_ship_package(spark):
+    import zipfile
+
+    from rillet.session import ship_package
+
+    archive = ship_package(spark)
+    names = zipfile.ZipFile(archive).namelist()
+    assert "rillet/__init__.py" in names and "rillet/streaming/state.py" in names
+
+    def use_library(batches):
+        from rillet.functions.text import TRIM_CHARS
+
+        for b in batches:
+            yield b.assign(n=len(TRIM_CHARS))
+
+    assert spark.range(3).mapInPandas(use_library, "id long, n long").first().n == 33
