@@ -31,17 +31,12 @@ def configure(spark: SparkSession) -> SparkSession:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only when the setting is
-    absent (a local run or a test) is a fresh folder made and registered.
+    The cluster names it in ``spark.checkpoint.dir``.  Where that is unset, a
+    fresh folder under the warehouse is registered, which executors share too.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        try:
-            path = spark.sparkContext.getCheckpointDir()
-        except Exception:  # a remote session has no local SparkContext
-            path = None
-    if not path:
-        path = tempfile.mkdtemp(prefix="rillet-")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/work-{uuid.uuid4().hex[:12]}"
         spark.conf.set("spark.checkpoint.dir", path)
         try:
             spark.sparkContext.setCheckpointDir(path)
@@ -64,15 +59,22 @@ def local_path(path: str) -> str | None:
     return os.path.abspath(path)
 
 
+_shipped: dict[str, str] = {}  # the archive that each application has been sent
+
+
 def ship_package(spark: SparkSession) -> str:
-    """Make this package importable in Python workers: zip it once into a
-    fresh folder and add the archive to the session (``addPyFile``).  Needed
-    where executors do not have the package installed and a job runs library
-    code in Python workers (the keyed-state stream drivers)."""
+    """Make this package importable in Python workers: zip it into a fresh
+    folder and add the archive to the session (``addPyFile``), once for each
+    application.  Needed where executors do not have the package installed and
+    a job runs library code in Python workers."""
     import shutil
 
+    application = spark.sparkContext.applicationId
+    if application in _shipped:
+        return _shipped[application]
     package_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="rillet-pkg-")
     archive = shutil.make_archive(os.path.join(out_dir, "rillet"), "zip", os.path.dirname(package_dir), "rillet")
     spark.sparkContext.addPyFile(archive)
+    _shipped[application] = archive
     return archive
