@@ -53,7 +53,8 @@ def track(arrivals: DataFrame, checkpoint: str, state_partitions: int | None = N
     since; a run that was cut off resumes where it stopped.
     """
     spark = arrivals.sparkSession
-    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+                "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}  # no megabytes set aside for each small store
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     before = {key: spark.conf.get(key, None) for key in settings}
