@@ -35,7 +35,7 @@ from rillet.sources.tables import read_table
 
 WINDOW = 20
 BLOCK = 10  # at most (WINDOW + 1) // 2, or a window might hold no whole block
-CHUNK = 2_000_000  # words that a task handles at a time
+CHUNK = 1_000_000  # words that a task handles at a time
 BUCKET = 8_000_000  # words whose hashes meet in one bucket
 NO_ID = (1 << 63) - 1
 PACKED = "bucket int, ids binary, marks binary, counts binary, low binary, high binary, keys binary, flags binary"
@@ -52,12 +52,12 @@ class Chunk:
     def __init__(self, docs: list[tuple]):
         from xxhash import xxh64_intdigest
 
-        words = [[xxh64_intdigest(w) for w in words_of(text)] for _, _, text, *_ in docs]
+        words = [np.array([xxh64_intdigest(w) for w in words_of(text)], np.uint64) for _, _, text, *_ in docs]
         self.ids = np.array([d[0] for d in docs], np.int64)
         self.marks = np.array([d[1] for d in docs], np.int64)
         self.lengths = np.array([len(w) for w in words], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.words = np.array([h for w in words for h in w], np.uint64)
+        self.words = np.concatenate(words)
         self.doc = np.repeat(np.arange(len(docs)), self.lengths)
         self.place = np.arange(len(self.words)) - np.repeat(self.starts, self.lengths)
 
@@ -78,7 +78,7 @@ def pack(chunk: Chunk, at: np.ndarray, keys: np.ndarray, flags: np.ndarray, sett
     bucket = (keys >> np.uint64(40)) % np.uint64(buckets)
     for kind, chosen in ((0, ~settled), (2, settled)):
         own, at_own, keys_own, flags_own = bucket[chosen], at[chosen], keys[chosen], flags[chosen]
-        order = np.argsort(own, kind="stable")
+        order = np.lexsort((at_own, own))  # documents follow each other in a bucket
         ends = np.searchsorted(own[order], np.arange(buckets + 1, dtype=np.uint64))
         for b in np.flatnonzero(np.diff(ends)):
             part = order[ends[b]:ends[b + 1]]
@@ -104,19 +104,21 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield docs
 
 
+def wide_places(row: dict) -> np.ndarray:
+    return np.frombuffer(row["low"], np.uint16) + (np.frombuffer(row["high"], np.uint16).astype(np.uint32) << 16)
+
+
 def rows_batch(rows: list[list], names: str) -> pa.RecordBatch:
     fields = [f.split() for f in names.split(", ")]
     types = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "string": pa.string()}
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], types[t]) for i, (_, t) in enumerate(fields)], [n for n, _ in fields])
 
 
-def first_of(keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order by key, then id and place; where each key starts in it; and
-    the start that belongs to every item of that order."""
-    order = np.lexsort((places, ids, keys))
-    new = np.append(True, keys[order][1:] != keys[order][:-1]) if len(keys) else np.zeros(0, bool)
-    starts = np.flatnonzero(new)
-    return order, starts, np.repeat(starts, np.diff(np.append(starts, len(keys))))
+def by_key(keys: np.ndarray, *then: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order by key, then by the others; and where each key starts in it."""
+    order = np.lexsort((*then[::-1], keys)) if then else np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    return order, np.flatnonzero(np.append(np.ones(min(1, len(keys)), bool), ordered[1:] != ordered[:-1]))
 
 
 def look_up(rows: DataFrame, buckets: int, wide: bool, runs: Callable[[Chunk, list[tuple]], tuple]) -> DataFrame:
@@ -127,8 +129,9 @@ def look_up(rows: DataFrame, buckets: int, wide: bool, runs: Callable[[Chunk, li
     it and one of them is flagged.
     """
     def repeats(keys, ids, places, flags):
-        order, starts, first = first_of(keys, ids, places)
+        order, starts = by_key(keys, ids, places) if wide else by_key(keys)
         if wide:
+            first = np.repeat(starts, np.diff(np.append(starts, len(keys))))
             found = (ids[order] != ids[order][first]) | (places[order] != places[order][first])
         else:
             size = np.diff(np.append(starts, len(keys)))
@@ -162,27 +165,23 @@ def look_up(rows: DataFrame, buckets: int, wide: bool, runs: Callable[[Chunk, li
                 if row["keys"]:
                     blobs.append(row)
                 else:
-                    yield rows_batch(list(unpack(row, None)), PLACES)
+                    yield rows_batch(list(unpack(row, np.ones(len(row["low"]) // 2, bool))), PLACES)
         yield from settle(blobs)
 
-    def unpack(row: dict, chosen: np.ndarray | None) -> Iterator[list]:
-        places = np.frombuffer(row["low"], np.uint16) + (np.frombuffer(row["high"], np.uint16).astype(np.uint32) << 16)
+    def unpack(row: dict, found: np.ndarray) -> Iterator[list]:
         ids, marks, counts = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["marks"], np.int64), np.frombuffer(row["counts"], np.uint32)
-        doc = np.repeat(np.arange(len(ids)), counts)
-        order = np.lexsort((places, doc)) if chosen is None else np.flatnonzero(chosen)
-        if chosen is None:
-            doc = np.sort(doc)
-        ends = np.searchsorted(doc[order] if chosen is not None else doc, np.arange(len(ids) + 1))
-        for d in np.flatnonzero(np.diff(ends)):
-            yield [int(ids[d]), int(marks[d]), places[order[ends[d]:ends[d + 1]]].astype(np.uint32).tobytes()]
+        own = np.split(wide_places(row), np.cumsum(counts)[:-1])
+        for i, mark, places, chosen in zip(ids, marks, own, np.split(found, np.cumsum(counts)[:-1]), strict=True):
+            if chosen.any():
+                yield [int(i), int(mark), places[chosen].tobytes()]
 
     def settle(blobs: list[dict]) -> Iterator[pa.RecordBatch]:
         if not blobs:
             return
         kind = np.uint64 if wide else np.uint32
         keys = np.concatenate([np.frombuffer(b["keys"], kind) for b in blobs])
-        places = np.concatenate([np.frombuffer(b["low"], np.uint16) + (np.frombuffer(b["high"], np.uint16).astype(np.uint32) << 16) for b in blobs])
-        ids = np.concatenate([np.repeat(np.frombuffer(b["ids"], np.int64), np.frombuffer(b["counts"], np.uint32)) for b in blobs])
+        places = np.concatenate([wide_places(b) for b in blobs]) if wide else None
+        ids = None if not wide else np.concatenate([np.repeat(np.frombuffer(b["ids"], np.int64), np.frombuffer(b["counts"], np.uint32)) for b in blobs])
         sizes = [len(b["low"]) // 2 for b in blobs]
         flags = np.concatenate([np.unpackbits(np.frombuffer(b["flags"], np.uint8), count=n).astype(bool) for b, n in zip(blobs, sizes, strict=True)])
         found = repeats(keys, ids, places, flags)[0]
