@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _JSON_WS_OBJECT_START = r"^[ \t\r\n]*\{"
+_END = "#end of text#"
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -20,14 +21,18 @@ def _col(c: str | Column) -> Column:
 
 
 def parse_json(text: str | Column) -> Column:
-    """A variant for any well-formed JSON text, else NULL."""
-    return F.try_parse_json(_col(text))
+    """A variant for any well-formed JSON text, else NULL.
+
+    The parser stops after the first value, so the text is read as the first
+    of two array items: anything that follows it displaces the second."""
+    both = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == _END, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def parse_json_object(text: str | Column) -> Column:
     """A variant when the text is a JSON object, else NULL."""
     t = _col(text)
-    return F.when(t.rlike(_JSON_WS_OBJECT_START), F.try_parse_json(t))
+    return F.when(t.rlike(_JSON_WS_OBJECT_START), parse_json(t))
 
 
 def path_of(key: str) -> str:
@@ -84,11 +89,11 @@ def integer_or_digits(v: str | Column, key: str) -> Column:
     s = F.try_variant_get(f, "$", "string")
     return (
         F.when(is_integer(f), F.try_variant_get(f, "$", "bigint"))
-        .when(is_string(f) & s.rlike(r"^[0-9]+$"), s.try_cast("bigint"))
+        .when(is_string(f) & s.rlike(r"^[0-9]+\z"), s.try_cast("bigint"))
     )
 
 
-_NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def lenient_number(v: str | Column, key: str, target: str = "double") -> Column:

@@ -26,8 +26,8 @@ def split_dropping_trailing(text: str | Column, sep: str = ",") -> Column:
     esc = re.escape(sep)
     return (
         F.when(t == F.lit(""), F.array(F.lit("")))
-        .when(t.rlike(f"^({esc})+$"), F.array().cast("array<string>"))
-        .otherwise(F.split(F.regexp_replace(t, f"({esc})+$", ""), esc, -1))
+        .when(t.rlike(rf"^({esc})+\z"), F.array().cast("array<string>"))
+        .otherwise(F.split(F.regexp_replace(t, rf"({esc})+\z", ""), esc, -1))
     )
 
 

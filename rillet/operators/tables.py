@@ -16,8 +16,9 @@ def partitioned_write(
 ) -> None:
     """Write by partition value, rows sorted within each file (good Parquet
     min/max statistics for data skipping).  Rows are clustered by the
-    partition columns first so each task writes few files."""
-    out = df.repartition(*[F.col(c) for c in partition_by])
+    partition columns first so each task writes few files; a large partition
+    is spread over several tasks."""
+    out = df.hint("rebalance", *[F.col(c) for c in partition_by])
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     out.write.mode(mode).partitionBy(*partition_by).parquet(path)

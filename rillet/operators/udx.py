@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf, udtf
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
+from rillet.functions.text import split_dropping_trailing, utf16_length
+
 
 def register_sql_function(spark: SparkSession, name: str, params: str, returns: str, body: str) -> None:
     """A SQL scalar function, inlined by the optimizer (no Python at run time):
@@ -39,7 +41,10 @@ class SplitPieces:
     def eval(self, text: str | None, delimiter: str):
         if text is None:
             return
-        for piece in text.split(delimiter):
+        pieces = text.split(delimiter)
+        while len(pieces) > 1 and not pieces[-1]:
+            pieces.pop()
+        for piece in pieces if pieces[0] or len(pieces) > 1 or not text else []:
             yield piece, len(piece.encode("utf-16-le")) // 2
 
 
@@ -49,10 +54,8 @@ def register_split_pieces(spark: SparkSession, name: str = "split_pieces") -> No
 
 def split_pieces_builtin(df: DataFrame, text: str, delimiter: str) -> DataFrame:
     """The same table function with built-in expressions (the fast path)."""
-    import re
-
-    return df.select("*", F.explode(F.split(F.col(text), re.escape(delimiter), -1)).alias("digit")).withColumn(
-        "length", F.length("digit")
+    return df.select("*", F.explode(split_dropping_trailing(text, delimiter)).alias("digit")).withColumn(
+        "length", utf16_length("digit")
     )
 
 

@@ -45,9 +45,9 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
     time = f1.try_cast("bigint")
     reason = (
         F.when(F.size(fields) < 3, F.lit("too_few_fields"))
-        .when(~f1.rlike(r"^[+-]?[0-9]+$") | time.isNull(), F.lit("bad_time"))
+        .when(~f1.rlike(r"^[+-]?[0-9]+\z") | time.isNull(), F.lit("bad_time"))
         .when(f2 == F.lit(""), F.lit("empty_domain"))
-        .when(~f3.rlike(r"^[0-9]+(\.[0-9]+)?$"), F.lit("bad_traffic"))
+        .when(~f3.rlike(r"^[0-9]+(\.[0-9]+)?\z"), F.lit("bad_traffic"))
     )
     ok = reason.isNull()
     return lines.select(

@@ -57,7 +57,7 @@ def current_users(rows: DataFrame) -> DataFrame:
         "partition", "offset", "position", "type",
         r["user_id"].alias("user_id"),
         r["user_name"].alias("user_name"),
-        F.when(level.rlike(r"^[0-9]+$"), level.try_cast("int")).alias("user_level"),
+        F.when(level.rlike(r"^[0-9]+\z"), level.try_cast("int")).alias("user_level"),
         r["province_id"].alias("province_id"),
         F.try_to_timestamp(r["reg_time"], F.lit("yyyy-MM-dd HH:mm:ss")).alias("reg_time"),
         r["last_login_ip"].alias("last_login_ip"),

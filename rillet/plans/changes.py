@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from rillet.functions.numbers import exact_money_sum
 from rillet.functions.time import ms_to_timestamp, zone_day
 from rillet.operators.cdc import decode_changes, envelope, flatten, latest_changes, materialize, typed_changes
-from rillet.operators.joins import broadcast_if_small
 from rillet.session import configure, new_work_path
 from rillet.sources.tables import read_table, topic_records
 
@@ -262,7 +261,7 @@ def enrich_details(detail: DataFrame, provinces: DataFrame, users: DataFrame, sk
     The stored province table is broadcast after a size check; the user and
     SKU tables are derived and grow with the data, so adaptive execution
     decides from their measured size."""
-    p = broadcast_if_small(provinces.select(F.col("province_id").alias("_p"), F.col("name").alias("province_name")))
+    p = provinces.select(F.col("province_id").alias("_p"), F.col("name").alias("province_name"))
     u = users.select(F.col("user_id").alias("_u"), "user_name")
     s = skus.select(F.col("id").alias("_s"), "category")
     j = (

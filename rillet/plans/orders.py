@@ -30,7 +30,7 @@ def parse_orders(records: DataFrame) -> DataFrame:
         status.alias("status"),
         strict_string_field("_v", "ts").alias("ts"),
     )
-    kept = parsed.where(F.col("id").isNotNull() & F.col("ts").rlike(r"^[0-9]{17}$"))
+    kept = parsed.where(F.col("id").isNotNull() & F.col("ts").rlike(r"^[0-9]{17}\z"))
     return topic_records(kept).drop("topic").withColumn("dt", F.substring("ts", 1, 8))
 
 

@@ -25,7 +25,6 @@ from rillet.sources.tables import topic_records
 from rillet.streaming.sinks import DELETED_COLUMN, HashTable, KeyedTable
 from rillet.session import configure
 
-WAIT_SECONDS = 600
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,32 +34,17 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not _is_dir(spark, path):
-        path = path[: -len("parquet")] + "parq*"
-    return reader.parquet(path)
+    return reader.parquet(path[:-1] + "[t]")  # a file source takes a single file only as a pattern
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    import os
-
-    from rillet.session import local_path
-
-    local = local_path(path)
-    return bool(local) and os.path.isdir(local)
-
-
-def run_until_done(query: StreamingQuery, timeout_s: int = WAIT_SECONDS) -> None:
-    """Wait for an available-now query and stop it, failing on errors."""
+def run_until_done(query: StreamingQuery) -> None:
+    """Wait until an available-now query has taken in all of its input; raises
+    the query's error if it fails."""
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
-            query.stop()
-            raise TimeoutError(f"stream {query.name} did not finish in {timeout_s}s")
+        query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
-    if query.exception() is not None:
-        raise query.exception()
 
 
 def _start(df_writer, checkpoint: str, available_now: bool, processing_time: str | None):
@@ -72,11 +56,10 @@ def _start(df_writer, checkpoint: str, available_now: bool, processing_time: str
     return w.start()
 
 
-def deliver_once(records: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Drop redelivered copies of message-log records across micro-batches.
-    Copies carry the same record time, so state is kept only ``delay``
-    beyond the newest record time seen."""
-    return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+def deliver_once(records: DataFrame) -> DataFrame:
+    """Drop redelivered copies of message-log records across micro-batches,
+    however late they come.  The state holds the id of every record seen."""
+    return records.dropDuplicates(["topic", "partition", "offset"])
 
 
 def upsert_each_batch(table: KeyedTable, prepare: Callable[[DataFrame, int], DataFrame]):
@@ -94,8 +77,7 @@ def word_count_stream_job(
 ) -> StreamingQuery:
     """Word counts kept in Spark's state store; each micro-batch upserts the
     words whose count changed (update mode) into ``table`` keyed by word.
-    Records are deduplicated per (topic, partition, offset) within the
-    watermark of their record time."""
+    Redelivered records count once."""
     counts = count_words(deliver_once(records), lower=lower)
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert_each_batch(table, lambda b, _: b))
     return _start(writer, checkpoint, available_now, processing_time)
@@ -413,19 +395,12 @@ def keyed_timers_stream_job(
     records: DataFrame, table: KeyedTable, checkpoint: str, delay_ms: int = 15_000, **trigger
 ) -> StreamingQuery:
     """Each live event sets a timer for its user ``delay_ms`` after its record
-    time; every distinct timer is written when the watermark (record time,
-    no delay) passes it.  Timers left at the end of input fire once a record
-    with a later time arrives (a far-future marker record flushes them)."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from rillet.streaming.state import fire_timers, timer_output_schema
-
-    # A redelivered copy sets the same timer again, which the set of pending
-    # timers absorbs, so no separate dedupe is needed.
-    events = decode_live_events(records.withWatermark("timestamp", "0 seconds"))
-    keyed = events.where(F.col("userid").isNotNull()).select("userid", F.unix_millis("record_time").alias("_t"), "record_time")
-    fired = keyed.groupBy("userid").applyInPandasWithState(
-        fire_timers(delay_ms), timer_output_schema(), "pending array<long>", "append", GroupStateTimeout.EventTimeTimeout
-    )
-    writer = fired.writeStream.outputMode("append").foreachBatch(upsert_each_batch(table, lambda b, _: b))
+    time.  Timers are upserted by user and fire time, so a timer that is set
+    again fires once, and one set by a record that comes late still fires."""
+    def timers(batch: DataFrame, _: int) -> DataFrame:
+        events = decode_live_events(batch).where(F.col("userid").isNotNull())
+        fire = F.timestamp_millis(F.unix_millis("record_time") + delay_ms)
+        return events.select("userid", fire.alias("fire_time")).distinct()
+
+    writer = records.writeStream.foreachBatch(upsert_each_batch(table, timers))
     return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))

@@ -69,7 +69,9 @@ class KeyedTable:
     def changes(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.changes_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def current(self, before_batch: int | None = None) -> DataFrame | None:

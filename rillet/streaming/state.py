@@ -102,32 +102,3 @@ def every_n_mean_fold(n: int) -> Fold:
         return (done + int(full.sum()), 0.0, 0), out
 
     return fold
-
-
-def timer_output_schema() -> str:
-    return "userid string, fire_time timestamp"
-
-
-def fire_timers(delay_ms: int):
-    """Event-time timers per key: each row sets one for ``record time +
-    delay``; a timer set twice fires once; timers fire when the watermark
-    passes them.  State: the pending fire times (ms)."""
-
-    def run(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pending = set(state.get[0]) if state.exists else set()
-        for chunk in chunks:
-            pending.update((chunk["_t"].astype("int64") + delay_ms).tolist())
-        watermark = state.getCurrentWatermarkMs()
-        due = sorted(t for t in pending if t <= watermark)
-        rest = sorted(pending.difference(due))
-        if rest:
-            state.update((rest,))
-            state.setTimeoutTimestamp(rest[0])
-        else:
-            state.remove()
-        yield pd.DataFrame({
-            "userid": [key[0]] * len(due),
-            "fire_time": pd.to_datetime(pd.Series(due, dtype="int64"), unit="ms"),
-        })
-
-    return run

@@ -115,7 +115,8 @@ def apply_batch(tables: WarehouseTables, records: DataFrame, batch_id: int) -> N
             groups = groups.unionByName(prev_touched.select("dt", "province_id"))
         groups = groups.distinct().persist()
         fresh = province_daily_sales(_null_safe_semi(tables.dwd_order_detail(), groups, ["dt", "province_id"]))
-        emptied = groups.join(fresh, ["dt", "province_id"], "left_anti")
+        left = fresh.select(F.col("dt").alias("_dt"), F.col("province_id").alias("_province"))
+        emptied = groups.join(left, F.col("dt").eqNullSafe(F.col("_dt")) & F.col("province_id").eqNullSafe(F.col("_province")), "left_anti")
         report = fresh.withColumn("_delete", F.lit(False)).unionByName(
             emptied.select(
                 "dt", "province_id", F.lit(None).cast("double").alias("sales"), F.lit(None).cast("bigint").alias("details"),
