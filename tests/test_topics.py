@@ -263,3 +263,18 @@ def test_processing_time_clock(spark):
     df = spark.createDataFrame([(1,)], "x int").withColumn("clock", F.lit("2026-06-01 00:00:00").cast("timestamp"))
     assert df.select(processing_time("clock")).first()[0].year == 2026
     assert df.select(processing_time()).first()[0] is not None
+
+
+def test_text_after_a_json_value_is_malformed(spark):
+    from pyspark.sql import functions as F
+
+    from rillet.functions.json import parse_json_object
+    from rillet.functions.net import ipv4_to_long
+    from rillet.functions.text import split_dropping_trailing
+
+    # Made up for the test: corrupted records and line breaks at the end of a field.
+    texts = ['{"a":1}', ' {"a":1} ', '{"a":1} junk', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', "[1]", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    assert [r[0] for r in df.where(parse_json_object("t").isNotNull()).orderBy("i").collect()] == [0, 1]
+    row = spark.range(1).select(ipv4_to_long(F.lit("1.2.3.4\n")), F.size(split_dropping_trailing(F.lit("a,,\n"), ","))).first()
+    assert tuple(row) == (None, 3)
