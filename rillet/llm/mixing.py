@@ -116,11 +116,8 @@ def hypergeometric(population: Column, marked: Column, drawn: Column, u: Column)
 
 
 def shard_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
-    """Splits each source's ``blocks`` among ``2 ** levels`` shards of equal room.
-
-    Returns ``(source, ends)``: shard ``i`` takes the source's blocks from
-    ``ends[i - 1]`` on and before ``ends[i]``.
-    """
+    """``(source, shard, blocks)``: each source's ``blocks`` split among
+    ``2 ** levels`` shards of equal room."""
     tree = quotas.groupBy().agg(F.array_sort(F.collect_list(F.struct(
         F.col("source").isNull().alias("last"), "source", F.col("blocks").alias("n")))).alias("sources")).select(
         F.lit(0).cast("long").alias("node"), "sources", F.transform("sources", lambda s: s["n"]).alias("counts"))
@@ -140,15 +137,26 @@ def shard_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
         tree = tree.withColumn("first", first).select(
             "node", "sources", F.posexplode(F.array("first", F.zip_with("counts", "first", lambda n, x: n - x))).alias("side", "counts")
         ).select((F.col("node") * 2 + F.col("side")).alias("node"), "sources", "counts")
-    dealt = tree.select("node", F.explode(F.arrays_zip("sources", "counts")).alias("s")).groupBy("s.sources.source").agg(
-        F.array_sort(F.collect_list(F.struct("node", F.col("s.counts").alias("n")))).alias("by_shard"))
-    ends = F.aggregate("by_shard", F.array().cast("array<long>"),
-                       lambda a, s: F.array_append(a, F.coalesce(F.try_element_at(a, F.lit(-1)), F.lit(0)) + s["n"]))
-    return dealt.select("source", ends.alias("ends"))
-
-
-def mix_plan(docs: DataFrame, id_col: str, source_col: str, size: Column, seed: int = 0, shard_words: int = 1 << 25,
-             **weights) -> DataFrame:
+        if level == 9:  # the branches below grow in tasks of their own
+            tree = tree.repartition("node")
+    return tree.select(F.col("node").alias("shard"), F.explode(F.arrays_zip("sources", "counts")).alias("s")).select(
+        "s.sources.source", "shard", F.col("s.counts").alias("blocks"))
+
+
+def block_shards(plan: DataFrame, levels: int, bits: int, seed: int) -> DataFrame:
+    """``(source, block, shards)``: where the blocks of a source go, of which
+    there are ``2 ** bits``.  ``shards`` has an entry for each time that the
+    source gives the block."""
+    given = F.col("passes") * (1 << bits) + F.coalesce(F.shiftright("last", PLACE_BITS - bits) + 1, F.lit(0))
+    runs = shard_quotas(plan.select("source", given.cast("long").alias("blocks")), levels, seed).where("blocks > 0")
+    end = F.sum("blocks").over(Window.partitionBy("source").orderBy("shard"))
+    turns = runs.withColumn("end", end).select(
+        "source", "shard", F.explode(F.sequence(F.col("end") - F.col("blocks"), F.col("end") - 1)).alias("turn"))
+    return turns.groupBy("source", (F.col("turn") % (1 << bits)).alias("block")).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("turn", "shard"))), lambda t: t["shard"]).alias("shards"))
+
+
+def mix_plan(docs: DataFrame, id_col: str, source_col: str, size: Column, seed: int = 0, **weights) -> DataFrame:
     """One row per source: its size and target, and what its documents need to
     know to find their part in the mix."""
     rows = written(docs.select(F.col(source_col).alias("source"), place(id_col, seed).alias("place"), size.alias("size")), "mix-sizes")
@@ -181,14 +189,9 @@ def mix_plan(docs: DataFrame, id_col: str, source_col: str, size: Column, seed:
         rows.join(limits, same("q")).where("place > last and abs(size - gap) < gap")
         .groupBy("q").agg(F.min_by("place", F.struct(F.abs(F.col("size") - F.col("gap")), "place")).alias("closing")))
     plan = (
-        quotas.join(limits.select(F.col("q").alias("l"), "cut", "last"), same("l"), "left")
-        .join(closing, same("q"), "left").drop("l", "q")
-        .withColumn("blocks", (F.col("passes") * BLOCKS + F.coalesce(F.col("cut") + 1, F.lit(0))).cast("long")))
-    plan = written(plan, "mix-plan")
-    words = plan.agg(F.sum("target")).first()[0] or 0
-    levels = max(0, int(words) // shard_words).bit_length()
-    shards = shard_quotas(plan.select("source", "blocks"), levels, seed).withColumnRenamed("source", "q")
-    return written(plan.join(shards, same("q")).drop("q"), "mix-shards")
+        quotas.join(limits.select(F.col("q").alias("l"), "last"), same("l"), "left")
+        .join(closing, same("q"), "left").drop("l", "q"))
+    return written(plan, "mix-plan")
 
 
 def place(id_col: str, seed: int) -> Column:
@@ -196,15 +199,25 @@ def place(id_col: str, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << PLACE_BITS))
 
 
-def mixed(docs: DataFrame, plan: DataFrame, id_col: str, source_col: str, seed: int = 0) -> DataFrame:
+def mixed(docs: DataFrame, id_col: str, source_col: str, size: Column, seed: int = 0, shard_words: int = 1 << 22, **weights) -> DataFrame:
     """A row for each row of ``docs``: its columns in the struct ``doc``, the
-    plan of its source in the struct ``mix``, and the number of ``copies``
-    that the mix takes."""
+    plan of its source in the struct ``mix``, and in ``shards`` the output
+    shard of each copy that the mix takes.  There are as many shards, a power
+    of two, as give each about ``shard_words``; the document that closes a
+    source's gap goes to the first of them."""
+    plan = mix_plan(docs, id_col, source_col, size, seed, **weights)
+    levels = (int(plan.agg(F.sum("target")).first()[0] or 0) // shard_words).bit_length()
+    bits = max(BLOCK_BITS, levels + 5)  # blocks are small beside a shard at any size of the mix
+    dealt = written(block_shards(plan, levels, bits, seed), "mix-blocks-dealt").withColumnRenamed("source", "own")
+
     here = place("doc." + id_col, seed)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    return rows.join(plan.select(F.struct("*").alias("mix")), F.col("doc." + source_col).eqNullSafe(F.col("mix.source")), "left").select(
-        "doc", "mix", here.alias("place"),
-        (F.col("mix.passes") + F.coalesce((here <= F.col("mix.last")) | (here == F.col("mix.closing")), F.lit(False)).cast("long")).alias("copies"))
+    once_more = F.coalesce((here <= F.col("mix.last")) | (here == F.col("mix.closing")), F.lit(False))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).join(
+        plan.select(F.struct("*").alias("mix")), F.col("doc." + source_col).eqNullSafe(F.col("mix.source")), "left"
+    ).select("doc", "mix", here.alias("place"), (F.col("mix.passes") + once_more.cast("long")).cast("int").alias("copies"))
+    same = F.col("mix.source").eqNullSafe(F.col("own")) & (F.shiftright("place", PLACE_BITS - bits) == F.col("block"))
+    return rows.join(dealt, same, "left").select("doc", "mix", "place", F.transform(
+        F.array_repeat(F.lit(0), F.col("copies")), lambda _, turn: F.coalesce(F.get("shards", turn), F.lit(0))).alias("shards"))
 
 
 def shards(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", seed: int = 0,
@@ -212,13 +225,10 @@ def shards(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source",
     """The mix itself: the taken rows of ``docs``, repeated as often as they are
     taken, with the output ``shard`` of each.  A shard's rows lie together in
     random order: the columns of ``docs`` are in the struct ``doc``."""
-    plan = mix_plan(docs, id_col, source_col, word_count(F.col(text_col)), seed, **options)
-    turn = F.least(F.col("turn") * BLOCKS + F.shiftright("place", PLACE_BITS - BLOCK_BITS), F.col("mix.blocks") - 1)
     taken = (
-        mixed(docs, plan, id_col, source_col, seed).where("copies > 0")
-        .withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
-        .select("doc", F.size(F.filter("mix.ends", lambda end: end <= turn)).alias("shard"),
-                F.xxhash64(F.lit(seed + 1), "turn", "place").alias("order")))
+        mixed(docs, id_col, source_col, word_count(F.col(text_col)), seed, **options)
+        .select("doc", "place", F.posexplode("shards").alias("turn", "shard"))
+        .select("doc", "shard", F.xxhash64(F.lit(seed + 1), "turn", "place").alias("order")))
     return taken.repartition("shard").sortWithinPartitions("shard", "order").select("doc", "shard")
 
 
@@ -229,9 +239,8 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stored document: its number of words, its source's size and
-    target, and how many words the mix takes from it."""
+    target, how many words the mix takes from it, and to which shards."""
     docs = written(read_table(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-input")
-    plan = mix_plan(docs, "doc_id", "source", F.col("size"))
-    return mixed(docs, plan, "doc_id", "source").select(
+    return mixed(docs, "doc_id", "source", F.col("size")).select(
         "doc.doc_id", "doc.size", F.col("mix.source_size").alias("source_size"), F.col("mix.target").alias("target"),
-        (F.col("doc.size") * F.col("copies")).alias("taken"))
+        (F.col("doc.size") * F.size("shards")).alias("taken"), "shards")
