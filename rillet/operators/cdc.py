@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.json import field, json_text, parse_json_object, strict_string_field, string_field
 from rillet.operators.keyed import apply_changes, latest_per_key
-from rillet.sources.tables import record_text
+from rillet.sources.tables import record_text, topic_records
 
 OP_NAMES = {"r": "READ", "c": "CREATE", "u": "UPDATE", "d": "DELETE"}
 FLAT_TYPES = {"r": "read", "c": "insert", "u": "update", "d": "delete"}
@@ -29,8 +29,8 @@ def _map_op(op: Column, names: dict[str, str]) -> Column:
 
 
 def decode_changes(records: DataFrame) -> DataFrame:
-    """Records (each once) -> ``topic, partition, offset, record_time, db,
-    table, op, before, after (variants), change_ms, snapshot, key``.
+    """Records -> ``topic, partition, offset, record_time, db, table, op,
+    before, after (variants), change_ms, snapshot, key``.
 
     ``key`` is the id of the after image, or of the before image for a
     delete, as text."""
@@ -56,10 +56,16 @@ def decode_changes(records: DataFrame) -> DataFrame:
     )
 
 
+def each_once(changes: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` of each change, ``partition`` and ``offset`` among them,
+    without redelivered copies: only these columns are shuffled."""
+    return topic_records(changes.select("topic", *columns)).drop("topic")
+
+
 def envelope(changes: DataFrame) -> DataFrame:
     """Uniform envelope; a missing image is ``'{}'``."""
-    return changes.select(
-        "db", "table", "partition", "offset",
+    return each_once(
+        changes, "db", "table", "partition", "offset",
         json_text(F.col("before"), "{}").alias("before"),
         json_text(F.col("after"), "{}").alias("after"),
         _map_op(F.col("op"), OP_NAMES).alias("op"),
@@ -69,8 +75,8 @@ def envelope(changes: DataFrame) -> DataFrame:
 def flatten(changes: DataFrame) -> DataFrame:
     """Database, table, lower-case type (create renamed insert) and the after
     image as JSON text (NULL when there is none)."""
-    return changes.select(
-        F.col("db").alias("database"), "table", "partition", "offset",
+    return each_once(
+        changes, F.col("db").alias("database"), "table", "partition", "offset",
         _map_op(F.col("op"), FLAT_TYPES).alias("type"),
         json_text(F.col("after")).alias("data"),
     )

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from rillet.functions.numbers import exact_money_sum
 from rillet.functions.time import ms_to_timestamp, zone_day
-from rillet.operators.cdc import decode_changes, envelope, flatten, latest_changes, materialize, typed_changes
+from rillet.operators.cdc import (
+    decode_changes, each_once, envelope, flatten, image_columns, latest_changes, materialize, typed_changes,
+)
 from rillet.session import configure, new_work_path
-from rillet.sources.tables import read_table, topic_records
+from rillet.sources.tables import read_table
 
 TOPIC_PREFIX = "shopdb.shop."
 WAREHOUSE_ZONE = "GMT+8"
@@ -44,8 +46,11 @@ def _instant(text: str):
 
 
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored changes, redelivered copies among them.  Copies make no
+    difference where the latest change per key decides; jobs that list changes
+    drop them from the fields they list (``each_once``)."""
     configure(spark)
-    return decode_changes(topic_records(read_table(spark, data_dir, "db_changes")))
+    return decode_changes(read_table(spark, data_dir, "db_changes"))
 
 
 def table_changes(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -65,7 +70,7 @@ def cdc_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_then_changes(changes: DataFrame, database: str, tables: list[str]) -> DataFrame:
     """The snapshot and later changes of the listed tables only."""
     chosen = changes.where((F.col("db") == F.lit(database)) & F.col("table").isin(*tables))
-    return chosen.select("table", "partition", "offset", "op", F.col("key").alias("id"), "snapshot", "change_ms")
+    return each_once(chosen, "table", "partition", "offset", "op", F.col("key").alias("id"), "snapshot", "change_ms")
 
 
 def cdc_snapshot_then_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +78,10 @@ def cdc_snapshot_then_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_inserts_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert events of the product table as typed columns, no dedupe."""
+    """Insert events of the product table as typed columns: each event once,
+    though an id may have several."""
     c = table_changes(spark, data_dir, "product").where(F.col("op") == F.lit("c"))
-    return typed_changes(c, PRODUCT).select("partition", "offset", *[n for n, _, _ in PRODUCT])
+    return each_once(c, "partition", "offset", *image_columns("after", PRODUCT))
 
 
 def product_cdc_replica(spark: SparkSession, data_dir: str) -> DataFrame:

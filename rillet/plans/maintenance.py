@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.operators.cdc import each_once
 from rillet.operators.tables import (
     attach_partition, column_profile, copy_schema, create_external_table, create_from_query, ddl_of,
     detach_partition, evolve, partitioned_write, storage_profile,
@@ -26,6 +27,15 @@ def _database(spark: SparkSession, prefix: str) -> str:
     return name
 
 
+def _finish(spark: SparkSession, db: str, report: DataFrame) -> DataFrame:
+    """Store a job's report, then drop the database that the job made.  Its
+    tables are external, so their files stay in the work folder."""
+    path = new_work_path(spark, f"{db}_report")
+    report.write.parquet(path)
+    spark.sql(f"DROP DATABASE {db} CASCADE")
+    return spark.read.parquet(path)
+
+
 def _order_table(spark: SparkSession, data_dir: str, db: str, name: str = "orders") -> tuple[str, str]:
     path = new_work_path(spark, f"{db}_{name}")
     orders = order_ingest_keyed(spark, data_dir)
@@ -55,12 +65,16 @@ def partition_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     for day in days:
         attach_partition(spark, table, {"dt": day}, f"{path}/dt={day}")
     after = spark.table(table).groupBy("dt").agg(F.count(F.lit(1)).alias("rows_after"))
-    return (
+    report = _finish(
+        spark, db,
         before.join(folders, "dt", "full").join(after, "dt", "full")
         .withColumn("rows_while_detached", F.lit(detached_rows).cast("bigint"))
         .withColumn("files_kept", F.col("rows_in_files") == F.col("rows_before"))
-        .select("dt", "rows_before", "rows_while_detached", "rows_in_files", "rows_after", "files_kept")
+        .select("dt", "rows_before", "rows_while_detached", "rows_in_files", "rows_after", "files_kept"),
     )
+    before.unpersist()
+    folders.unpersist()
+    return report
 
 
 def table_copy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +117,7 @@ def schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("source", F.lit("binlog"))
     v2 = new_work_path(spark, "users_v2")
     changed.write.mode("overwrite").parquet(v2)
+    spark.sql(f"DROP DATABASE {db} CASCADE")
     return spark.read.parquet(v2)
 
 
@@ -113,7 +128,7 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     db = _database(spark, "profile")
     orders, _ = _order_table(spark, data_dir, db)
     changes_path = new_work_path(spark, "changes_by_table")
-    ch = change_feed(spark, data_dir).select("table", "partition", "offset", "op", "key", "change_ms")
+    ch = each_once(change_feed(spark, data_dir), "table", "partition", "offset", "op", "key", "change_ms")
     partitioned_write(ch, changes_path, ["table"], ["offset"])
     create_external_table(spark, f"{db}.changes", changes_path, ddl_of(ch.drop("table")) + ", table string", ["table"])
     storage = storage_profile(spark, orders, ["dt"]).unionByName(storage_profile(spark, f"{db}.changes", ["table"]))
@@ -131,4 +146,4 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("type"),
         F.lit(None).cast("int").alias("position"), "partition", "rows", "bytes",
     )
-    return cols.unionByName(parts)
+    return _finish(spark, db, cols.unionByName(parts))

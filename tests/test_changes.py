@@ -100,6 +100,22 @@ def test_warehouse_layers(spark, odd_dir, feed):
     assert_same_rows(changes.ads_province_daily_sales(spark, odd_dir).collect(), exp_ads)
 
 
+def test_redelivered_changes_are_not_shuffled_whole(spark, odd_dir):
+    """Dropping copies must not send the raw record values across the network."""
+    for job in (changes.ods_order_info, changes.cdc_materialize_products, changes.product_inserts_typed, changes.order_state_as_of):
+        plan = job(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert "first(value" not in plan, job.__name__
+
+
+def test_maintenance_leaves_no_database(spark, odd_dir):
+    from rillet.plans import maintenance
+
+    before = {r[0] for r in spark.sql("SHOW DATABASES").collect()}
+    for job in (maintenance.partition_archive, maintenance.schema_evolve, maintenance.table_profile):
+        assert job(spark, odd_dir).count() > 0
+    assert {r[0] for r in spark.sql("SHOW DATABASES").collect()} == before
+
+
 def test_binlog_users(spark, odd_dir):
     msgs = []
     for r in brute.records_once(brute.load(odd_dir, "binlog_batches")):
