@@ -1,127 +1,222 @@
 """Text quality by the perplexity of a language model of trusted texts.
 
-The model is an interpolated Kneser-Ney model with three discounts for each
-length of n-gram.  Its units are characters in 64 classes, its longest n-gram
-has four: there are at most 64^4 of them, so the finished table has a fixed
-size and goes to all tasks, while the counts behind it cover every trusted
-text.  Each group of texts counts its own n-grams, and Spark adds these up,
-sharded by n-gram.
-
-A text is kept if its perplexity does not exceed that of nearly all trusted
-texts of its language.  A null or empty text has no perplexity and is not kept;
-a language without trusted texts is measured by all of them.
+The model is an interpolated Kneser-Ney model of pairs of words, with three
+discounts for each length of n-gram.  Its tables grow with the trusted texts,
+so they stay in Spark: counting, discounting and smoothing are groupings and
+joins by word.
+
+The logarithm of a text's probability is a sum with one term for each of its
+words and one for each of its pairs, and what the model hasn't seen adds
+nothing to it.  Texts therefore send the hashes of their words and pairs to the
+shard of the model that would know them, and add up what comes back.  The
+``COMMON`` entries that trusted texts use most go to all tasks instead, so no
+shard has to answer for a word that every text holds.
+
+A fifth of the trusted texts teaches the model nothing.  It sets the limits:
+a text is kept if its perplexity does not exceed that of nearly all of these
+texts in its language.  Languages with fewer of them than such a share can be
+read from are measured by all.  A text without words, null or empty, has no
+perplexity and is not kept.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from rillet.llm.mixing import written
+from rillet.llm.repeats import NO_ID, chunks
 from rillet.session import ship_package
 from rillet.sources.tables import read_table
 
-CLASSES = 64
-LONGEST = 4  # characters in an n-gram
 SHARE = 0.995  # of the trusted texts of a language stay within its limit
+COMMON = 1 << 20  # entries of the model that all tasks have: 12 MB
+BUCKET = 4_000_000  # words whose hashes meet one shard of the model
+BEGIN, END = 1, 2  # stand for the edges of a text among the hashes of its words
+TOKEN = re.compile(rb"[a-z0-9\x80-\xff]+|[^\sa-z0-9\x80-\xff]+")
+ONE_DIGIT = bytes(48 if 48 <= b < 58 else b for b in range(256))
+DEALT = pa.schema([("bucket", pa.int32()), ("ids", pa.binary()), ("marks", pa.binary()), ("counts", pa.binary()),
+                   ("keys", pa.binary()), ("totals", pa.binary()), ("sizes", pa.binary())])
+SUMS = pa.schema([("id", pa.int64()), ("mark", pa.int64()), ("total", pa.float64()), ("size", pa.int64())])
 
 
-def class_table() -> bytes:
-    """The class of each byte: lower-case letters and punctuation marks have one
-    each; capitals, digits, white space and two kinds of other bytes share one."""
-    table = np.array([62 + b % 2 for b in range(256)], np.uint8)
-    for group, first in ((ascii_lowercase, 0), (punctuation[:31], 30)):
-        for i, c in enumerate(group):
-            table[ord(c)] = first + i
-    for group, own in ((ascii_uppercase, 26), (digits, 27), (" ", 28), ("\t\n\r\x0b\x0c", 29)):
-        table[[ord(c) for c in group]] = own
-    return table.tobytes()
+def word_hashes(text: str | None) -> np.ndarray:
+    """The hashes of a text's words and punctuation, between those of its edges."""
+    from xxhash import xxh64_intdigest
 
+    words = TOKEN.findall((text or "").lower().encode("utf-8", "replace").translate(ONE_DIGIT))
+    return np.array([BEGIN, *map(xxh64_intdigest, words), END], np.uint64)
 
-TABLE = class_table()
 
+def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (first << np.uint64(1) | first >> np.uint64(63)) ^ second
 
-def grams(text: str | None) -> np.ndarray:
-    """The numbers of all n-grams of a text, which begins after a line break."""
-    classes = np.frombuffer(b"\n" * (LONGEST - 1) + (text or "").encode("utf-8", "replace"), np.uint8)
-    classes = np.frombuffer(TABLE, np.uint8)[classes].astype(np.int32)
-    number = np.zeros(len(classes) - LONGEST + 1, np.int32)
-    for j in range(LONGEST):
-        number = number * CLASSES + classes[j:j + len(number)]
-    return number
 
+def pair_hash(first: str, second: str) -> Column:
+    """The same in Spark."""
+    turned = F.shiftleft(first, 1).bitwiseOR(F.shiftrightunsigned(first, 63))
+    return turned.bitwiseXOR(F.col(second))
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """``(gram, n)`` over all rows of ``texts (text)``."""
-    ship_package(texts.sparkSession)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 1024):
-                found = [grams(t.as_py()) for t in batch.column(0).slice(start, 1024)]
-                gram, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n)], ["gram", "n"])
-
-    return texts.mapInArrow(run, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def probabilities(gram: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """The logarithm of each n-gram's last character's probability after the
-    others, for all n-grams there can be."""
-    counts = np.zeros(CLASSES ** LONGEST, np.float32)
-    counts[gram] = n
-    tables = [counts.reshape(-1, CLASSES)]
-    for _ in range(LONGEST - 1):  # shorter ones count the characters that they follow
-        seen = tables[0].reshape(CLASSES, -1) > 0
-        tables.insert(0, seen.sum(0, dtype=np.float32).reshape(-1, CLASSES))
-    result = np.full((1, CLASSES), 1 / CLASSES, np.float32)
-    for table in tables:
-        ones, twos, threes, fours = (float((table == k).sum()) for k in range(1, 5))
-        rate = ones / (ones + 2 * twos) if ones else 0.5
-        discounts = [0.0] + [min(k, max(0.1, k - (k + 1) * rate * more / own)) if own else 0.5
-                             for k, own, more in ((1, ones, twos), (2, twos, threes), (3, threes, fours))]
-        total = table.sum(1, keepdims=True)
-        spare = sum(d * ((table == k) if k < 3 else (table >= 3)).sum(1, keepdims=True) for k, d in enumerate(discounts) if k)
-        shorter = np.tile(result, (len(table) // len(result), 1))
-        own = np.maximum(table - np.array(discounts, np.float32)[np.minimum(table, 3).astype(np.int8)], 0)
-        own += spare.astype(np.float32) * shorter
-        result = np.where(total > 0, own / np.maximum(total, 1), shorter)
-    return np.log(result).ravel()
-
-
-def perplexity(docs: DataFrame, table: np.ndarray, text_col: str = "text") -> DataFrame:
-    """A row for each row of ``docs``: its columns but the text in the struct
-    ``doc``, and the text's ``perplexity``."""
-    ship_package(docs.sparkSession)
-    sent = docs.sparkSession.sparkContext.broadcast(table)  # 64 MB at any size of the corpus
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """``(first, second, n)``: how often words follow each other in ``texts (id, mark, text)``."""
+    ship_package(texts.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = sent.value
-        for batch in batches:
-            made = [float(np.exp(-own[grams(t.as_py())].mean(dtype=np.float64))) if t.as_py() else None for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(made, pa.float64())], ["doc", "perplexity"])
-
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("doc"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, StructType([rows.schema["doc"], StructField("perplexity", DoubleType())]))
+        for docs in chunks(batches):
+            words = np.concatenate([word_hashes(d[2]) for d in docs])
+            first, second = words[:-1], words[1:]
+            inside = first != END
+            first, second = first[inside], second[inside]
+            _, at, n = np.unique(pair_hashes(first, second), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(first[at].view(np.int64)), pa.array(second[at].view(np.int64)), pa.array(n)],
+                                             ["first", "second", "n"])
+
+    return texts.mapInArrow(run, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n"))
+
+
+def discounts(counts: DataFrame, n: str) -> list[float]:
+    """What is taken off counts of one, two, and three or more."""
+    ones, twos, threes, fours = counts.agg(*[F.count_if(F.col(n) == k) for k in range(1, 5)]).first()
+    rate = ones / (ones + 2 * twos) if ones else 0.5
+    return [min(k, max(0.1, k - (k + 1) * rate * more / own)) if own else 0.5
+            for k, own, more in ((1, ones, twos), (2, twos, threes), (3, threes, fours))]
+
+
+def discount(n: str, off: list[float]) -> Column:
+    return F.when(F.col(n) == 1, off[0]).when(F.col(n) == 2, off[1]).otherwise(off[2])
+
+
+def learn(texts: DataFrame) -> tuple[DataFrame, float]:
+    """``(key, value, n)``, what each word and pair adds to the logarithm of a
+    text's probability, and what every word adds, known or not."""
+    pairs = written(count_pairs(texts), "pairs")
+    off = discounts(pairs, "n")
+    contexts = pairs.groupBy(F.col("first").alias("word")).agg(
+        F.sum("n").alias("uses"), F.sum(discount("n", off)).alias("spare"))
+    followers = pairs.groupBy(F.col("second").alias("follower")).agg(
+        F.count(F.lit(1)).alias("before"), F.sum("n").alias("times"))
+    words = written(contexts.join(followers, F.col("word") == F.col("follower"), "full")
+                    .select(F.coalesce("word", "follower").alias("word"), "uses", "spare", "before", "times"), "words")
+    off_words = discounts(words, "before")
+    kinds, known, spare = words.agg(F.sum("before"), F.count("before"), F.sum(F.when(F.col("before") > 0, discount("before", off_words)))).first()
+    if not kinds:
+        return words.select(F.col("word").alias("key"), F.lit(0.0).alias("value"), F.lit(0).cast("long").alias("n")), 0.0
+    unknown = spare / kinds / (known + 1)
+
+    alone = (F.col("before") - discount("before", off_words)) / kinds + unknown
+    rest = F.col("spare") / F.col("uses")
+    value = F.coalesce(F.ln(alone / unknown), F.lit(0.0)) + F.coalesce(F.ln(rest), F.lit(0.0))
+    seen = (pairs.join(words.select(F.col("word").alias("first"), "uses", rest.alias("rest")), "first")
+            .join(words.select(F.col("word").alias("second"), alone.alias("alone")), "second"))
+    both = (F.col("n") - discount("n", off)) / F.col("uses") + F.col("rest") * F.col("alone")
+    model = words.select(F.col("word").alias("key"), value.alias("value"), F.greatest("uses", "times").alias("n")).union(
+        seen.select(pair_hash("first", "second"), F.ln(both / F.col("rest") / F.col("alone")), "n"))
+    return written(model, "language-model"), float(np.log(unknown))
+
+
+def look_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``keys`` are among the sorted ``known`` ones, and all values."""
+    if not len(known):
+        return np.zeros(len(keys), bool), np.zeros(len(keys))
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    found = known[at] == keys
+    return found, np.where(found, values[at], 0.0)
+
+
+def most_used(model: DataFrame) -> Column:
+    """Picks the entries used most often, at most ``COMMON`` of them."""
+    step = F.floor(F.log2("n") * 8)
+    least, total = None, 0
+    for row in model.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():  # a few hundred steps
+        total += row["count"]
+        if total > COMMON:
+            break
+        least = row["step"]
+    return F.lit(False) if least is None else step >= least
+
+
+def log_probabilities(texts: DataFrame, model: DataFrame, unknown: float, buckets: int) -> DataFrame:
+    """``(id, mark, total, size)`` for ``texts (id, mark, text)``: the logarithm
+    of the text's probability and its number of words, its end included."""
+    ship_package(texts.sparkSession)
+    common = model.where(most_used(model)).select("key", "value").toArrow()
+    keys = common["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    sent = texts.sparkSession.sparkContext.broadcast((keys[order], common["value"].to_numpy()[order].astype(np.float32)))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs in chunks(batches):
+            ids, marks = (np.array([d[i] for d in docs], np.int64) for i in (0, 1))
+            parts = [word_hashes(d[2]) for d in docs]
+            sizes = np.array([len(p) - 1 for p in parts])
+            words, doc = np.concatenate(parts), np.repeat(np.arange(len(docs)), sizes + 1)
+            inside = words[:-1] != END
+            own = np.concatenate([words, pair_hashes(words[:-1], words[1:])[inside]])
+            doc = np.concatenate([doc, doc[1:][inside]])
+            found, values = look_up(own, *sent.value)
+            totals = np.bincount(doc, values, len(docs)) + sizes * unknown
+            rows = [[int(marks[0] % buckets), ids.tobytes(), marks.tobytes(), np.zeros(len(docs), np.uint32).tobytes(), b"",
+                     totals.tobytes(), sizes.tobytes()]]
+            own, doc = own[~found], doc[~found]
+            bucket = (own >> np.uint64(40)) % np.uint64(buckets)
+            order = np.lexsort((doc, bucket))
+            own, doc = (own[order] & np.uint64(0x7FFFFFFF)).astype(np.int32), doc[order]
+            ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+            for b in np.flatnonzero(np.diff(ends)):
+                part = slice(ends[b], ends[b + 1])
+                held, counts = np.unique(doc[part], return_counts=True)
+                rows.append([int(b), ids[held].tobytes(), marks[held].tobytes(), counts.astype(np.uint32).tobytes(), own[part].tobytes(), b"", b""])
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), DEALT, strict=True)], schema=DEALT)
+
+    def meet(dealt: pa.Table, shard: pa.Table) -> pa.Table:
+        known, values = shard["key"].to_numpy(), shard["value"].to_numpy()
+        order = np.argsort(known)
+        known, values = known[order], values[order]
+        made = []
+        for row in (r for batch in dealt.to_batches(64) for r in batch.to_pylist()):
+            ids, marks = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["marks"], np.int64)
+            doc = np.repeat(np.arange(len(ids)), np.frombuffer(row["counts"], np.uint32))
+            totals = np.bincount(doc, look_up(np.frombuffer(row["keys"], np.int32), known, values)[1], len(ids))
+            sizes = np.zeros(len(ids), np.int64)
+            if row["sizes"]:
+                totals, sizes = np.frombuffer(row["totals"]), np.frombuffer(row["sizes"], np.int64)
+            told = (totals != 0) | (sizes != 0)
+            made.append(pa.RecordBatch.from_arrays([pa.array(x[told]) for x in (ids, marks, totals, sizes)], schema=SUMS))
+        return pa.Table.from_batches(made, SUMS)
+
+    shards = model.select(F.pmod(F.shiftrightunsigned("key", 40), F.lit(buckets)).cast("int").alias("bucket"),
+                          F.col("key").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int").alias("key"), F.col("value").cast("float").alias("value"))
+    dealt = texts.mapInArrow(deal, "bucket int, ids binary, marks binary, counts binary, keys binary, totals binary, sizes binary")
+    sums = dealt.groupBy("bucket").cogroup(shards.groupBy("bucket")).applyInArrow(meet, "id long, mark long, total double, size long")
+    return sums.groupBy("id", "mark").agg(F.sum("total").alias("total"), F.sum("size").alias("size"))
 
 
 def judge(docs: DataFrame, trusted: DataFrame, share: float = SHARE) -> DataFrame:
     """``doc_id, lang, perplexity, limit, kept`` for each row of ``docs``
     (``doc_id, text, lang``); ``trusted (doc_id)`` names the texts to learn from."""
-    ids = written(trusted.select(F.col("doc_id").alias("own")).distinct(), "trusted")
-    counts = count_grams(docs.join(ids, F.col("doc_id") == F.col("own"), "left_semi").select("text")).toArrow()
-    table = probabilities(counts["gram"].to_numpy(), counts["n"].to_numpy())
-    scored = written(perplexity(docs.select("doc_id", "lang", "text"), table).select("doc.*", "perplexity"), "perplexities")
-    known = scored.join(ids, F.col("doc_id") == F.col("own"), "left_semi")
+    own_id, mark = F.coalesce("doc_id", F.lit(NO_ID)).cast("long"), F.xxhash64("text")
+    texts = docs.select(own_id.alias("id"), mark.alias("mark"), "text")
+    ids = written(trusted.select(F.col("doc_id").cast("long").alias("own")).where("own is not null").distinct()
+                  .withColumn("aside", F.pmod(F.xxhash64("own"), F.lit(5)) == 0), "trusted")
+    model, unknown = learn(texts.join(ids.where("not aside"), F.col("id") == F.col("own"), "left_semi"))
+    letters = docs.agg(F.sum(F.char_length("text"))).first()[0] or 0
+    found = log_probabilities(texts, model, unknown, 1 + letters // (6 * BUCKET))
+
+    # Rows that repeat both id and text add up to one sum, whose mean is that of each.
+    mean = F.when(F.col("worded"), F.exp(-F.col("total") / F.col("size")))
+    rows = docs.select("doc_id", "lang", own_id.alias("own_id"), mark.alias("own_mark"), F.col("text").rlike(r"\S").alias("worded"))
+    scored = written(rows.join(found, (F.col("own_id") == F.col("id")) & (F.col("own_mark") == F.col("mark")), "left")
+                     .select("doc_id", "lang", mean.alias("perplexity")), "perplexities")
+    known = scored.join(ids.where("aside"), F.col("doc_id") == F.col("own"), "left_semi").where("perplexity is not null")
     quantile = F.percentile_approx("perplexity", share, 10_000).alias("limit")
     everything = known.agg(quantile).first()["limit"]
-    limits = known.groupBy(F.col("lang").alias("own_lang")).agg(quantile)
+    limits = known.groupBy(F.col("lang").alias("own_lang")).agg(quantile, F.count(F.lit(1)).alias("n")).where(F.col("n") * (1 - share) >= 1)
     return scored.join(limits, F.col("lang").eqNullSafe(F.col("own_lang")), "left").select(
         "doc_id", "lang", "perplexity", F.coalesce("limit", F.lit(everything).cast("double")).alias("limit")
     ).withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False)))

@@ -152,8 +152,46 @@ def test_quality(spark):
     docs = spark.createDataFrame([*own, (600, None, "en")], "doc_id long, text string, lang string")
     found = {r.doc_id: r.kept for r in quality.judge(docs, docs.where("doc_id % 5 > 0 and doc_id < 500")).collect()}
     assert sum(found[i] == (i % 5 > 0) for i in range(500, 600)) >= 90 and not found[600]
-    table = np.exp(quality.probabilities(np.array([1, 2, 70]), np.array([3, 1, 2])).reshape(-1, quality.CLASSES))
-    assert np.allclose(table.sum(1), 1, atol=1e-3)
+
+
+def test_language_model(spark, monkeypatch):
+    """Sums over shards equal the textbook formulas, and chances add up to one."""
+    texts = ["a b a b c", "a b c", "b a a", "c", "a d", "d d a b"] * 2 + ["a c b"]
+    rows = [(i, i, t) for i, t in enumerate(texts)]
+    model, unknown = quality.learn(spark.createDataFrame(rows, "id long, mark long, text string"))
+    pairs, words = {}, "a b c d".split()
+    for t in texts:
+        own = ["<", *t.split(), ">"]
+        for p in zip(own, own[1:]):
+            pairs[p] = pairs.get(p, 0) + 1
+
+    def cuts(counts):
+        n = [sum(c == k for c in counts) for k in range(1, 5)]
+        rate = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
+        return [min(k, max(0.1, k - (k + 1) * rate * n[k] / n[k - 1])) if n[k - 1] else 0.5 for k in (1, 2, 3)]
+
+    before = {w: sum(p[1] == w for p in pairs) for w in [*words, ">"]}
+    off, off_words = cuts(pairs.values()), cuts(before.values())
+    spare = sum(off_words[min(n, 3) - 1] for n in before.values()) / len(pairs) / (len(before) + 1)
+
+    def chance(first, second):
+        alone = spare + ((before[second] - off_words[min(before[second], 3) - 1]) / len(pairs) if second in before else 0)
+        own = {p: n for p, n in pairs.items() if p[0] == first}
+        if not own:
+            return alone
+        rest, n = sum(off[min(n, 3) - 1] for n in own.values()), own.get((first, second), 0)
+        return ((n - off[min(n, 3) - 1] if n else 0) + rest * alone) / sum(own.values())
+
+    assert np.isclose(sum(chance("a", w) for w in [*words, ">", "new"]), 1)
+    asked = ["a b c", "c d new a", "new new", "", "d", None, "b"]
+    frame = spark.createDataFrame([(i, i, t) for i, t in enumerate(asked)], "id long, mark long, text string")
+    for common in (0, 4, 1 << 20):
+        monkeypatch.setattr(quality, "COMMON", common)
+        found = {r.id: r for r in quality.log_probabilities(frame, model, unknown, 3).collect()}
+        for i, t in enumerate(asked):
+            own = ["<", *(t or "").split(), ">"]
+            assert found[i].size == len(own) - 1
+            assert np.isclose(found[i].total, sum(np.log(chance(*p)) for p in zip(own, own[1:])), atol=1e-4)
 
 
 def test_licences(spark):
