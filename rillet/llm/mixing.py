@@ -33,6 +33,7 @@ from rillet.sources.tables import read_table
 PLACE_BITS = 62  # a document's place within its source: a hash of so many bits
 BLOCK_BITS = 10  # of these, the bits that name its block
 BLOCKS = 1 << BLOCK_BITS
+TASK_BITS = 15  # of a shard's number that name the task that writes it, at most
 
 
 def word_count(text: Column) -> Column:
@@ -199,12 +200,13 @@ def place(id_col: str, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << PLACE_BITS))
 
 
-def mixed(docs: DataFrame, id_col: str, source_col: str, size: Column, seed: int = 0, shard_words: int = 1 << 22, **weights) -> DataFrame:
+def mixed(docs: DataFrame, id_col: str, source_col: str, size: Column, seed: int = 0, shard_words: int = 1 << 22,
+          **weights) -> tuple[DataFrame, int]:
     """A row for each row of ``docs``: its columns in the struct ``doc``, the
     plan of its source in the struct ``mix``, and in ``shards`` the output
     shard of each copy that the mix takes.  There are as many shards, a power
     of two, as give each about ``shard_words``; the document that closes a
-    source's gap goes to the first of them."""
+    source's gap goes to the first of them.  The power comes second."""
     plan = mix_plan(docs, id_col, source_col, size, seed, **weights)
     levels = (int(plan.agg(F.sum("target")).first()[0] or 0) // shard_words).bit_length()
     bits = max(BLOCK_BITS, levels + 5)  # blocks are small beside a shard at any size of the mix
@@ -217,7 +219,7 @@ def mixed(docs: DataFrame, id_col: str, source_col: str, size: Column, seed: int
     ).select("doc", "mix", here.alias("place"), (F.col("mix.passes") + once_more.cast("long")).cast("int").alias("copies"))
     same = F.col("mix.source").eqNullSafe(F.col("own")) & (F.shiftright("place", PLACE_BITS - bits) == F.col("block"))
     return rows.join(dealt, same, "left").select("doc", "mix", "place", F.transform(
-        F.array_repeat(F.lit(0), F.col("copies")), lambda _, turn: F.coalesce(F.get("shards", turn), F.lit(0))).alias("shards"))
+        F.array_repeat(F.lit(0), F.col("copies")), lambda _, turn: F.coalesce(F.get("shards", turn), F.lit(0))).alias("shards")), levels
 
 
 def shards(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", seed: int = 0,
@@ -225,11 +227,13 @@ def shards(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source",
     """The mix itself: the taken rows of ``docs``, repeated as often as they are
     taken, with the output ``shard`` of each.  A shard's rows lie together in
     random order: the columns of ``docs`` are in the struct ``doc``."""
+    rows, levels = mixed(docs, id_col, source_col, word_count(F.col(text_col)), seed, **options)
     taken = (
-        mixed(docs, id_col, source_col, word_count(F.col(text_col)), seed, **options)
-        .select("doc", "place", F.posexplode("shards").alias("turn", "shard"))
+        rows.select("doc", "place", F.posexplode("shards").alias("turn", "shard"))
         .select("doc", "shard", F.xxhash64(F.lit(seed + 1), "turn", "place").alias("order")))
-    return taken.repartition("shard").sortWithinPartitions("shard", "order").select("doc", "shard")
+    task = F.shiftright("shard", max(0, levels - TASK_BITS)).cast("int")  # shards are alike in size, so their tasks are too
+    return (taken.repartitionById(1 << min(levels, TASK_BITS), task)
+            .sortWithinPartitions("shard", "order").select("doc", "shard"))
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
@@ -241,6 +245,7 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stored document: its number of words, its source's size and
     target, how many words the mix takes from it, and to which shards."""
     docs = written(read_table(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-input")
-    return mixed(docs, "doc_id", "source", F.col("size")).select(
+    rows, _ = mixed(docs, "doc_id", "source", F.col("size"))
+    return rows.select(
         "doc.doc_id", "doc.size", F.col("mix.source_size").alias("source_size"), F.col("mix.target").alias("target"),
         (F.col("doc.size") * F.size("shards")).alias("taken"), "shards")
