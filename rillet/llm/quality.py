@@ -14,8 +14,8 @@ shard has to answer for a word that every text holds.
 
 A fifth of the trusted texts teaches the model nothing.  It sets the limits:
 a text is kept if its perplexity does not exceed that of nearly all of these
-texts in its language.  Languages with fewer of them than such a share can be
-read from are measured by all.  A text without words, null or empty, has no
+texts in its language, however few they are.  Only languages without any are
+measured by the texts of all.  A text without words, null or empty, has no
 perplexity and is not kept.
 """
 
@@ -216,7 +216,7 @@ def judge(docs: DataFrame, trusted: DataFrame, share: float = SHARE) -> DataFram
     known = scored.join(ids.where("aside"), F.col("doc_id") == F.col("own"), "left_semi").where("perplexity is not null")
     quantile = F.percentile_approx("perplexity", share, 10_000).alias("limit")
     everything = known.agg(quantile).first()["limit"]
-    limits = known.groupBy(F.col("lang").alias("own_lang")).agg(quantile, F.count(F.lit(1)).alias("n")).where(F.col("n") * (1 - share) >= 1)
+    limits = known.groupBy(F.col("lang").alias("own_lang")).agg(quantile)
     return scored.join(limits, F.col("lang").eqNullSafe(F.col("own_lang")), "left").select(
         "doc_id", "lang", "perplexity", F.coalesce("limit", F.lit(everything).cast("double")).alias("limit")
     ).withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False)))

@@ -174,6 +174,14 @@ def test_language_model(spark, monkeypatch):
     off, off_words = cuts(pairs.values()), cuts(before.values())
     spare = sum(off_words[min(n, 3) - 1] for n in before.values()) / len(pairs) / (len(before) + 1)
 
+def test_quality_limits(spark):
+    """A language with few trusted texts has a limit of its own; one without any has that of all."""
+    own = [(i, prose(i, 40), "en") for i in range(300)] + [(i, prose(i, 40)[::-1], "de") for i in range(300, 340)]
+    docs = spark.createDataFrame([*own, (340, prose(340, 40), "fr")], "doc_id long, text string, lang string")
+    limits = dict(quality.judge(docs, docs.where("lang != 'fr'")).select("lang", "limit").distinct().collect())
+    assert limits["en"] < limits["de"] == limits["fr"]
+
+
     def chance(first, second):
         alone = spare + ((before[second] - off_words[min(before[second], 3) - 1]) / len(pairs) if second in before else 0)
         own = {p: n for p, n in pairs.items() if p[0] == first}
