@@ -8,9 +8,10 @@ on a bounded sample of labelled texts, half of it toxic where the labels allow.
 Words that fewer than two of the sampled texts hold share one embedding.
 
 The score depends on the text alone.  What score makes a text toxic is set for
-each language on a part of the sample that the training doesn't see; a
-language with few labelled texts keeps 0.5.  A null text counts as empty, and
-a text without words scores like one unknown word.
+each language by all its labelled texts that the training doesn't see, in the
+proportions in which they occur; a language with fewer than five toxic or five
+clean ones among these keeps 0.5.  A null text counts as empty, and a text
+without words scores like one unknown word.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ FILTERS = 8  # of each width
 SIZE = 12  # of an embedding
 SAMPLE = 3000  # labelled texts of each class to learn from, at most
 CHUNK = 1 << 16  # words that the filters run over at a time
+STEPS = 1 << 12  # of the score, between which limits lie; a power of two keeps their edges exact
 SPACES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
@@ -129,48 +131,54 @@ def common_hashes(texts: list[np.ndarray]) -> np.ndarray:
     return found[count > 1]
 
 
-def best_limit(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The limit between two scores that puts the fewest texts on the wrong
-    side; of equally good ones, the one nearest to 0.5."""
-    if labels.sum() < 5 or (labels == 0).sum() < 5:
+def best_limit(clean: np.ndarray, toxic: np.ndarray) -> float:
+    """The limit that puts the fewest texts on the wrong side, from the number
+    of texts in each step of the score; of equally good ones, the one nearest
+    to 0.5."""
+    if clean.sum() < 5 or toxic.sum() < 5:
         return 0.5
-    edges = np.unique(np.concatenate([[0.0, 1.0], scores]))
-    limits = np.append((edges[1:] + edges[:-1]) / 2, 0.5)
-    wrong = [np.sum((scores >= x) != (labels == 1)) for x in limits]
-    return float(min(zip(wrong, np.abs(limits - 0.5), limits, strict=True))[2])
+    wrong = clean.sum() - np.cumsum(clean) + clean + np.cumsum(toxic) - toxic
+    limits = np.arange(len(wrong)) / STEPS
+    return float(limits[np.lexsort((np.abs(limits - 0.5), wrong))[0]])
 
 
-def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, seed: int = 0) -> tuple[Network, dict[str | None, float]]:
-    """A network, and the limit of each language, from texts of ``docs``
-    (``doc_id, text, lang``) that ``labels`` (``doc_id, toxic``) marks.
+def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, seed: int = 0) -> tuple[Network, list[int]]:
+    """A network, and the ids it has learnt from, by texts of ``docs``
+    (``doc_id, text``) that ``labels`` (``doc_id, toxic``) marks.
 
-    At most ``sample`` texts of each class are read, chosen by a hash of their
-    id; a quarter of them sets the limits.
+    At most ``sample`` texts of each class are drawn by a hash of their id; a
+    quarter of them is left for setting limits.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id")
     chosen = None
     for toxic in (0, 1):
         part = labels.where(F.col("toxic") == toxic).select("doc_id", "toxic").distinct().orderBy(draw, "doc_id").limit(sample)
         chosen = part if chosen is None else chosen.union(part)
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "lang", "toxic").toLocalIterator()
-    texts, marks, langs, ids = [], [], [], []
-    for row in rows:
-        texts.append(word_hashes(row.text))
-        marks.append(row.toxic)
-        langs.append(row.lang)
-        ids.append(row.doc_id)
+    texts, marks, ids = [], [], []
+    for row in docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toLocalIterator():
+        if crc32(str(row.doc_id).encode(), 7) % 4:
+            texts.append(word_hashes(row.text))
+            marks.append(row.toxic)
+            ids.append(row.doc_id)
     order = np.argsort(np.array(ids, np.int64), kind="stable")
-    texts, marks, langs = [texts[i] for i in order], np.array(marks, np.float32)[order], [langs[i] for i in order]
-    aside = np.array([crc32(str(ids[i]).encode(), 7) % 4 == 0 for i in order], bool)
-    network = Network(common_hashes([t for t, a in zip(texts, aside, strict=True) if not a]), seed)
-    if (~aside).any():
-        network.train([t for t, a in zip(texts, aside, strict=True) if not a], marks[~aside], seed=seed)
-    scores = np.array([network.score(t) if a else 0.0 for t, a in zip(texts, aside, strict=True)])
-    limits = {}
-    for lang in set(langs):
-        own = aside & np.array([x == lang for x in langs])
-        limits[lang] = best_limit(scores[own], marks[own])
-    return network, limits
+    texts, marks = [texts[i] for i in order], np.array(marks, np.float32)[order]
+    network = Network(common_hashes(texts), seed)
+    if texts:
+        network.train(texts, marks, seed=seed)
+    return network, sorted(set(ids))
+
+
+def find_limits(docs: DataFrame, labels: DataFrame, network: Network, learnt: list[int]) -> dict[str | None, float]:
+    """The limit of each language in ``docs`` (``doc_id, text, lang``), from all
+    texts that ``labels`` marks but those ``learnt``."""
+    seen = docs.sparkSession.createDataFrame([(i,) for i in learnt], "doc_id long")
+    rest = labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct().join(F.broadcast(seen), "doc_id", "left_anti")
+    scored = score_texts(docs.select("doc_id", "text", "lang").join(rest, "doc_id"), network)
+    step = F.floor(F.col("score") * STEPS).cast("int").alias("step")
+    counts: dict[str | None, np.ndarray] = {}
+    for row in scored.groupBy("doc.lang", "doc.toxic", step).count().toLocalIterator():
+        counts.setdefault(row.lang, np.zeros((2, STEPS + 1), np.int64))[row.toxic, row.step] = row["count"]
+    return {lang: best_limit(*own) for lang, own in counts.items()}
 
 
 def score_texts(docs: DataFrame, network: Network, text_col: str = "text") -> DataFrame:
@@ -191,9 +199,9 @@ def score_texts(docs: DataFrame, network: Network, text_col: str = "text") -> Da
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, lang_col: str = "lang") -> DataFrame:
     """The rows of ``docs`` whose score stays below the limit of their language."""
-    network, limits = learn(docs, labels)
+    network, learnt = learn(docs, labels)
     limit = F.lit(0.5)
-    for lang, value in limits.items():
+    for lang, value in find_limits(docs.withColumn("lang", F.col(lang_col)), labels, network, learnt).items():
         limit = F.when(F.col("doc." + lang_col).eqNullSafe(F.lit(lang)), value).otherwise(limit)
     return score_texts(docs, network).where(F.col("score") < limit).select("doc.*")
 

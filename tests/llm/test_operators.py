@@ -147,6 +147,26 @@ def test_toxicity(spark):
     assert 0 <= scores[400] == scores[401] < 0.5
 
 
+def test_toxicity_limits(spark, monkeypatch):
+    """All labelled texts but those learnt from set the limits, also in a rare language."""
+    own = [(i, prose(i, 20) + (" rotten fool" if i % 4 == 0 else ""), "xx" if i % 25 < 2 else "en") for i in range(1000)]
+    docs = spark.createDataFrame(own, "doc_id long, text string, lang string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 4 = 0) toxic")
+    network, learnt = toxicity.learn(docs, labels, sample=60)
+    monkeypatch.setattr(toxicity, "best_limit", lambda clean, toxic: (int(clean.sum()), int(toxic.sum())))
+    rest = [(lang, i % 4 == 0) for i, _, lang in own if i not in set(learnt)]
+    assert 0 < len(learnt) < 120
+    assert toxicity.find_limits(docs, labels, network, learnt) == {
+        lang: (rest.count((lang, False)), rest.count((lang, True))) for lang in ("en", "xx")}
+
+
+def test_best_limit():
+    clean, toxic = np.zeros((2, toxicity.STEPS + 1), np.int64)
+    clean[[10, 3000]], toxic[[3001, 4000]] = [900, 50], [5, 5]
+    assert toxicity.best_limit(clean, toxic) == 3001 / toxicity.STEPS
+    assert toxicity.best_limit(clean, toxic // 3) == 0.5
+
+
 def test_quality(spark):
     own = [(i, prose(i, 40) if i % 5 else "#%" * 60 + str(i), "en") for i in range(600)]
     docs = spark.createDataFrame([*own, (600, None, "en")], "doc_id long, text string, lang string")
@@ -154,6 +174,14 @@ def test_quality(spark):
     assert sum(found[i] == (i % 5 > 0) for i in range(500, 600)) >= 90 and not found[600]
 
 
+def test_quality_limits(spark):
+    """A language with few trusted texts has a limit of its own; one without any has that of all."""
+    own = [(i, prose(i, 40), "en") for i in range(300)] + [(i, prose(i, 40)[::-1], "de") for i in range(300, 340)]
+    docs = spark.createDataFrame([*own, (340, prose(340, 40), "fr")], "doc_id long, text string, lang string")
+    limits = dict(quality.judge(docs, docs.where("lang != 'fr'")).select("lang", "limit").distinct().collect())
+    assert limits["en"] < limits["de"] == limits["fr"]
+
+
 def test_language_model(spark, monkeypatch):
     """Sums over shards equal the textbook formulas, and chances add up to one."""
     texts = ["a b a b c", "a b c", "b a a", "c", "a d", "d d a b"] * 2 + ["a c b"]
@@ -174,14 +202,6 @@ def test_language_model(spark, monkeypatch):
     off, off_words = cuts(pairs.values()), cuts(before.values())
     spare = sum(off_words[min(n, 3) - 1] for n in before.values()) / len(pairs) / (len(before) + 1)
 
-def test_quality_limits(spark):
-    """A language with few trusted texts has a limit of its own; one without any has that of all."""
-    own = [(i, prose(i, 40), "en") for i in range(300)] + [(i, prose(i, 40)[::-1], "de") for i in range(300, 340)]
-    docs = spark.createDataFrame([*own, (340, prose(340, 40), "fr")], "doc_id long, text string, lang string")
-    limits = dict(quality.judge(docs, docs.where("lang != 'fr'")).select("lang", "limit").distinct().collect())
-    assert limits["en"] < limits["de"] == limits["fr"]
-
-
     def chance(first, second):
         alone = spare + ((before[second] - off_words[min(before[second], 3) - 1]) / len(pairs) if second in before else 0)
         own = {p: n for p, n in pairs.items() if p[0] == first}
