@@ -1,22 +1,27 @@
 """Licence notices in texts, by a trained classifier of paragraphs.
 
-A logistic regression over hashed words and pairs of words tells the families
-of licences apart.  It learns from the notices below, whole and in halves, and
-from ordinary paragraphs of the corpus.  Only words that the notices use and
-the sampled paragraphs don't can speak for a licence, so paragraphs without any
-of these are ordinary and go no further.
-
-A family is named if its probability reaches what the model gives to the
-weakest of its own notices; a licence-like paragraph below that is ``unknown``.
-A prediction counts as confirmed if the paragraph shares most of its words with
-a notice of the family.  Null and empty texts have no paragraphs.
+A logistic regression over the words and pairs of words that licences use tells
+their families apart.  It learns from the full texts in ``licence_texts``, by
+paragraph and in lines as they are wrapped, from the short notices below, and
+from ordinary paragraphs of the corpus.  Every paragraph is classified.
+
+What several families share, such as a disclaimer of warranty, tells none of
+them: it is licence text of ``unknown`` family, and so is what the model can't
+assign with enough certainty.  How much is enough is read from a quarter of the
+paragraphs, judged by a model that hasn't learnt from them.  A likely family is
+also named if a text of it confirms it: the paragraph must share most of its
+words with that, and exactly the words that tell versions and variants apart.
+Null and empty texts have no paragraphs.
 """
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizer, NGram, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,14 +60,50 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "AGPL-3.0": [
+        "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, specifically designed to ensure cooperation with the community in the case of network server software.",
+        "Notwithstanding any other provision of this License, if you modify the Program, your modified version must prominently offer all users interacting with it remotely through a computer network an opportunity to receive the Corresponding Source of your version.",
+    ],
+}
+#: Names of licences, which stand in notices of many wordings.
+NAMES = {
+    "MIT": ["MIT License", "MIT"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 license", "Apache-2.0"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2", "GPL-2.0", "GPLv2"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3", "GPL-3.0", "GPLv3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1", "LGPL-2.1", "LGPLv2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3", "LGPL-3.0", "LGPLv3"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3", "AGPL-3.0", "AGPLv3"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License", "BSD-2-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License", "BSD-3-Clause"],
+    "ISC": ["ISC License", "ISC"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL 2.0", "MPL-2.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "BSL-1.0"],
+    "Zlib": ["zlib License"],
+    "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["Creative Commons CC0 1.0 Universal", "CC0 1.0"],
+    "CC-BY-4.0": ["Creative Commons Attribution 4.0 International License", "CC BY 4.0"],
+    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0"],
+    "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International License", "CC BY-NC 4.0"],
 }
-NONE = "none"
-ORDINARY = 2000  # paragraphs of the corpus to learn from, at most
+WORDINGS = ["Licensed under the {}.", "Released under the {}.", "Distributed under the terms of the {}.", "This work is licensed under the {}.",
+            "This program is free software under the {}.", "License: {}", "You may use this software under {}."]
+#: Words that tell versions and variants of a licence apart.
+MARKS = ("0 1 2 3 4 v1 v2 v3 gplv2 gplv3 lgplv2 lgplv3 agplv3 gpl lgpl agpl lesser library affero simplified new "
+         "nc noncommercial sa sharealike nd noderivatives cc0").split()
+#: Lines with any of these may be licence text, so they aren't taken for ordinary ones.
+LEGAL = (r"(?i)licen[cs]|copyright|copyleft|creative commons|redistribut|hereby grant|free of charge|warrant(y|ies)|merchantab|liabilit|liable"
+         r"|derivative work|source code|binary form|free software|public domain|\b(gnu|[al]?gpl|bsd|mpl|isc|cc0|cc by)\b|\b[al]?gplv?\d|as is\b")
+NONE, UNKNOWN = "none", "unknown"
+ORDINARY = 4000  # paragraphs of the corpus to learn from, at most
+WRAPPED = 12  # words in a line of a wrapped text
 ALIKE = 0.6  # the share of common words that confirms a family
+RIGHT = 0.95  # of the families named in unseen licence paragraphs are right
+ORDINARILY = 0.999  # of unseen ordinary paragraphs don't count as licence text
 
 
 def words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), "")
 
 
 def paragraphs(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -71,64 +112,97 @@ def paragraphs(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(rest, F.posexplode(F.split(text_col, "\n")).alias("paragraph", "text"))
 
 
-def notices(spark: SparkSession) -> DataFrame:
-    """``(text, family)`` with each notice whole and, if long, in halves."""
-    rows = []
-    for family, texts in NOTICES.items():
-        for text in texts:
-            own = text.split()
-            rows += [(text, family)] + [(" ".join(p), family) for p in (own[: len(own) // 2], own[len(own) // 2:]) if len(p) >= 8]
-    return spark.createDataFrame(rows, "text string, family string")
+def licence_paragraphs() -> dict[str, list[str]]:
+    """The notices and the paragraphs of the full texts, by family."""
+    found = {family: list(texts) for family, texts in NOTICES.items()}
+    for family, names in NAMES.items():
+        found.setdefault(family, []).extend(w.format(n) for n in names for w in WORDINGS)
+    for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")):
+        parts = (" ".join(p.split()) for p in re.split(r"\n\s*\n", path.read_text("utf-8")))
+        found.setdefault(path.stem, []).extend(p for p in parts if len(p.split()) > 3)
+    return found
+
+
+def training_rows(texts: dict[str, list[str]]) -> list[tuple[str, str]]:
+    """``(text, family)`` for each paragraph and, if long, each of its lines;
+    what several families have is of unknown family."""
+    families: dict[str, set[str]] = {}
+    whole: dict[str, str] = {}
+    for family, own in texts.items():
+        for text in own:
+            parts = text.split()
+            lines = [" ".join(parts[i:i + WRAPPED]) for i in range(0, len(parts) - WRAPPED // 2, WRAPPED)] if len(parts) > 2 * WRAPPED else []
+            for piece in (text, *lines):
+                key = " ".join(re.findall("[a-z0-9]+", piece.lower()))
+                families.setdefault(key, set()).add(family)
+                whole.setdefault(key, piece)
+    return [(whole[k], min(f) if len(f) == 1 else UNKNOWN) for k, f in families.items()]
+
+
+def best_limits(rows: list[tuple[str, str, float, float]]) -> tuple[float, float]:
+    """From ``(family, found, certainty, legal)`` of unseen paragraphs: how
+    likely a paragraph must be licence text to count as such, and how certain
+    its family to be named."""
+    plain = sorted(r[3] for r in rows if r[0] == NONE) or [0.0]
+    likely = min(0.99, max(0.5, plain[int(ORDINARILY * (len(plain) - 1))]))
+    certain, right = 1.0, 0
+    named = sorted((-r[2], r[0] == r[1]) for r in rows if r[0] != NONE and r[1] != UNKNOWN)
+    for n, (p, own) in enumerate(named, 1):
+        right += own
+        if right >= RIGHT * n:
+            certain = -p
+    return likely, certain
 
 
 def find_licences(docs: DataFrame, text_col: str = "text", seed: int = 0) -> DataFrame:
     """The licence-like paragraphs of ``docs``: the row's other columns in the
     struct ``doc``, the ``paragraph``'s number and ``text``, its ``family``, the
-    ``probability`` of that, and whether a notice of the family ``confirmed`` it."""
+    ``probability`` of that, and whether a text of the family ``confirmed`` it."""
     spark = docs.sparkSession
-    known = notices(spark)
+    texts = licence_paragraphs()
+    labels = [NONE, *sorted(texts), UNKNOWN]
     lines = F.split(text_col, "\n")  # one of each text, by a hash of it
     line = F.get(lines, F.pmod(F.xxhash64(F.lit(seed), text_col), F.greatest(F.size(lines), F.lit(1))).cast("int")).alias("text")
-    ordinary = written(docs.select(line).where(~F.lower("text").rlike("licen[cs]e|copyright"))
-                       .orderBy(F.xxhash64(F.lit(seed), "text"), "text").limit(ORDINARY).withColumn("family", F.lit(NONE)), "ordinary")
-    common = {r[0] for r in ordinary.select(F.explode(words(F.col("text")))).distinct().toLocalIterator()}
-    telling = sorted({w for r in known.select(words(F.col("text"))).collect() for w in r[0]} - common)
-    telling = [w for w in telling if len(w) > 3 and not w.isdigit()] or ["license"]
-
-    training = known.union(ordinary).withColumn("words", words(F.col("text")))
-    pipeline = Pipeline(stages=[
+    ordinary = (docs.select(line).where(~F.col("text").rlike(LEGAL)).orderBy(F.xxhash64(F.lit(seed), "text"), "text")
+                .limit(ORDINARY).withColumn("family", F.lit(NONE)))
+    known = spark.createDataFrame(training_rows(texts), "text string, family string")
+    place = F.array_position(F.array(*map(F.lit, labels)), F.col("family")).cast("double") - 1
+    stages = Pipeline(stages=[
         NGram(n=2, inputCol="words", outputCol="pairs"),
-        HashingTF(inputCol="words", outputCol="single", numFeatures=1 << 12, binary=True),
-        HashingTF(inputCol="pairs", outputCol="double", numFeatures=1 << 12, binary=True),
+        CountVectorizer(inputCol="words", outputCol="single", vocabSize=1 << 12, minDF=2, binary=True),
+        CountVectorizer(inputCol="pairs", outputCol="double", vocabSize=1 << 12, minDF=2, binary=True),
         VectorAssembler(inputCols=["single", "double"], outputCol="features"),
-    ]).fit(training)
-    names = StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    share = F.when(F.col("family") == NONE, F.lit(1.0)).otherwise(F.lit(20.0)).alias("weight")
-    model = LogisticRegression(family="multinomial", regParam=0.002, maxIter=60, weightCol="weight").fit(
-        names.transform(pipeline.transform(training)).select("features", "label", share).coalesce(1))
-
-    def predict(rows: DataFrame) -> DataFrame:
-        labels = F.array(*[F.lit(x) for x in names.labels])
-        return (model.transform(pipeline.transform(rows)).withColumn("p", vector_to_array("probability"))
-                .withColumn("family_found", F.get(labels, F.col("prediction").cast("int")))
-                .withColumn("p", F.array_max("p")).drop("probability", "rawPrediction", "prediction", "features", "single", "double", "pairs"))
-
-    weakest = {r[0]: r[1] for r in predict(known.withColumn("words", words(F.col("text"))))
-               .where("family = family_found").groupBy("family").agg(F.min("p")).collect()}
-    limit = F.lit(1.0)
-    for family, p in weakest.items():
-        limit = F.when(F.col("family_found") == family, 0.9 * p).otherwise(limit)
-    templates = F.lit(None).cast("array<array<string>>")
-    for family, texts in NOTICES.items():
-        sets = F.array(*[words(F.lit(t)) for t in texts])
-        templates = F.when(F.col("family_found") == family, sets).otherwise(templates)
-
-    candidates = paragraphs(docs, text_col).where(F.col("text").rlike("(?i)(?:" + "|".join(telling) + ")")).withColumn("words", words(F.col("text")))
-    alike = F.exists("templates", lambda t: F.size(F.array_intersect(t, F.col("words"))) >= ALIKE * F.least(
-        F.size(F.array_distinct(t)), F.greatest(F.size(F.array_distinct("words")), F.lit(1))))
-    return (predict(candidates).where(F.col("family_found") != NONE).withColumn("templates", templates).select(
-        "doc", "paragraph", "text", F.when(F.col("p") >= limit, F.col("family_found")).otherwise("unknown").alias("family"),
-        F.col("p").alias("probability"), F.coalesce(alike, F.lit(False)).alias("confirmed")))
+    ])
+    training = written(known.union(ordinary).withColumn("words", words(F.col("text"))).withColumn("label", place)
+                       .withColumn("aside", F.pmod(F.xxhash64("text"), F.lit(4)) == 0).coalesce(1), "licence-paragraphs")
+    pipeline = stages.fit(training.where(F.col("family") != NONE))
+
+    def fit(rows: DataFrame) -> LogisticRegressionModel:
+        return LogisticRegression(family="multinomial", regParam=0.0005, maxIter=40).fit(pipeline.transform(rows).select("features", "label"))
+
+    def predict(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
+        """Adds the likeliest family ``found``, its ``certainty``, and how likely the text is ``legal``."""
+        scored = model.setPredictionCol("").setRawPredictionCol("").transform(pipeline.transform(rows)).select(
+            *rows.columns, F.explode(F.array(vector_to_array("probability"))).alias("chances"))  # filters don't compute it again
+        rest = F.slice("chances", 2, len(labels) - 1)
+        return scored.select(*rows.columns, (1 - F.col("chances")[0]).alias("legal"), F.array_max(rest).alias("certainty"),
+                             F.get(F.array(*map(F.lit, labels[1:])), (F.array_position(rest, F.array_max(rest)) - 1).cast("int")).alias("found"))
+
+    unseen = predict(fit(training.where("not aside")), training.where("aside")).select("family", "found", "certainty", "legal")
+    likely, certain = best_limits([tuple(r) for r in unseen.collect()])
+
+    templates = spark.createDataFrame([(f, t) for f, own in texts.items() for t in own], "found string, template string").groupBy("found").agg(
+        F.collect_set(F.array_distinct(words(F.col("template")))).alias("templates"))
+    marks, own = F.array(*map(F.lit, MARKS)), F.array_distinct("words")
+    alike = F.exists("templates", lambda t: (
+        F.size(F.array_intersect(t, own)) >= ALIKE * F.least(F.size(t), F.greatest(F.size(own), F.lit(1))))
+        & (F.array_sort(F.array_intersect(t, marks)) == F.array_sort(F.array_intersect(own, marks))))
+    candidates = paragraphs(docs, text_col).where(F.col("text").rlike("[A-Za-z0-9]")).withColumn("words", words(F.col("text")))
+    alike = F.coalesce(alike, F.lit(False)) & (F.col("certainty") >= 0.5)
+    named = (F.col("found") != UNKNOWN) & ((F.col("certainty") >= certain) | alike)
+    return (predict(fit(training), candidates).where(F.col("legal") >= likely).join(F.broadcast(templates), "found", "left").select(
+        "doc", "paragraph", "text", F.when(named, F.col("found")).otherwise(UNKNOWN).alias("family"),
+        F.col("certainty").alias("probability"), alike.alias("confirmed")))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -227,3 +227,13 @@ def test_licences(spark):
     own += [(200, "x\nReleased under the MIT License.", 1), (201, None, 1), (202, "", 1)]
     found = licences.find_licences(spark.createDataFrame(own, "doc_id long, text string, family int")).collect()
     assert [(r.doc.doc_id, r.paragraph, r.family, r.confirmed) for r in found] == [(200, 1, "MIT", True)]
+
+
+def test_licence_variants(spark):
+    """Notices are found whatever words the other texts use, and variants aren't mixed up."""
+    asked = {"Distributed under the terms of the GNU GPL v3": "GPL-3.0", "GNU Lesser General Public License, version 3": "LGPL-3.0",
+             "Licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0", "Released under the ISC License.": "ISC",
+             "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED": "unknown"}
+    own = [(i, prose(i, 12) + " the terms of this software are distributed under general version") for i in range(200)]
+    docs = spark.createDataFrame(own + [(200 + i, t) for i, t in enumerate(asked)], "doc_id long, text string")
+    assert {r.text: r.family for r in licences.find_licences(docs).collect()} == asked
