@@ -14,8 +14,8 @@ turn these numbers into places among all pieces of the length, and the plan
 says which sequence a place belongs to.  No piece is moved for it.
 
 A null text counts as empty and has only the end mark.  Rows that repeat an id
-are packed each.  Texts are encoded between blanks and line ends, which no
-token spans, so that frequent words are looked up.
+are packed each.  Texts are cut where no token goes on, so that frequent words
+are looked up.
 """
 
 from __future__ import annotations
@@ -28,19 +28,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rillet.llm.bpe import TEXTS_AT_ONCE, tokenizer_file
+from rillet.llm.bpe import tokenizer_file
 from rillet.llm.mixing import written
 from rillet.sources.tables import read_table
 
 ROOM = 4096  # tokens of a sequence
 END = 1  # the id that ends a document
-REMEMBERED = 1 << 17  # words that a worker keeps with their ids
+TEXTS_AT_ONCE = 1024
+REMEMBERED = 1 << 19  # words that a worker keeps with their ids
 LONGEST = 40  # characters of a remembered word
+BORDER = "\x1e"  # stands between words that are encoded together
 
 
 class Run(NamedTuple):
@@ -99,7 +102,8 @@ def fullest_sequences(counts: dict[int, int], room: int = ROOM) -> list[Run]:
 
 
 class Encoder:
-    """Encodes texts with a tokenizer that starts afresh after white space."""
+    """Encodes texts with a tokenizer that ignores case and white space, and
+    keeps letters apart from punctuation."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
@@ -107,20 +111,42 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.border, = self._ids(BORDER)
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        """Encodes new words, many at a time with a mark between them."""
+        plain = [word for word in words if BORDER not in word]
+        self.known.update((word, self._ids(word).tobytes()) for word in words if BORDER in word)
+        for first in range(0, len(plain), 1024):
+            part = plain[first:first + 1024]
+            ids = self._ids(f" {BORDER} ".join(part))
+            borders = np.flatnonzero(ids == self.border)
+            ids = np.delete(ids, borders).tobytes()
+            cuts = [0, *(4 * (borders - np.arange(len(borders)))).tolist(), len(ids)]
+            self.known.update((word, ids[low:high]) for word, low, high in zip(part, cuts[:-1], cuts[1:], strict=True))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        known = self.known
-        new = list({word for own in words for word in own if word not in known})
-        made = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        ids = {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(new, made, strict=True)}
-        coded = [b"".join([known[w] if w in known else ids[w] for w in own]) for own in words]
-        if len(known) + len(ids) > REMEMBERED:
-            known.clear()
-        known.update((w, i) for w, i in ids.items() if len(w) <= LONGEST)
-        return coded
+        lines = pc.replace_substring(pc.ascii_lower(texts), "\n", " ")
+        apart = pc.replace_substring_regex(lines, r"([a-zß-öø-ÿ])([.,;:!?])", r"\1 \2")
+        words = pc.split_pattern(apart, " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self._learn([word for word in distinct if word not in self.known])
+        ids = [self.known[word] for word in distinct]
+        for word in distinct:
+            if len(word) > LONGEST:
+                del self.known[word]
+        joined = pa.array(ids, pa.large_binary()).take(coded.indices)
+        ends = np.frombuffer(joined.buffers()[1], np.int64)[np.append(0, np.cumsum(words.value_lengths().to_numpy()))].tolist()
+        data = joined.buffers()[2].to_pybytes()
+        return [data[low:high] for low, high in zip(ends, ends[1:])]
 
 
 @lru_cache(1)
@@ -145,7 +171,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, text_col: str = "text", room: in
             for first in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(first, TEXTS_AT_ONCE)
                 made = []
-                for place, ids in enumerate(own.encode(part.column("text").to_pylist())):
+                for place, ids in enumerate(own.encode(part.column("text"))):
                     ids += last
                     for piece, start in enumerate(range(0, len(ids), 4 * room)):
                         bit = ids[start:start + 4 * room]

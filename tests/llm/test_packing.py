@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ def test_words_encode_as_whole_texts(tokenizer):
     texts = made_up(1, 2000)
     own = packing.Encoder(path)
     for start in range(0, len(texts), 100):
-        for text, made in zip(texts[start:start + 100], own.encode(texts[start:start + 100]), strict=True):
+        for text, made in zip(texts[start:start + 100], own.encode(pa.array(texts[start:start + 100])), strict=True):
             assert np.frombuffer(made, "<u4").tolist() == ids(text)
 
 
