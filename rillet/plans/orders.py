@@ -15,23 +15,29 @@ from rillet.sources.tables import read_table, record_text, topic_records
 ORDER_COLUMNS = ["id", "user_id", "money", "status", "ts"]
 
 
-def parse_orders(records: DataFrame) -> DataFrame:
-    """Lenient order messages, each record once: wrong-typed fields become NULL; money accepts a
-    number or a numeric string, status an integer.  Rows without an id or
-    whose ts is not exactly 17 digits are dropped.  ``dt`` = first 8 chars."""
+def order_fields(records: DataFrame, *keep: str) -> DataFrame:
+    """Lenient order messages with the ``keep`` columns of their records:
+    wrong-typed fields become NULL; money accepts a number or a numeric string,
+    status an integer.  Rows without an id or whose ts is not exactly 17 digits
+    are dropped."""
     v = parse_json_object(record_text("value"))
-    r = records.select("topic", "partition", "offset", v.alias("_v")).where(F.col("_v").isNotNull())
+    r = records.select("topic", "partition", "offset", *keep, v.alias("_v")).where(F.col("_v").isNotNull())
     status = F.when(is_integer(field("_v", "status")), F.try_variant_get("_v", "$.status", "int"))
     parsed = r.select(
-        "topic", "partition", "offset",
+        "topic", "partition", "offset", *keep,
         strict_string_field("_v", "id").alias("id"),
         strict_string_field("_v", "userId").alias("user_id"),
         lenient_number("_v", "money", "double").alias("money"),
         status.alias("status"),
         strict_string_field("_v", "ts").alias("ts"),
     )
-    kept = parsed.where(F.col("id").isNotNull() & F.col("ts").rlike(r"^[0-9]{17}\z"))
-    return topic_records(kept).drop("topic").withColumn("dt", F.substring("ts", 1, 8))
+    return parsed.where(F.col("id").isNotNull() & F.col("ts").rlike(r"^[0-9]{17}\z"))
+
+
+def parse_orders(records: DataFrame) -> DataFrame:
+    """The fields of order messages, each record once, and the day ``dt``, the
+    first 8 characters of ts."""
+    return topic_records(order_fields(records)).drop("topic").withColumn("dt", F.substring("ts", 1, 8))
 
 
 def order_rows(spark: SparkSession, data_dir: str) -> DataFrame:

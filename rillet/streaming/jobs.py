@@ -391,16 +391,49 @@ def window_sums_stream_job(
     return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))
 
 
+def _timed(records: DataFrame) -> DataFrame:
+    """Records with the clock of their timers: the latest record time so far."""
+    return records.withWatermark("timestamp", "0 seconds")
+
+
 def keyed_timers_stream_job(
     records: DataFrame, table: KeyedTable, checkpoint: str, delay_ms: int = 15_000, **trigger
 ) -> StreamingQuery:
     """Each live event sets a timer for its user ``delay_ms`` after its record
-    time.  Timers are upserted by user and fire time, so a timer that is set
-    again fires once, and one set by a record that comes late still fires."""
-    def timers(batch: DataFrame, _: int) -> DataFrame:
-        events = decode_live_events(batch).where(F.col("userid").isNotNull())
-        fire = F.timestamp_millis(F.unix_millis("record_time") + delay_ms)
-        return events.select("userid", fire.alias("fire_time")).distinct()
-
-    writer = records.writeStream.foreachBatch(upsert_each_batch(table, timers))
-    return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))
+    time.  A timer fires once a later record has passed it, and lands in
+    ``table``, keyed by user and fire time, so one that is set again counts once."""
+    from rillet.streaming.state import FireAfter, keyed_process, timer_state
+
+    events = decode_live_events(_timed(records)).where(F.col("userid").isNotNull()).select(
+        "userid", F.unix_millis("record_time").alias("time_ms"))
+    fired = keyed_process(events, ["userid"], FireAfter(delay_ms), "key string, fire_ms long", "unused int").select(
+        F.col("key").alias("userid"), F.timestamp_millis("fire_ms").alias("fire_time"))
+    with timer_state(records.sparkSession):
+        writer = fired.writeStream.outputMode("update").foreachBatch(upsert_each_batch(table, lambda b, _: b.distinct()))
+        return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))
+
+
+def unpaid_order_stream_job(
+    records: DataFrame, table: KeyedTable, checkpoint: str, wait_ms: int = 86_400_000, **trigger
+) -> StreamingQuery:
+    """Alerts for orders that are neither paid nor cancelled ``wait_ms`` after
+    they were placed, raised once a later record of the topic has passed that
+    time.  Waiting orders are part of the checkpoint."""
+    from rillet.plans.orders import order_fields
+    from rillet.streaming.state import SettledInTime, keyed_process, timer_state
+
+    messages = order_fields(_timed(records), "timestamp").select(
+        "id", "user_id", "money", "status", "partition", "offset", F.unix_millis("timestamp").alias("time_ms"))
+    alerts = keyed_process(
+        messages, ["id"], SettledInTime(wait_ms), "id string, user_id string, money double, placed_ms long, withdrawn boolean",
+        "placed_ms long, partition int, offset long, user_id string, money double, settled_ms long, alerted boolean")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
+            "id", "user_id", "money", F.timestamp_millis("placed_ms").alias("placed_at"),
+            F.timestamp_millis(F.col("placed_ms") + wait_ms).alias("due_at"), F.col("withdrawn").alias(DELETED_COLUMN))
+        table.write(rows, batch_id, deleted=F.col(DELETED_COLUMN))
+
+    with timer_state(records.sparkSession):
+        writer = alerts.writeStream.outputMode("update").foreachBatch(write)
+        return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))

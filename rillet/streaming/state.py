@@ -1,4 +1,5 @@
-"""Keyed state on streams: per-key folds with ``applyInPandasWithState``.
+"""Keyed state on streams: per-key folds with ``applyInPandasWithState``, and
+user functions with timers with ``transformWithStateInPandas``.
 
 The bounded jobs compute these results with bucketed running aggregates; on
 a stream the same answers need state that survives micro-batches.  Each key's
@@ -11,15 +12,22 @@ one key (``maxOffsetsPerTrigger`` / ``maxFilesPerTrigger``).
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from typing import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 Fold = Callable[[tuple, tuple | None, pd.DataFrame], tuple[tuple, pd.DataFrame]]
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,  # state with timers needs it
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # no disk set aside for each small store
+}
 
 
 def keyed_fold(
@@ -102,3 +110,135 @@ def every_n_mean_fold(n: int) -> Fold:
         return (done + int(full.sum()), 0.0, 0), out
 
     return fold
+
+
+# ---------------------------------------------------------------- timers
+
+@contextmanager
+def timer_state(spark: SparkSession):
+    """A query started within keeps its state in a store that holds timers."""
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    try:
+        for name, value in STATE_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+class KeyedProcess:
+    """A user function over the rows of one key, with a state and timers."""
+
+    def on_rows(self, key: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple | None, list[int], pd.DataFrame | None]:
+        """Takes in some rows of the key, in no set order: returns the new
+        state, the times in ms at which to call ``on_timer``, and rows to emit."""
+        raise NotImplementedError
+
+    def on_timer(self, key: tuple, time_ms: int, state: tuple | None) -> tuple[tuple | None, pd.DataFrame | None]:
+        """Called once the clock has passed a timer: returns the new state and
+        rows to emit."""
+        raise NotImplementedError
+
+
+class _Processor(StatefulProcessor):
+    def __init__(self, process: KeyedProcess, state_schema: str):
+        self.process, self.state_schema = process, state_schema
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("state", self.state_schema)
+
+    def _keep(self, before: tuple | None, state: tuple | None) -> None:
+        if state is None:
+            if before is not None:
+                self.state.clear()
+        elif state != before:
+            self.state.update(state)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        for chunk in rows:
+            before = self.state.get()
+            state, timers, out = self.process.on_rows(key, chunk, before)
+            self._keep(before, state)
+            for time_ms in timers:
+                self.handle.registerTimer(int(time_ms))
+            if out is not None:
+                yield out
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        before = self.state.get()
+        state, out = self.process.on_timer(key, expiredTimerInfo.getExpiryTimeInMs(), before)
+        self._keep(before, state)
+        if out is not None:
+            yield out
+
+    def close(self) -> None:
+        pass
+
+
+def keyed_process(stream: DataFrame, keys: Sequence[str], process: KeyedProcess, output_schema: StructType | str,
+                  state_schema: str) -> DataFrame:
+    """Runs ``process`` over each key of ``stream``.
+
+    The clock is the stream's watermark: set it on the records as they arrive,
+    before any are filtered out.  The columns of ``stream`` must not include the
+    watermarked one itself, or late rows are dropped; a timer that they set in
+    the past fires at once.  State and timers survive a restart.  Start the
+    query within ``timer_state``."""
+    return stream.groupBy(*keys).transformWithStateInPandas(
+        _Processor(process, state_schema), output_schema, outputMode="Update", timeMode="EventTime")
+
+
+class FireAfter(KeyedProcess):
+    """Sets a timer ``delay_ms`` after the time ``time_ms`` of each row, and emits
+    the key and the time of each timer that fires."""
+
+    def __init__(self, delay_ms: int):
+        self.delay_ms = delay_ms
+
+    def on_rows(self, key, rows, state):
+        return None, sorted(set(rows["time_ms"] + self.delay_ms)), None
+
+    def on_timer(self, key, time_ms, state):
+        return None, pd.DataFrame({"key": [key[0]], "fire_ms": [time_ms]})
+
+
+class SettledInTime(KeyedProcess):
+    """Waits for an order to be settled.  The first message with status 0
+    starts the wait; if none with status 1 or 2 came until ``wait_ms`` later, the
+    timer raises an alert.  A message that comes after the timer but is older
+    can take the alert back or move it: the key's row is then emitted anew.
+
+    State: what started the wait (time, partition, offset, user, money), the
+    time of the first settling message, and whether an alert stands."""
+
+    WAIT = ["time_ms", "partition", "offset", "user_id", "money"]
+
+    def __init__(self, wait_ms: int):
+        self.wait_ms = wait_ms
+
+    def on_rows(self, key, rows, state):
+        state = state or (None, None, None, None, None, None, False)
+        placed = rows[rows["status"] == 0].sort_values(self.WAIT[:3])[self.WAIT].head(1).astype(object).values.tolist()
+        waits = [tuple(None if pd.isna(v) else v for v in w) for w in placed] + ([state[:5]] if state[0] is not None else [])
+        first = min(waits, key=lambda w: w[:3], default=(None,) * 5)
+        times = [*rows["time_ms"][rows["status"].isin([1, 2])], *([state[5]] if state[5] is not None else [])]
+        settled = int(min(times)) if times else None
+        timers = [first[0] + self.wait_ms] if first[0] is not None and first[0] != state[0] else []
+        new = (*first, settled, state[6])
+        if state[6]:  # an alert stands: does it still?
+            holds = settled is None or settled > first[0] + self.wait_ms
+            if not holds or first != state[:5]:
+                return (*first, settled, holds), timers, self._row(key, first, not holds)
+        return new, timers, None
+
+    def on_timer(self, key, time_ms, state):
+        first, settled = state[:5], state[5]
+        if time_ms != first[0] + self.wait_ms or (settled is not None and settled <= time_ms):
+            return state, None  # the wait began earlier, or ended in time
+        return (*first, settled, True), self._row(key, first, False)
+
+    def _row(self, key, first, withdrawn):
+        return pd.DataFrame({"id": [key[0]], "user_id": pd.Series([first[3]], dtype=object), "money": pd.Series([first[4]], dtype=float),
+                             "placed_ms": [first[0]], "withdrawn": [withdrawn]})
