@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.time import ms_to_timestamp
 from rillet.operators.keyed import latest_per_key
-from rillet.operators.ordered import Running, running_aggregates, time_bucket
+from rillet.operators.ordered import Running, ordinal, row_bucket, running_aggregates, time_bucket
+from rillet.operators.windows import sessions
 from rillet.plans.live import ARRIVAL, MINUTE_MS, WATERMARK_DELAY_MS, decode_live_events
 from rillet.plans.words import count_words
 from rillet.sources.tables import topic_records
@@ -334,6 +335,164 @@ def distinct_per_period_stream_job(
     return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))
 
 
+# ---------------------------------------------------------------- a changelog that takes back old counts
+
+class StatusChangelog:
+    """The tables of ``status_changelog_job``: the version in force of each
+    order, the number of orders per status, and the changelog itself."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.orders = KeyedTable(spark, f"{root}/orders", ["id"])
+        self.counts = KeyedTable(spark, f"{root}/counts", ["status"])
+        self.steps = KeyedTable(spark, f"{root}/steps", ["partition", "offset", "status", "op"])
+
+
+def status_changelog_job(records: DataFrame, tables: StatusChangelog, checkpoint: str, **trigger) -> StreamingQuery:
+    """Keeps the number of orders per status current, and appends each change
+    of a count to a changelog as in ``tables.steps``.
+
+    A message takes effect unless its order already has a version with a
+    greater ``ts``.  Within a batch, each order's messages find the version
+    before them, and each status its count before them, by running aggregates
+    in arrival order that start from the tables of the batch before."""
+    from rillet.plans.orders import order_fields
+
+    arrival = ["time", "partition", "offset"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        configure(batch.sparkSession)
+        place = F.struct(*arrival)
+        messages = order_fields(batch, "timestamp").select("id", "ts", "status", F.col("timestamp").alias("time"), "partition", "offset")
+        before = tables.orders.current(before_batch=batch_id)
+        if before is not None:  # the version in force comes before all messages of the batch
+            touched = before.join(messages.select("id").distinct(), "id", "left_semi")
+            messages = messages.withColumn("old", F.lit(False)).unionByName(touched.withColumn("old", F.lit(True)))
+        else:
+            messages = messages.withColumn("old", F.lit(False))
+        order, hour = [F.col("old").cast("int") * -1, *arrival], F.when(F.col("old"), -1).otherwise(F.floor(F.unix_millis("time") / 3_600_000))
+        seen = running_aggregates(messages, order, {"newest": Running(F.col("ts"), "max")}, bucket=hour, keys=["id"])
+        in_force = seen.where(F.col("ts") == F.col("newest")).drop("newest")
+        version = F.struct((~F.col("old")).alias("new"), *arrival, "status")
+        moves = running_aggregates(in_force, order, {"last": Running(version, "max", inclusive=False)}, bucket=hour, keys=["id"]).persist()
+        try:
+            latest = latest_per_key(moves, ["id"], [~F.col("old"), *arrival], ["ts", "status", *arrival])
+            moved = moves.where(~F.col("old") & (F.col("last").isNull() | ~F.col("last.status").eqNullSafe(F.col("status"))))
+            steps = moved.where("last is not null").select(*arrival, F.col("last.status").alias("status"), F.lit(-1).alias("step")).unionByName(
+                moved.select(*arrival, "status", F.lit(1).alias("step")))
+            counted = running_aggregates(steps, arrival, {"cnt": Running(F.col("step"))}, bucket=time_bucket("time"), keys=["status"])
+            counts = tables.counts.current(before_batch=batch_id)
+            if counts is not None:
+                held = counts.select(F.col("status").alias("_status"), F.col("cnt").alias("_held"))
+                counted = counted.join(held, F.col("status").eqNullSafe(F.col("_status")), "left").withColumn(
+                    "cnt", F.col("cnt") + F.coalesce("_held", F.lit(0)))
+            counted = counted.select(*arrival, "status", "step", F.col("cnt").cast("bigint").alias("cnt")).persist()
+
+            old, new = F.col("cnt") - F.col("step"), F.col("cnt")
+            rows = F.when(old == 0, F.array(F.struct(F.lit("+I").alias("op"), new.alias("cnt")))).when(
+                new == 0, F.array(F.struct(F.lit("-D").alias("op"), old.alias("cnt")))).otherwise(
+                F.array(F.struct(F.lit("-U").alias("op"), old.alias("cnt")), F.struct(F.lit("+U").alias("op"), new.alias("cnt"))))
+            tables.steps.write(counted.select("partition", "offset", "status", F.inline(rows)), batch_id)
+            tables.counts.write(latest_per_key(counted, ["status"], arrival, ["cnt"]), batch_id)
+            tables.orders.write(latest, batch_id)
+            counted.unpersist()
+        finally:
+            moves.unpersist()
+
+    writer = deliver_once(records).writeStream.foreachBatch(handle)
+    return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))
+
+
+# ---------------------------------------------------------------- groups and sessions that go on over batches
+
+class AccessWindows:
+    """The tables of ``access_windows_stream_job``: full groups, the group that
+    each domain and the whole log have open, and all sessions so far."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.groups = KeyedTable(spark, f"{root}/groups", ["kind", "domain", "group_no"])
+        self.open_groups = KeyedTable(spark, f"{root}/open-groups", ["kind", "domain"])
+        self.sessions = KeyedTable(spark, f"{root}/sessions", ["session_start_ms"])
+
+
+def count_groups(rows: DataFrame, size: int, before: DataFrame | None) -> DataFrame:
+    """The groups of ``size`` consecutive rows per ``kind`` and ``domain`` that
+    ``rows`` add to, going on from the groups left open in ``before``."""
+    keys = ["kind", "domain"]
+    numbered = ordinal(rows, ["seq"], bucket=row_bucket("seq"), keys=keys, name="_pos")
+    same = F.col("kind").eqNullSafe(F.col("_kind")) & F.col("domain").eqNullSafe(F.col("_domain"))
+    if before is None:
+        carried = numbered.withColumn("_done", F.lit(0))
+    else:
+        done = (F.col("group_no") - 1) * size + F.col("rows")
+        left = before.select(F.col("kind").alias("_kind"), F.col("domain").alias("_domain"), done.alias("_done"))
+        carried = numbered.join(left, same, "left").withColumn("_done", F.coalesce("_done", F.lit(0)))
+    parts = carried.groupBy(*keys, (F.floor((F.col("_done") + F.col("_pos") - 1) / size) + 1).cast("bigint").alias("group_no")).agg(
+        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.sum("traffic").alias("traffic"), F.count("*").alias("rows"))
+    if before is None:
+        return parts
+    touched = rows.select(F.col("kind").alias("_kind"), F.col("domain").alias("_domain")).distinct()
+    return parts.unionByName(before.where("rows > 0").join(touched, same, "left_semi")).groupBy(*keys, "group_no").agg(
+        F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"), F.sum("traffic").alias("traffic"), F.sum("rows").alias("rows"))
+
+
+def joined_sessions(intervals: DataFrame, gap_ms: int) -> DataFrame:
+    """Joins sessions ``(session_start_ms, last_ms, traffic, rows, old)`` that
+    lie no more than ``gap_ms`` apart."""
+    order, hour = ["session_start_ms", "last_ms", "old"], F.floor(F.col("session_start_ms") / 3_600_000)
+    reach = running_aggregates(intervals, order, {"_reach": Running(F.col("last_ms"), "max", inclusive=False)}, bucket=hour)
+    starts = F.when(F.col("_reach").isNull() | (F.col("session_start_ms") - F.col("_reach") > gap_ms), F.col("session_start_ms"))
+    whole = running_aggregates(reach.withColumn("_start", starts), order, {"_session": Running(F.col("_start"), "max")}, bucket=hour)
+    return whole.groupBy(F.col("_session").alias("session_start_ms")).agg(
+        F.max("last_ms").alias("last_ms"), F.sum("traffic").alias("traffic"), F.sum("rows").alias("rows"))
+
+
+def access_windows_stream_job(
+    lines: DataFrame, tables: AccessWindows, checkpoint: str, size: int = 5, gap_ms: int = 5_000, **trigger
+) -> StreamingQuery:
+    """Traffic per ``size`` rows of a domain, per ``size`` rows of the log and
+    per session of activity, for lines that arrive in ``seq`` order.
+
+    A group or session that a batch leaves open is read by the next.  Rows may
+    be late by any time: they extend a session or join two, whose rows are then
+    replaced.  Only sessions near the batch's times are read."""
+    from rillet.plans.access import parse_access_lines, valid_rows
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        configure(batch.sparkSession)
+        rows = valid_rows(parse_access_lines(batch)).select("seq", "domain", "time", "traffic").persist()
+        try:
+            low, high = rows.agg(F.min("time"), F.max("time")).first()
+            if low is None:
+                return
+            both = rows.select(F.lit("domain").alias("kind"), "domain", "seq", "traffic").unionByName(
+                rows.select(F.lit("log").alias("kind"), F.lit(None).cast("string").alias("domain"), "seq", "traffic"))
+            groups = count_groups(both, size, tables.open_groups.current(before_batch=batch_id)).persist()
+            full = F.col("rows") == size
+            tables.groups.write(groups.where(full), batch_id)
+            last = latest_per_key(groups, ["kind", "domain"], ["group_no"])
+            tables.open_groups.write(last.select(
+                "kind", "domain", (F.col("group_no") + full.cast("int")).alias("group_no"), "first_seq", "last_seq", "traffic",
+                F.when(full, 0).otherwise(F.col("rows")).alias("rows")), batch_id)
+            groups.unpersist()
+
+            tagged = sessions(rows, "time", gap_ms, ["time", "seq"], bucket=F.floor(F.col("time") / 3_600_000))
+            new = tagged.groupBy("session_start_ms").agg(
+                F.max("time").alias("last_ms"), F.sum("traffic").alias("traffic"), F.count("*").alias("rows")).withColumn("old", F.lit(False))
+            before = tables.sessions.current(before_batch=batch_id)
+            if before is None:
+                tables.sessions.write(new.drop("old"), batch_id)
+                return
+            near = before.where((F.col("last_ms") >= low - gap_ms) & (F.col("session_start_ms") <= high + gap_ms)).withColumn("old", F.lit(True))
+            joined = joined_sessions(new.unionByName(near), gap_ms).withColumn(DELETED_COLUMN, F.lit(False))
+            gone = near.drop("old").join(joined.select("session_start_ms"), "session_start_ms", "left_anti").withColumn(DELETED_COLUMN, F.lit(True))
+            tables.sessions.write(joined.unionByName(gone), batch_id, deleted=F.col(DELETED_COLUMN))
+        finally:
+            rows.unpersist()
+
+    writer = lines.writeStream.foreachBatch(handle)
+    return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))
+
+
 # ---------------------------------------------------------------- event time with a side output
 
 def window_sums_stream_job(

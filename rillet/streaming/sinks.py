@@ -3,11 +3,14 @@
 ``KeyedTable`` stores the rows each micro-batch upserts (or deletes) under
 their batch number, as one partition of a change table written with dynamic
 partition overwrite.  The current table is the latest row per key over all
-committed batches (``latest_per_key``), with deletes applied; ``compact``
-folds it into a snapshot partitioned as the caller asks.
-
-* A replayed batch overwrites only its own partition: idempotent.
-* Writing costs the size of the batch, never the size of the table.
+committed batches (``latest_per_key``), with deletes applied.  Every few batches
+it is kept as a snapshot, so that a reader takes the newest snapshot and the
+batches after it; ``compact`` writes one partitioned as the caller asks.
+
+* A replayed batch overwrites only its own partition, and reads the snapshot
+  that came before it: idempotent.
+* Writing costs the size of the batch, and that of the table once in
+  ``snapshot_every`` batches.
 * Readers see only committed files (Spark's file commit protocol).
 * A key whose partition column (e.g. its day) changes moves with its newest
   row; the snapshot lists it under the new value only.
@@ -18,6 +21,7 @@ where it is installed; this table gives the same results with plain files.
 
 from __future__ import annotations
 
+import uuid
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +34,44 @@ BATCH_COLUMN = "commit_batch"
 DELETED_COLUMN = "is_deleted"
 
 
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+class Versions:
+    """Whole versions of a table, of which readers see the newest.
+
+    Each version is written to a folder of its own.  Only when it is complete
+    does a row in a small log name it, a single file that appears at once.  A run
+    that fails leaves the version before it in place, and readers that have
+    opened one keep it.  Old folders stay until their owner clears them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def add(self, rows: DataFrame, number: int) -> None:
+        folder = f"version-{number}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        entry = self.spark.createDataFrame([(int(number), folder)], "number long, folder string")
+        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+
+    def newest(self, before: int | None = None) -> tuple[int, DataFrame] | None:
+        """The greatest number (below ``before``) and its version."""
+        log = read_if_there(self.spark, f"{self.path}/log")
+        if log is None:
+            return None
+        if before is not None:
+            log = log.where(F.col("number") < before)
+        number, folder = log.agg(F.max("number"), F.max_by("folder", F.struct("number", "folder"))).first()
+        return None if folder is None else (number, self.spark.read.parquet(f"{self.path}/{folder}"))
+
+
 class KeyedTable:
     def __init__(
         self,
@@ -39,6 +81,7 @@ class KeyedTable:
         order: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         order_across_batches: bool = False,
+        snapshot_every: int = 10,
     ):
         """``order`` breaks ties inside a batch; with ``order_across_batches``
         it decides across batches too (e.g. the greatest order time wins even
@@ -49,6 +92,8 @@ class KeyedTable:
         self.order = list(order)
         self.partition_by = list(partition_by)
         self.order_across_batches = order_across_batches
+        self.snapshot_every = snapshot_every
+        self.snapshots = Versions(spark, f"{self.path}/snapshots")
 
     @property
     def changes_path(self) -> str:
@@ -65,26 +110,31 @@ class KeyedTable:
             .partitionBy(BATCH_COLUMN)
             .parquet(self.changes_path)
         )
+        if (int(batch_id) + 1) % self.snapshot_every == 0:
+            self.snapshots.add(self._latest(int(batch_id) + 1), int(batch_id))
 
     def changes(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.changes_path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+        found = read_if_there(self.spark, self.changes_path)
+        return None if found is None else found.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint"))
 
-    def current(self, before_batch: int | None = None) -> DataFrame | None:
-        """The table after all committed batches (or those before ``before_batch``)."""
+    def _latest(self, before_batch: int | None) -> DataFrame | None:
+        """The latest row per key, deletes included, from the newest snapshot
+        and the batches after it."""
         ch = self.changes()
         if ch is None:
             return None
         if before_batch is not None:
             ch = ch.where(F.col(BATCH_COLUMN) < F.lit(int(before_batch)))
-        values = [c for c in ch.columns if c not in (BATCH_COLUMN,)]
+        snapshot = self.snapshots.newest(before_batch)
+        if snapshot is not None:
+            ch = ch.where(F.col(BATCH_COLUMN) > F.lit(snapshot[0])).unionByName(snapshot[1])
         ordering = [*self.order, BATCH_COLUMN] if self.order_across_batches else [BATCH_COLUMN, *self.order]
-        latest = latest_per_key(ch, self.keys, ordering, values)
-        return latest.where(~F.col(DELETED_COLUMN)).drop(DELETED_COLUMN)
+        return latest_per_key(ch, self.keys, ordering, ch.columns)
+
+    def current(self, before_batch: int | None = None) -> DataFrame | None:
+        """The table after all committed batches (or those before ``before_batch``)."""
+        latest = self._latest(before_batch)
+        return None if latest is None else latest.where(~F.col(DELETED_COLUMN)).drop(DELETED_COLUMN, BATCH_COLUMN)
 
     def compact(self, snapshot_path: str) -> DataFrame:
         """Write the current table as a snapshot partitioned by ``partition_by``."""
@@ -164,10 +214,18 @@ def publish_to_topic(df: DataFrame, servers: str, topic: str | None = None, opti
     w.save()
 
 
-def publish_atomically(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """All or nothing: files are committed only when the whole job succeeds,
-    so readers never see part of a failed write."""
-    df.write.mode("overwrite").format(fmt).save(path)
+def publish_atomically(df: DataFrame, path: str) -> None:
+    """Replaces the table published at ``path`` as a whole: readers of
+    ``published`` see the old rows until all new ones are written."""
+    versions = Versions(df.sparkSession, path)
+    before = versions.newest()
+    versions.add(df, 0 if before is None else before[0] + 1)
+
+
+def published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table last published at ``path``, if any."""
+    newest = Versions(spark, path).newest()
+    return None if newest is None else newest[1]
 
 
 def insert_select(spark: SparkSession, target: str, query: str) -> None:

@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from rillet.operators import udx
@@ -131,7 +133,7 @@ def test_maintenance_jobs(spark, small_dir):
 
 def test_topic_helpers_and_views(spark, small_dir):
     from rillet.sources import topics
-    from rillet.streaming.sinks import insert_select, publish_atomically
+    from rillet.streaming.sinks import insert_select, publish_atomically, published
 
     records = spark.read.parquet(f"{small_dir}/order_messages.parquet")
     one = topics.assigned_partitions(records, "orders", [0])
@@ -153,8 +155,11 @@ def test_topic_helpers_and_views(spark, small_dir):
 
     out = tempfile.mkdtemp(prefix="atomic-") + "/t"
     publish_atomically(people, out)
+    with pytest.raises(Exception):
+        publish_atomically(people.selectExpr("raise_error('made to fail') name"), out)
+    published(spark, out).createOrReplaceTempView("people_published")
     spark.sql(f"CREATE TABLE people_copy (id int, name string, age int) USING parquet LOCATION '{tempfile.mkdtemp()}/c'")
-    insert_select(spark, "people_copy", f"SELECT * FROM parquet.`{out}`")
+    insert_select(spark, "people_copy", "SELECT * FROM people_published")
     assert spark.table("people_copy").count() == 1
     spark.sql("DROP TABLE people_copy")
 
