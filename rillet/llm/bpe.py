@@ -34,7 +34,7 @@ from rillet.session import ship_package
 from rillet.sources.tables import read_table
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 1 << 19  # pieces that a worker keeps with their ids
+REMEMBERED = 1 << 18  # pieces that a worker keeps with their ids
 NEVER = 1 << 31
 TEXTS_AT_ONCE = 256
 
@@ -124,6 +124,11 @@ class Codec:
         """The ids of ``text`` as unsigned 32-bit integers of this machine."""
         return b"".join(map(self.encode_piece, self.pieces(text)))
 
+    def forget(self) -> None:
+        """Drops what was remembered of the texts so far."""
+        self.encode_piece.cache_clear()
+        self.pairs.clear()
+
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
@@ -154,12 +159,15 @@ def each_text(docs: DataFrame, ranks: str, text_col: str, columns: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(SparkFiles.get(name))
-        for batch in batches:
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                made = zip(*(work(own, text.as_py()) for text in part.column("text")), strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc"), *(pa.array(m, f.type) for m, f in zip(made, types, strict=True))], ["doc", *types.names])
+        try:
+            for batch in batches:
+                for start in range(0, len(batch), TEXTS_AT_ONCE):
+                    part = batch.slice(start, TEXTS_AT_ONCE)
+                    made = zip(*(work(own, text.as_py()) for text in part.column("text")), strict=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("doc"), *(pa.array(m, f.type) for m, f in zip(made, types, strict=True))], ["doc", *types.names])
+        finally:
+            own.forget()  # the worker may go on to other work, which needs the memory
 
     return rows.mapInArrow(run, schema)
 
