@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.time import ms_to_timestamp
-from rillet.plans.changes import TOPIC_PREFIX
+from rillet.plans.changes import SKU, TOPIC_PREFIX
 from rillet.session import configure, new_work_path, ship_package
 from rillet.streaming.jobs import (
     AccessWindows, StatusChangelog, access_windows_stream_job, run_until_done, status_changelog_job, table_stream,
@@ -15,7 +15,7 @@ from rillet.streaming.jobs import (
 )
 from rillet.sources.tables import read_table
 from rillet.streaming.sinks import KeyedTable
-from rillet.streaming.warehouse import WarehouseTables, warehouse_stream_job
+from rillet.streaming.warehouse import WarehouseTables, history_job, warehouse_stream_job
 
 # Up to which midnight (UTC) each cut of a replay reads details and orders; the last reads everything.
 REPLAY_CUTS = [("2026-06-03", "2026-06-02"), ("2026-06-04", "2026-06-05"), ("2026-06-06", "2026-06-05")]
@@ -88,3 +88,12 @@ def warehouse_stream_consistency(spark: SparkSession, data_dir: str) -> DataFram
         detail.unionByName(report, allowMissingColumns=True).write.parquet(f"{work}/layers/cut={number}")
     return spark.read.parquet(f"{work}/layers").select(
         "cut", "layer", "id", "order_id", "user_id", "dt", "province_id", "amount", "details", "orders")
+
+
+def sku_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each SKU with its period of validity."""
+    configure(spark)
+    work = new_work_path(spark, "sku-history")
+    table = KeyedTable(spark, f"{work}/history", ["key", "version"])
+    run_until_done(history_job(table_stream(spark, data_dir, "db_changes"), table, f"{work}/checkpoint", TOPIC_PREFIX + "dim_sku", SKU))
+    return table.current().select("id", "version", "name", "category", "price", "valid_from", "valid_to")

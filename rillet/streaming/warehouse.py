@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.time import ms_to_timestamp, zone_day
-from rillet.operators.cdc import change_rows, decode_changes
+from rillet.operators.cdc import change_rows, decode_changes, typed_changes
+from rillet.operators.keyed import latest_per_key
+from rillet.operators.ordered import Running, running_aggregates
 from rillet.plans.changes import DETAIL, ORDER, SKU, TOPIC_PREFIX, WAREHOUSE_ZONE, join_details, province_daily_sales
 from rillet.session import configure
 from rillet.sources.tables import topic_records
@@ -134,3 +136,52 @@ def warehouse_stream_job(records: DataFrame, tables: WarehouseTables, checkpoint
     """Keep all warehouse layers current while the change feed streams in."""
     writer = records.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(tables, batch, batch_id))
     return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))
+
+
+def history_job(records: DataFrame, table: KeyedTable, checkpoint: str, topic: str, spec, **trigger) -> StreamingQuery:
+    """Every version of each row of ``topic`` with its period of validity.
+
+    ``table`` is keyed by (key, version).  A change opens a version if its
+    columns of ``spec`` differ from those in force; the version before ends at
+    that moment, or when the row is deleted.  Each batch goes on from the last
+    version of the keys that it touches; changes up to its offset are known."""
+    names = [name for name, _, _ in spec]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        configure(batch.sparkSession)
+        changes = decode_changes(topic_records(batch.where(F.col("topic") == topic)))
+        new = typed_changes(changes, spec).select(
+            "key", "offset", "record_time", *names, (F.col("op") == "d").alias("gone"), F.lit(False).alias("old"), F.lit(0).alias("version"),
+            F.lit(None).cast("timestamp").alias("valid_from"))
+        before = table.current(before_batch=batch_id)
+        if before is not None:
+            last = latest_per_key(before.join(new.select("key").distinct(), "key", "left_semi"), ["key"], ["version"])
+            known = last.select(F.col("key").alias("_key"), F.col("last_offset"))
+            new = new.join(known, F.col("key") == F.col("_key"), "left").where(
+                F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset"))).drop("_key", "last_offset")
+            new = new.unionByName(last.select(
+                "key", F.col("last_offset").alias("offset"), F.coalesce("valid_to", "valid_from").alias("record_time"), *names,
+                F.col("valid_to").isNotNull().alias("gone"), F.lit(True).alias("old"), "version", "valid_from"))
+
+        stretch = F.floor(F.col("offset") / (1 << 20))
+        image = F.struct("offset", "gone", *names)
+        seen = running_aggregates(new, ["offset"], {"was": Running(image, "max", inclusive=False)}, bucket=stretch, keys=["key"])
+        in_force = F.coalesce(~F.col("was.gone"), F.lit(False))
+        same = F.struct(*names).eqNullSafe(F.struct(*[F.col(f"was.{name}") for name in names]))
+        turns = seen.where(F.col("old") | F.when(F.col("gone"), in_force).otherwise(~in_force | ~same))
+        opens = F.when(F.col("old"), F.col("version")).otherwise((~F.col("gone")).cast("int"))
+        numbered = running_aggregates(turns.withColumn("opens", opens), ["offset"], {
+            "turn": Running(F.lit(1)), "number": Running(F.col("opens"))}, bucket=stretch, keys=["key"]).persist()
+        try:
+            ends = numbered.select(F.col("key").alias("_key"), (F.col("turn") - 1).alias("_turn"), F.col("record_time").alias("ends"),
+                                   F.when(F.col("gone"), F.col("offset")).alias("end_offset"))
+            # A deleted row's last version is known to have ended; nothing about it changes.
+            versions = numbered.where(~F.col("gone")).join(ends, (F.col("key") == F.col("_key")) & (F.col("turn") == F.col("_turn")), "left")
+            table.write(versions.select(
+                "key", F.col("number").cast("int").alias("version"), *names, F.coalesce("valid_from", "record_time").alias("valid_from"),
+                F.col("ends").alias("valid_to"), F.coalesce("end_offset", "offset").alias("last_offset")), batch_id)
+        finally:
+            numbered.unpersist()
+
+    writer = records.writeStream.foreachBatch(handle)
+    return _start(writer, checkpoint, trigger.get("available_now", True), trigger.get("processing_time"))
