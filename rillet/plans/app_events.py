@@ -3,7 +3,7 @@ users, per-user counts, repeatable user samples and a unified activity feed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.json import (
@@ -12,6 +12,7 @@ from rillet.functions.json import (
 from rillet.functions.net import ipv4_to_long
 from rillet.functions.time import day_string, hour_string, utc_date
 from rillet.operators.joins import range_lookup
+from rillet.operators.ordered import Running, running_aggregates
 from rillet.plans.live import live_event_decode
 from rillet.session import configure
 from rillet.sources.tables import read_table, record_id, record_text, topic_records
@@ -95,15 +96,15 @@ def hourly_startups_by_province(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def user_events(records: DataFrame) -> DataFrame:
+def user_events(records: DataFrame, *more: Column) -> DataFrame:
     """Object records with a string uid, each once: ``partition, offset,
-    uid, has_ip`` (ip is a JSON string, even empty) and ``time_ms`` (a JSON
-    integer or digit string, else NULL)."""
+    uid, has_ip`` (ip is a JSON string, even empty), ``time_ms`` (a JSON
+    integer or digit string, else NULL) and ``more`` columns."""
     objs = records.where(F.col("_v").isNotNull()).select(
         "topic", "partition", "offset",
         strict_string_field("_v", "uid").alias("uid"),
         is_string(field("_v", "ip")).alias("has_ip"),
-        integer_or_digits("_v", "time").alias("time_ms"),
+        integer_or_digits("_v", "time").alias("time_ms"), *more,
     )
     return once(objs.where(F.col("uid").isNotNull()))
 
@@ -122,6 +123,47 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.groupBy(utc_date("_t").alias("day")).agg(F.count_distinct("uid").alias("users"))
 
 
+FUNNEL = {"startup": "started", "browse": "browsed", "cart": "carted", "pay": "paid"}
+
+
+def funnel_steps(events: DataFrame) -> DataFrame:
+    """How many users reached each step of the day's funnel in order, from rows
+    of ``uid, time_ms, event``.
+
+    An event counts if one of the step before it counts and is not later.  That
+    is a running maximum per step, so a user with very many events is spread
+    over the hours of the day."""
+    step = F.array_position(F.array(*map(F.lit, FUNNEL)), F.col("event"))
+    rows = events.withColumn("day", utc_date("time_ms")).withColumn("step", step).where("step > 0").select(
+        "uid", "day", "time_ms", "step", (F.col("step") == 1).alias("counts")).distinct()
+    for number in range(2, len(FUNNEL) + 1):
+        reached = F.when(F.col("counts") & (F.col("step") == number - 1), 1)
+        rows = running_aggregates(rows, ["time_ms", "step"], {"reached": Running(reached, "max")}, keys=["uid", "day"],
+                                  bucket=F.floor(F.col("time_ms") / 3_600_000))
+        rows = rows.withColumn("counts", F.col("counts") | ((F.col("step") == number) & F.col("reached").isNotNull())).drop("reached")
+    furthest = rows.where("counts").groupBy("day", "uid").agg(F.max("step").alias("step"))
+    return furthest.groupBy("day").agg(*[F.count(F.when(F.col("step") >= i, 1)).alias(name) for i, name in enumerate(FUNNEL.values(), 1)])
+
+
+def purchase_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many users went from startup to browsing, to the cart and
+    to payment, in that order."""
+    events = user_events(app_records(spark, data_dir), strict_string_field("_v", "event").alias("event"))
+    return funnel_steps(events.where(F.col("time_ms").isNotNull()))
+
+
+def app_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the users first seen on each day, how many were active again on each
+    later day."""
+    events = user_events(app_records(spark, data_dir)).where(F.col("time_ms").isNotNull())
+    days = events.groupBy("uid").agg(F.collect_set(utc_date("time_ms")).alias("days"))  # no longer than the time span
+    active = days.select(F.array_min("days").alias("cohort_day"), F.explode("days").alias("day")).groupBy("cohort_day", "day").agg(
+        F.count("*").alias("users"))
+    later = F.date_diff("day", "cohort_day")
+    cohort = F.max(F.when(later == 0, F.col("users"))).over(Window.partitionBy("cohort_day"))
+    return active.select("cohort_day", later.alias("days_later"), cohort.alias("cohort_users"), "users")
+
+
 def in_sample(uid, buckets: int = SAMPLE_BUCKETS):
     """A uid is in the sample when the first 8 hex digits of its MD5, as a
     number, are 0 modulo ``buckets``: a fixed function of the uid alone."""
