@@ -84,8 +84,8 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     struct ``dedup`` has ``keep_id``, ``group_size``, ``kept`` and
     ``text_sha256``.
 
-    The text crosses the network once, to meet the text it may repeat; a
-    digest with very many rows is split by adaptive execution.
+    Texts are shuffled twice: to find the one of each digest that stays, and to
+    meet it.  A digest with very many rows is split by adaptive execution.
     """
     spark = docs.sparkSession
     docs = stored(docs)
