@@ -8,7 +8,7 @@ gives NULL instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _JSON_WS_OBJECT_START = r"^[ \t\r\n]*\{"
@@ -25,7 +25,14 @@ def parse_json(text: str | Column) -> Column:
 
     The parser stops after the first value, so the text is read as the first
     of two array items: anything that follows it displaces the second."""
-    both = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_END}"]')))
+    return _before_end(_with_end(_col(text)))
+
+
+def _with_end(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
+def _before_end(both: Column) -> Column:
     return F.when(F.try_variant_get(both, "$[1]", "string") == _END, F.try_variant_get(both, "$[0]", "variant"))
 
 
@@ -35,6 +42,17 @@ def parse_json_object(text: str | Column) -> Column:
     return F.when(t.rlike(_JSON_WS_OBJECT_START), parse_json(t))
 
 
+def with_json_object(rows: DataFrame, text: str | Column, name: str = "_v") -> DataFrame:
+    """``rows`` with the JSON object of ``text`` as a variant column, NULL where
+    the text holds none.  Each text is parsed once, however many fields and
+    filters read the column: they aren't merged into a column that ``explode``
+    makes, as they are into a plain expression."""
+    t = _col(text)
+    both = F.when(t.rlike(_JSON_WS_OBJECT_START), _with_end(t))
+    parsed = rows.select("*", F.explode(F.array(both)).alias("_both"))
+    return parsed.select(*rows.columns, F.explode(F.array(_before_end(F.col("_both")))).alias(name))
+
+
 def path_of(key: str) -> str:
     """Variant path of one top-level key; a dot inside a key is literal."""
     return "$['" + key.replace("'", "\\'") + "']"
@@ -114,9 +132,8 @@ def json_text(variant: Column, null_as: str | None = None) -> Column:
     return F.when(is_null_or_absent(variant), F.lit(null_as)).otherwise(text)
 
 
-def json_field_or_empty(text: str | Column, key: str) -> Column:
+def json_field_or_empty(v: str | Column, key: str) -> Column:
     """One top-level field as text: its string value, ``''`` when the key is
     absent, NULL when it holds null or a non-string value."""
-    v = parse_json_object(text)
     f = field(v, key)
     return F.when(f.isNull(), F.lit("")).when(is_string(f), F.try_variant_get(f, "$", "string"))

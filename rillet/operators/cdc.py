@@ -13,7 +13,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.functions.json import field, json_text, parse_json_object, strict_string_field, string_field
+from rillet.functions.json import field, json_text, strict_string_field, string_field, with_json_object
 from rillet.operators.keyed import apply_changes, latest_per_key
 from rillet.sources.tables import record_text, topic_records
 
@@ -35,13 +35,12 @@ def decode_changes(records: DataFrame) -> DataFrame:
     ``key`` is the id of the after image, or of the before image for a
     delete, as text."""
     parts = F.split(F.col("topic"), r"\.", -1)
-    v = parse_json_object(record_text("value"))
-    base = records.where(F.col("value").isNotNull()).select(
+    base = with_json_object(records.where(F.col("value").isNotNull()).select(
         "topic", "partition", "offset", F.col("timestamp").alias("record_time"),
         F.try_element_at(parts, F.lit(2)).alias("db"),
         F.try_element_at(parts, F.lit(3)).alias("table"),
-        v.alias("_v"),
-    ).where(F.col("_v").isNotNull())
+        "value",
+    ), record_text("value")).where(F.col("_v").isNotNull())
     op = strict_string_field("_v", "op")
     before = field("_v", "before")
     after = field("_v", "after")

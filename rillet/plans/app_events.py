@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.json import (
-    integer_or_digits, is_string, field, parse_json_object, strict_string_field, string_field,
+    integer_or_digits, is_string, field, strict_string_field, string_field, with_json_object,
 )
 from rillet.functions.net import ipv4_to_long
 from rillet.functions.time import day_string, hour_string, utc_date
@@ -29,7 +29,7 @@ def app_records(spark: SparkSession, data_dir: str) -> DataFrame:
     shuffle carries only those fields."""
     configure(spark)
     r = read_table(spark, data_dir, "app_event_records")
-    return r.withColumn("_text", record_text("value")).withColumn("_v", parse_json_object(F.col("_text")))
+    return with_json_object(r.withColumn("_text", record_text("value")), "_text")
 
 
 def once(projected: DataFrame) -> DataFrame:

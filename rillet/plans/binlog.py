@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.json import parse_json_object, strict_string_field
+from rillet.functions.json import strict_string_field, with_json_object
 from rillet.functions.text import snake_to_camel
 from rillet.operators.keyed import apply_changes
 from rillet.session import configure
@@ -15,8 +15,7 @@ from rillet.sources.tables import read_table, record_text, topic_records
 def binlog_messages(records: DataFrame) -> DataFrame:
     """Object messages -> ``partition, offset, database, table, type, data``
     with ``data`` an array of string maps (one per row)."""
-    v = parse_json_object(record_text("value"))
-    r = records.select("partition", "offset", v.alias("_v")).where(F.col("_v").isNotNull())
+    r = with_json_object(records.select("partition", "offset", "value"), record_text("value")).where(F.col("_v").isNotNull())
     return r.select(
         "partition", "offset",
         strict_string_field("_v", "database").alias("database"),

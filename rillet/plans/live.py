@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.json import integer_or_digits, parse_json_object, string_field
+from rillet.functions.json import integer_or_digits, string_field, with_json_object
 from rillet.functions.time import ms_to_timestamp
 from rillet.operators.ordered import Running, ordered_concat, running_aggregates, time_bucket
 from rillet.operators.windows import windowed_aggregate
@@ -28,9 +28,9 @@ def decode_live_events(records: DataFrame) -> DataFrame:
     """Records whose value is a JSON object -> typed live events, each record
     once.  ``event_ms`` accepts a JSON integer or a string of digits.  Fields
     are extracted before copies are dropped, so only they are shuffled."""
-    v = parse_json_object(record_text("value"))
+    kept = records.select("topic", "partition", "offset", F.col("timestamp").alias("record_time"), "value")
     fields = (
-        records.select("topic", "partition", "offset", F.col("timestamp").alias("record_time"), v.alias("_v"))
+        with_json_object(kept, record_text("value"))
         .where(F.col("_v").isNotNull())
         .select(
             "topic", "partition", "offset", "record_time",

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.json import field, is_integer, lenient_number, parse_json_object, strict_string_field
+from rillet.functions.json import field, is_integer, lenient_number, strict_string_field, with_json_object
 from rillet.functions.numbers import exact_money_sum
 from rillet.operators.keyed import latest_per_key
 from rillet.session import configure
@@ -20,8 +20,7 @@ def order_fields(records: DataFrame, *keep: str) -> DataFrame:
     wrong-typed fields become NULL; money accepts a number or a numeric string,
     status an integer.  Rows without an id or whose ts is not exactly 17 digits
     are dropped."""
-    v = parse_json_object(record_text("value"))
-    r = records.select("topic", "partition", "offset", *keep, v.alias("_v")).where(F.col("_v").isNotNull())
+    r = with_json_object(records, record_text("value")).where(F.col("_v").isNotNull())
     status = F.when(is_integer(field("_v", "status")), F.try_variant_get("_v", "$.status", "int"))
     parsed = r.select(
         "topic", "partition", "offset", *keep,

@@ -276,12 +276,12 @@ def startup_etl_stream_job(
     deduplicated startup table keyed by record id.  A replayed batch rewrites
     the same ids, so each id is held once however often the job reruns."""
     from rillet.plans.app_events import malformed_records, startup_events
-    from rillet.functions.json import parse_json_object
+    from rillet.functions.json import with_json_object
     from rillet.sources.tables import record_text
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         configure(batch.sparkSession)
-        r = batch.withColumn("_text", record_text("value")).withColumn("_v", parse_json_object(F.col("_text"))).persist()
+        r = with_json_object(batch.withColumn("_text", record_text("value")), "_text").persist()
         try:
             quarantine.write(malformed_records(r), batch_id)
             table.write(startup_events(r, ip_ranges), batch_id)

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from rillet.operators.tables import partitioned_write
-from rillet.plans import access, app_events, changes, live, orders, visits, words
+from rillet.plans import access, app_events, binlog, changes, live, orders, visits, words
 
 
 def plan_text(df, mode="formatted"):
@@ -34,6 +34,15 @@ def test_no_python_evaluation(spark, small_dir, job):
     assert not any(node in text for node in PYTHON_NODES)
 
 
+@pytest.mark.parametrize("job", [
+    visits.json_field_extract, visits.max_money_per_os, app_events.daily_active_users, live.live_event_decode,
+    orders.order_ingest_keyed, changes.ods_sku, binlog.binlog_row_maps,
+], ids=lambda job: job.__name__)
+def test_each_record_is_parsed_once(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
+    assert len(re.findall("parse_?json", plan, re.IGNORECASE)) == 1
+
+
 def top_join(text):
     """The first join in the printed tree: the one that sees the facts."""
     return next(line for line in text.splitlines() if "Join" in line)

@@ -268,7 +268,7 @@ def test_processing_time_clock(spark):
 def test_text_after_a_json_value_is_malformed(spark):
     from pyspark.sql import functions as F
 
-    from rillet.functions.json import parse_json_object
+    from rillet.functions.json import parse_json_object, with_json_object
     from rillet.functions.net import ipv4_to_long
     from rillet.functions.text import split_dropping_trailing
 
@@ -276,5 +276,7 @@ def test_text_after_a_json_value_is_malformed(spark):
     texts = ['{"a":1}', ' {"a":1} ', '{"a":1} junk', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', "[1]", "", None]
     df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
     assert [r[0] for r in df.where(parse_json_object("t").isNotNull()).orderBy("i").collect()] == [0, 1]
+    assert [r[0] for r in with_json_object(df, "t").where("_v is not null").orderBy("i").collect()] == [0, 1]
+    assert with_json_object(df, "t").count() == len(texts)
     row = spark.range(1).select(ipv4_to_long(F.lit("1.2.3.4\n")), F.size(split_dropping_trailing(F.lit("a,,\n"), ","))).first()
     assert tuple(row) == (None, 3)
