@@ -10,11 +10,12 @@ all runs of ``BLOCK`` words, at every place of every document, are looked up
 among them.  Around the hits, where alone a window can repeat, the windows
 themselves are compared, which extends each hit to the whole exact repeat.
 
-Both look-ups deal hashes out to buckets, packed by the thousand.  A group of
+Both look-ups deal hashes out to buckets, packed by the thousand.  A chunk of
 documents first settles what repeats within itself and sends on one place for
-each hash, so a passage that very many documents share stays small.  Blocks
-are compared by 32 bits within a bucket, where a false hit costs only time;
-windows by 64 bits.
+each hash, so a passage that very many documents share stays small.  Buckets
+answer a chunk, not each of its documents, and the answers meet again by chunk.
+Blocks are compared by 32 bits within a bucket, where a false hit costs only
+time; windows by 64 bits.
 
 Words are runs of anything but ASCII white space.  A null text has none.  Null
 ids come last, and rows that repeat both id and text are one document.
@@ -36,9 +37,11 @@ from rillet.sources.tables import read_table
 WINDOW = 20
 BLOCK = 10  # at most (WINDOW + 1) // 2, or a window might hold no whole block
 CHUNK = 1_000_000  # words that a task handles at a time
-BUCKET = 8_000_000  # words whose hashes meet in one bucket
+BUCKETS = 64  # that the hashes are dealt to, or more if these would hold over
+BUCKET = 8_000_000  # words each
 NO_ID = (1 << 63) - 1
-PACKED = "bucket int, ids binary, marks binary, counts binary, low binary, high binary, keys binary, flags binary"
+PACKED = "chunk long, bucket int, at binary, keys binary, flags binary, ids binary, places binary, marks binary, lengths binary"
+ANSWERS = "chunk long, at binary, ids binary, marks binary, lengths binary"
 PLACES = "id long, mark long, places binary"
 
 
@@ -73,21 +76,14 @@ class Chunk:
         return at, (total ^ (total >> np.uint64(29)))[at]
 
 
-def pack(chunk: Chunk, at: np.ndarray, keys: np.ndarray, flags: np.ndarray, settled: np.ndarray, buckets: int, wide: bool) -> Iterator[list]:
-    """Rows for the buckets of ``keys``; ``settled`` places only pass through."""
-    bucket = (keys >> np.uint64(40)) % np.uint64(buckets)
-    for kind, chosen in ((0, ~settled), (2, settled)):
-        own, at_own, keys_own, flags_own = bucket[chosen], at[chosen], keys[chosen], flags[chosen]
-        order = np.lexsort((at_own, own))  # documents follow each other in a bucket
-        ends = np.searchsorted(own[order], np.arange(buckets + 1, dtype=np.uint64))
-        for b in np.flatnonzero(np.diff(ends)):
-            part = order[ends[b]:ends[b + 1]]
-            docs, counts = np.unique(chunk.doc[at_own[part]], return_counts=True)
-            place = chunk.place[at_own[part]].astype(np.uint32)
-            sent = keys_own[part] if wide else (keys_own[part] & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-            yield [int(b), chunk.ids[docs].tobytes(), chunk.marks[docs].tobytes(), counts.astype(np.uint32).tobytes(),
-                   place.astype(np.uint16).tobytes(), (place >> 16).astype(np.uint16).tobytes(),
-                   b"" if kind else sent.tobytes(), np.packbits(flags_own[part]).tobytes() if kind == 0 else b""]
+def planes(numbers: np.ndarray) -> bytes:
+    """The first bytes of all ``numbers``, then their second ones, and so on:
+    the higher ones hardly change, so that they take little room once compressed."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
@@ -104,10 +100,6 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield docs
 
 
-def wide_places(row: dict) -> np.ndarray:
-    return np.frombuffer(row["low"], np.uint16) + (np.frombuffer(row["high"], np.uint16).astype(np.uint32) << 16)
-
-
 def rows_batch(rows: list[list], names: str) -> pa.RecordBatch:
     fields = [f.split() for f in names.split(", ")]
     types = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "string": pa.string()}
@@ -121,13 +113,22 @@ def by_key(keys: np.ndarray, *then: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return order, np.flatnonzero(np.append(np.ones(min(1, len(keys)), bool), ordered[1:] != ordered[:-1]))
 
 
-def look_up(rows: DataFrame, buckets: int, wide: bool, runs: Callable[[Chunk, list[tuple]], tuple]) -> DataFrame:
+def xxh64_of(*arrays: np.ndarray) -> int:
+    """A signed hash of the arrays' bytes."""
+    from xxhash import xxh64_intdigest
+
+    return int(np.uint64(xxh64_intdigest(b"".join(a.tobytes() for a in arrays))).astype(np.int64))
+
+
+def look_up(rows: DataFrame, words: int, wide: bool, runs: Callable[[Chunk, list[tuple]], tuple]) -> DataFrame:
     """``(id, mark, places)``: the places whose hash repeats.
 
     ``runs`` gives a chunk's places, hashes and flags.  With ``wide`` hashes a
     place counts if an earlier one has its hash; otherwise if any other one has
-    it and one of them is flagged.
+    it and one of them is flagged.  ``words`` is about how many there are.
     """
+    buckets = max(BUCKETS, 1 + words // BUCKET)
+
     def repeats(keys, ids, places, flags):
         order, starts = by_key(keys, ids, places) if wide else by_key(keys)
         if wide:
@@ -140,7 +141,7 @@ def look_up(rows: DataFrame, buckets: int, wide: bool, runs: Callable[[Chunk, li
         result = np.zeros(len(keys), bool)
         result[order] = found
         heads = np.zeros(len(keys), bool)
-        heads[order[starts]] = True
+        heads[order[~found] if wide else order[starts]] = True  # several rows may hold the first place
         return result, heads, order, starts
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,46 +151,61 @@ def look_up(rows: DataFrame, buckets: int, wide: bool, runs: Callable[[Chunk, li
             found, heads, order, starts = repeats(keys, chunk.ids[chunk.doc[at]], chunk.place[at], np.ones(len(at), bool))
             if len(starts):  # the first place of a hash speaks for all of them
                 flags[order[starts]] = np.logical_or.reduceat(flags[order], starts)
-            for settled, chosen in ((False, heads), (True, found)):
-                part = list(pack(chunk, at[chosen], keys[chosen], flags[chosen], np.full(chosen.sum(), settled), buckets, wide))
-                if part:
-                    yield rows_batch(part, PACKED)
+            name = xxh64_of(chunk.ids, chunk.marks)
+            made = [[name, name % buckets, planes(at[found].astype(np.uint32)), b"", b"", chunk.ids.tobytes(), b"",
+                     chunk.marks.tobytes(), chunk.lengths.tobytes()]]
+            at, keys, flags = at[heads], keys[heads], flags[heads]
+            bucket = (keys >> np.uint64(40)) % np.uint64(buckets)
+            order = np.argsort(bucket, kind="stable")
+            ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+            for b in np.flatnonzero(np.diff(ends)):
+                part = order[ends[b]:ends[b + 1]]
+                own = at[part]
+                made.append([name, int(b), planes(own.astype(np.uint32)),
+                             keys[part].tobytes() if wide else keys[part].astype(np.uint32).tobytes(), np.packbits(flags[part]).tobytes(),
+                             planes(chunk.ids[chunk.doc[own]]) if wide else b"", planes(chunk.place[own].astype(np.uint32)) if wide else b"",
+                             b"", b""])
+            yield rows_batch(made, PACKED)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blobs: list[dict] = []
         for batch in batches:
-            for row in batch.to_pylist():
-                if blobs and blobs[0]["bucket"] != row["bucket"]:
-                    yield from settle(blobs)
-                    blobs = []
-                if row["keys"]:
+            for start in range(0, len(batch), 64):
+                for row in batch.slice(start, 64).to_pylist():
+                    if not row["keys"]:  # settled within its chunk
+                        yield rows_batch([[row["chunk"], row["at"], row["ids"], row["marks"], row["lengths"]]], ANSWERS)
+                        continue
+                    if blobs and blobs[0]["bucket"] != row["bucket"]:
+                        yield settle(blobs)
+                        blobs = []
                     blobs.append(row)
-                else:
-                    yield rows_batch(list(unpack(row, np.ones(len(row["low"]) // 2, bool))), PLACES)
-        yield from settle(blobs)
-
-    def unpack(row: dict, found: np.ndarray) -> Iterator[list]:
-        ids, marks, counts = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["marks"], np.int64), np.frombuffer(row["counts"], np.uint32)
-        own = np.split(wide_places(row), np.cumsum(counts)[:-1])
-        for i, mark, places, chosen in zip(ids, marks, own, np.split(found, np.cumsum(counts)[:-1]), strict=True):
-            if chosen.any():
-                yield [int(i), int(mark), places[chosen].tobytes()]
-
-    def settle(blobs: list[dict]) -> Iterator[pa.RecordBatch]:
-        if not blobs:
-            return
-        kind = np.uint64 if wide else np.uint32
-        keys = np.concatenate([np.frombuffer(b["keys"], kind) for b in blobs])
-        places = np.concatenate([wide_places(b) for b in blobs]) if wide else None
-        ids = None if not wide else np.concatenate([np.repeat(np.frombuffer(b["ids"], np.int64), np.frombuffer(b["counts"], np.uint32)) for b in blobs])
-        sizes = [len(b["low"]) // 2 for b in blobs]
-        flags = np.concatenate([np.unpackbits(np.frombuffer(b["flags"], np.uint8), count=n).astype(bool) for b, n in zip(blobs, sizes, strict=True)])
-        found = repeats(keys, ids, places, flags)[0]
-        for blob, part in zip(blobs, np.split(found, np.cumsum(sizes)[:-1]), strict=True):
-            yield rows_batch(list(unpack(blob, part)), PLACES)
+        if blobs:
+            yield settle(blobs)
 
-    packed = rows.mapInArrow(deal, PACKED).repartition(buckets, "bucket").sortWithinPartitions("bucket")
-    return packed.mapInArrow(meet, PLACES).groupBy("id", "mark").agg(F.collect_list("places").alias("places"))
+    def settle(blobs: list[dict]) -> pa.RecordBatch:
+        kind = np.uint64 if wide else np.uint32
+        keys = [np.frombuffer(b["keys"], kind) for b in blobs]
+        flags = np.concatenate([np.unpackbits(np.frombuffer(b["flags"], np.uint8), count=len(k)).astype(bool) for b, k in zip(blobs, keys, strict=True)])
+        ids = np.concatenate([from_planes(b["ids"], np.int64) for b in blobs]) if wide else None
+        places = np.concatenate([from_planes(b["places"], np.uint32) for b in blobs]) if wide else None
+        found = np.split(repeats(np.concatenate(keys), ids, places, flags)[0], np.cumsum([len(k) for k in keys])[:-1])
+        return rows_batch([[b["chunk"], planes(from_planes(b["at"], np.uint32)[own]), b"", b"", b""]
+                           for b, own in zip(blobs, found, strict=True) if own.any()], ANSWERS)
+
+    def gather(answers: pa.Table) -> pa.Table:
+        rows = answers.to_pylist()
+        ids, marks, lengths = next([np.frombuffer(r[c], np.int64) for c in ("ids", "marks", "lengths")] for r in rows if r["ids"])
+        at = np.unique(np.concatenate([from_planes(r["at"], np.uint32) for r in rows])).astype(np.int64)
+        ends = np.cumsum(lengths)
+        doc = np.searchsorted(ends, at, side="right")
+        places = np.split((at - (ends - lengths)[doc]).astype(np.uint32), np.searchsorted(at, ends[:-1]))
+        return pa.Table.from_batches([rows_batch([[int(i), int(m), p.tobytes()] for i, m, p in zip(ids, marks, places, strict=True) if len(p)], PLACES)])
+
+    # A task that runs again must cut the same chunks, hence the order.
+    packed = rows.sortWithinPartitions("id", "mark").mapInArrow(deal, PACKED)
+    tasks = min(buckets, 1 + words // CHUNK)
+    met = packed.repartitionById(tasks, F.col("bucket") % tasks).sortWithinPartitions("bucket").mapInArrow(meet, ANSWERS)
+    return met.groupBy("chunk").applyInArrow(gather, PLACES).groupBy("id", "mark").agg(F.collect_list("places").alias("places"))
 
 
 def places_of(found: list[bytes] | None) -> np.ndarray:
@@ -201,8 +217,7 @@ def kept_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     ``kept`` are joined by single spaces."""
     ship_package(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col(id_col), F.lit(NO_ID)).cast("long").alias("id"), F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("text"))
-    letters = docs.agg(F.sum(F.char_length(text_col))).first()[0] or 0
-    buckets = 1 + letters // (6 * BUCKET)
+    size = (docs.agg(F.sum(F.char_length(text_col))).first()[0] or 0) // 6
 
     def blocks(chunk: Chunk, docs: list[tuple]) -> tuple:
         at, keys = chunk.runs(BLOCK)
@@ -236,8 +251,8 @@ def kept_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                     made.append([None if row["id"] == NO_ID else row["id"], len(words), int((~stays).sum()), kept.decode("utf-8", "replace")])
                 yield rows_batch(made, "id long, n_words long, n_removed long, kept string")
 
-    hits = look_up(rows, buckets, False, blocks)
-    repeated = look_up(joined(hits), buckets, True, windows)
+    hits = look_up(rows, size, False, blocks)
+    repeated = look_up(joined(hits), size, True, windows)
     return joined(repeated).mapInArrow(cut, "id long, n_words long, n_removed long, kept string")
 
 

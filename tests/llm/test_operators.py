@@ -83,6 +83,14 @@ def test_repeated_passages(docs, rows):
     assert found == expected and any(r[2] for r in found)
 
 
+def test_a_repeated_id_with_two_texts_repeats_an_earlier_passage(spark):
+    passage = prose(7, 25)
+    made = [(1, "x y " + passage), (2, "a " + passage), (2, "b " + passage), (3, prose(8, 90_000)), (4, None)]
+    found = repeats.kept_words(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert sorted((r.id, r.n_removed, r.kept[:3]) for r in found) == [
+        (1, 0, "x y"), (2, 25, "a"), (2, 25, "b"), (3, 0, prose(8, 2)[:3]), (4, 0, "")]
+
+
 def test_tokens(docs):
     tiktoken = pytest.importorskip("tiktoken")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
