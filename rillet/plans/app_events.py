@@ -12,7 +12,6 @@ from rillet.functions.json import (
 from rillet.functions.net import ipv4_to_long
 from rillet.functions.time import day_string, hour_string, utc_date
 from rillet.operators.joins import range_lookup
-from rillet.operators.ordered import Running, running_aggregates
 from rillet.plans.live import live_event_decode
 from rillet.session import configure
 from rillet.sources.tables import read_table, record_id, record_text, topic_records
@@ -130,19 +129,21 @@ def funnel_steps(events: DataFrame) -> DataFrame:
     """How many users reached each step of the day's funnel in order, from rows
     of ``uid, time_ms, event``.
 
-    An event counts if one of the step before it counts and is not later.  That
-    is a running maximum per step, so a user with very many events is spread
-    over the hours of the day."""
+    A user's day is cut into minutes.  Each minute is reduced to the step at
+    which it leaves a user who enters it at step 0, 1, and so on; these are then
+    followed through the day.  So no list is longer than a minute has different
+    times, or a day has minutes, however many events a user has."""
     step = F.array_position(F.array(*map(F.lit, FUNNEL)), F.col("event"))
-    rows = events.withColumn("day", utc_date("time_ms")).withColumn("step", step).where("step > 0").select(
-        "uid", "day", "time_ms", "step", (F.col("step") == 1).alias("counts")).distinct()
-    for number in range(2, len(FUNNEL) + 1):
-        reached = F.when(F.col("counts") & (F.col("step") == number - 1), 1)
-        rows = running_aggregates(rows, ["time_ms", "step"], {"reached": Running(reached, "max")}, keys=["uid", "day"],
-                                  bucket=F.floor(F.col("time_ms") / 3_600_000))
-        rows = rows.withColumn("counts", F.col("counts") | ((F.col("step") == number) & F.col("reached").isNotNull())).drop("reached")
-    furthest = rows.where("counts").groupBy("day", "uid").agg(F.max("step").alias("step"))
-    return furthest.groupBy("day").agg(*[F.count(F.when(F.col("step") >= i, 1)).alias(name) for i, name in enumerate(FUNNEL.values(), 1)])
+    rows = events.withColumn("step", step).where("step > 0").select(
+        "uid", utc_date("time_ms").alias("day"), F.floor(F.col("time_ms") / 60_000).alias("minute"), F.struct("time_ms", "step").alias("event"))
+    entered = F.array(*[F.lit(i).cast("long") for i in range(len(FUNNEL) + 1)])
+    left = F.aggregate(F.array_sort(F.collect_set("event")), entered, lambda at, event: F.transform(
+        at, lambda reached: F.when(event["step"] == reached + 1, event["step"]).otherwise(reached)))
+    minutes = rows.groupBy("uid", "day", "minute").agg(left.alias("left"))
+    furthest = F.aggregate(F.array_sort(F.collect_list(F.struct("minute", "left"))), F.lit(0).cast("long"),
+                           lambda reached, minute: F.get(minute["left"], reached.cast("int")))
+    users = minutes.groupBy("uid", "day").agg(furthest.alias("step")).where("step > 0")
+    return users.groupBy("day").agg(*[F.count(F.when(F.col("step") >= i, 1)).alias(name) for i, name in enumerate(FUNNEL.values(), 1)])
 
 
 def purchase_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:

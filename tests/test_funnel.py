@@ -40,6 +40,22 @@ def test_funnel_of_made_up_events(spark):
     assert_same_rows(app_events.funnel_steps(frame).collect(), expected)
 
 
+def test_funnel_within_minutes_and_at_equal_times(spark):
+    """Made-up events, many of which share a minute or a time."""
+    rng = random.Random(7)
+    events = [(f"u{rng.randint(0, 40)}", 1_780_272_000_000 + rng.randint(0, 8) * 20_000, rng.choice([*app_events.FUNNEL])) for _ in range(300)]
+    frame = spark.createDataFrame(events, "uid string, time_ms long, event string")
+    assert_same_rows(app_events.funnel_steps(frame).collect(), funnel(events))
+
+
+def test_funnel_joins_no_tables(spark, capsys):
+    """Its rows only meet in groups, so nothing is gathered in one process to be sent to all."""
+    frame = spark.createDataFrame([("u1", 1_780_272_000_000, "startup")], "uid string, time_ms long, event string")
+    app_events.funnel_steps(frame).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Join" not in plan and "Window" not in plan
+
+
 def test_stored_events(spark, odd_dir):
     rows = app_events.user_events(app_events.app_records(spark, odd_dir), strict_string_field("_v", "event").alias("event"))
     events = [(r.uid, r.time_ms, r.event) for r in rows.where(F.col("time_ms").isNotNull()).collect()]
