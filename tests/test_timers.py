@@ -5,7 +5,8 @@ from datetime import timedelta
 import pytest
 
 from rillet.plans import orders, streams
-from rillet.streaming.jobs import run_until_done, unpaid_order_stream_job
+from rillet.streaming import state
+from rillet.streaming.jobs import run_until_done, table_stream, unpaid_order_stream_job
 from rillet.streaming.sinks import KeyedTable
 from tests.helpers import assert_same_rows
 from tests.test_streaming import hidden_then_show, scratch, stage, stream_of
@@ -42,3 +43,13 @@ def test_alerts_over_batches_and_a_restart(spark, odd_dir, scratch, descending):
         if _ == 0:
             show()
     assert_same_rows(table.current().select("id", "user_id", "money", "placed_at", "due_at").collect(), list(unpaid(spark, odd_dir)))
+
+
+def test_orders_share_entries_of_the_state(spark, odd_dir, scratch, monkeypatch):
+    """The store is accessed once per group of orders, not for each of them."""
+    monkeypatch.setattr(state, "SHARDS", 3)
+    table = KeyedTable(spark, f"{scratch}/alerts", ["id"])
+    run_until_done(unpaid_order_stream_job(table_stream(spark, odd_dir, "order_messages"), table, f"{scratch}/cp"))
+    assert_same_rows(table.current().select("id", "user_id", "money", "placed_at", "due_at").collect(), list(unpaid(spark, odd_dir)))
+    with state.timer_state(spark):
+        assert spark.read.format("statestore").option("stateVarName", "shard").load(f"{scratch}/cp").count() == 3
