@@ -5,7 +5,7 @@ signs of their components.  Two numbers go with each code: the vector's length
 and how well the code points its way.  They make the product of a query with
 the code an estimate of the true inner product, with a known bound on its
 error.  A vector is compared exactly only if its estimate plus the bound
-reaches the ``k``-th best value that is certain so far.
+reaches the ``k``-th best value so far.
 
 Queries are taken in blocks of a fixed size, each of which passes over all
 codes once; every task keeps the best of its own vectors.  Vectors that are
@@ -30,6 +30,7 @@ from rillet.sources.tables import read_table
 QUERIES = 20_000  # in a block: what every task is sent at a time
 ROWS = 1024  # codes, and queries, that are compared at a time
 CERTAINTY = 3.0  # standard deviations of an estimate's error
+ROUNDING = 1e-5  # more than single precision loses of a product, as a part of the two lengths
 
 
 def rotation(size: int, seed: int = 0) -> np.ndarray:
@@ -68,39 +69,60 @@ def encode(vectors: DataFrame) -> DataFrame:
 
 
 class Best:
-    """The ``k`` best vectors of each query so far."""
+    """The ``k`` best vectors of each query so far, best first."""
+
+    NONE = np.iinfo(np.int64).max  # the id of a place not taken yet
 
     def __init__(self, queries: np.ndarray, k: int):
         self.k, self.least = k, np.full(len(queries), -np.inf)
-        self.query, self.vec_id, self.score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        self.vec_id, self.score = np.full((len(queries), k), self.NONE), np.full((len(queries), k), -np.inf)
 
     def add(self, query: np.ndarray, vec_id: np.ndarray, score: np.ndarray) -> None:
-        query, vec_id, score = (np.concatenate(x) for x in ((self.query, query), (self.vec_id, vec_id), (self.score, score)))
+        """Only queries with a new vector that reaches their ``k``-th best are sorted."""
+        near = score >= self.least[query]
+        if not near.any():
+            return
+        changed, query = np.unique(query[near], return_inverse=True)
+        query = np.concatenate((query, np.repeat(np.arange(len(changed)), self.k)))
+        vec_id = np.concatenate((vec_id[near], self.vec_id[changed].ravel()))
+        score = np.concatenate((score[near], self.score[changed].ravel()))
         order = np.lexsort((vec_id, -score, query))
-        query, vec_id, score = query[order], vec_id[order], score[order]
-        rank = np.arange(len(query)) - np.searchsorted(query, query)
-        kept = rank < self.k
-        self.least[query[rank == self.k - 1]] = score[rank == self.k - 1]
-        self.query, self.vec_id, self.score = query[kept], vec_id[kept], score[kept]
+        query = query[order]
+        kept = order[np.arange(len(query)) - np.searchsorted(query, query) < self.k]
+        self.vec_id[changed], self.score[changed] = vec_id[kept].reshape(-1, self.k), score[kept].reshape(-1, self.k)
+        self.least[changed] = self.score[changed, -1]
+
+    def rows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query number, vector id and score of all places taken."""
+        query, place = np.nonzero(self.vec_id != self.NONE)
+        return query, self.vec_id[query, place], self.score[query, place]
+
+
+def single(vectors: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """Vectors with one more component each, in single precision."""
+    return np.column_stack((vectors, more)).astype(np.float32)
 
 
 def compare(best: Best, ids: np.ndarray, queries: np.ndarray, turned: np.ndarray, rows: tuple[np.ndarray, ...]) -> None:
     """Takes some coded vectors into the best of all queries."""
     vec_id, vector, code, length, fit = rows
     size = queries.shape[1]
-    signs = (np.unpackbits(code, axis=1, count=size).astype(np.float32) * 2 - 1) / np.float32(np.sqrt(size))
-    scale = (length / fit).astype(np.float32)
+    signs = np.unpackbits(code, axis=1, count=size).astype(np.float32) * 2 - 1
     error = CERTAINTY * length * np.sqrt(np.maximum(0, 1 - fit * fit)) / fit / np.sqrt(max(1, size - 1))
+    # One product gives estimate plus bound: the bound is the query's length times the vector's error.
+    # The same goes for true products in single precision, of which the pairs let through are picked
+    # to be worked out in double precision: one product of two blocks takes less time than many of two vectors.
+    asked_length = np.sqrt((queries ** 2).sum(1))
+    coded = single(signs * (length / fit / np.sqrt(size))[:, None], error).T
+    plain = single(vector, ROUNDING * length).T
+    asked_coded, asked_plain = single(turned, asked_length), single(queries, asked_length)
     for start in range(0, len(ids), ROWS):
         part = slice(start, start + ROWS)
-        estimate = turned[part] @ signs.T * scale
-        bound = np.sqrt((queries[part] ** 2).sum(1))[:, None] * error
-        other = ids[part, None] != vec_id
-        certain = np.where(other, estimate - bound, -np.inf)
-        least = best.least[part]
-        if len(vec_id) >= best.k:
-            least = np.maximum(least, np.partition(certain, len(vec_id) - best.k, axis=1)[:, len(vec_id) - best.k])
-        query, row = np.nonzero(other & (estimate + bound >= least[:, None]))
+        least = best.least[part, None].astype(np.float32)
+        passed = (asked_coded[part] @ coded >= least) & (ids[part, None] != vec_id)
+        if passed.any():
+            passed &= asked_plain[part] @ plain >= least
+        query, row = np.nonzero(passed)
         for at in range(0, len(query), ROWS * 64):
             q, r = query[at:at + ROWS * 64] + start, row[at:at + ROWS * 64]
             best.add(q, vec_id[r], (queries[q] * vector[r]).sum(1))
@@ -119,16 +141,18 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, block: int = QUERI
             ids, vectors = sent.value
             best = Best(ids, k)
             turned = vectors.astype(np.float32) @ rotation(vectors.shape[1])
+            size = 64  # the first few vectors give a best that spares most of the others
             for batch in batches:
-                for start in range(0, len(batch), ROWS):
-                    part = batch.slice(start, ROWS)
-                    n = len(part)
+                start = 0
+                while start < len(batch):
+                    part = batch.slice(start, size)
+                    start, size, n = start + size, min(ROWS, 2 * size), len(part)
                     code = np.frombuffer(b"".join(part.column(2).to_pylist()), np.uint8).reshape(n, -1)
                     compare(best, ids, vectors, turned, (
                         part.column(0).to_numpy(), part.column(1).flatten().to_numpy().reshape(n, -1), code,
                         part.column(3).to_numpy(), part.column(4).to_numpy()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[best.query]), pa.array(best.vec_id), pa.array(best.score)], ["query_id", "vec_id", "score"])
+            query, vec_id, score = best.rows()
+            yield pa.RecordBatch.from_arrays([pa.array(ids[query]), pa.array(vec_id), pa.array(score)], ["query_id", "vec_id", "score"])
 
         return index.mapInArrow(run, "query_id long, vec_id long, score double")
 

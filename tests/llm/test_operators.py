@@ -145,6 +145,22 @@ def test_neighbours(spark):
     assert len(found) == 100 and hits >= 95
 
 
+def test_neighbours_sort_few_vectors(monkeypatch):
+    """Vectors that don't reach a query's best are never sorted, nor are the bests of other queries."""
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(6000, 16))
+    length = np.sqrt((vectors ** 2).sum(1))
+    turned = (vectors / length[:, None]).astype(np.float32) @ neighbours.rotation(16)
+    code, fit = np.packbits(turned > 0, axis=1), np.abs(turned).sum(1) / 4
+    asked, ids, lexsort, lengths = vectors[:1500], np.arange(1500), np.lexsort, []
+    monkeypatch.setattr(np, "lexsort", lambda keys: lengths.append(len(keys[0])) or lexsort(keys))
+    best = neighbours.Best(ids, 5)
+    for start in range(0, 6000, 100):
+        rows = tuple(x[start:start + 100] for x in (np.arange(6000), vectors, code, length, fit))
+        neighbours.compare(best, ids, asked, asked.astype(np.float32) @ neighbours.rotation(16), rows)
+    assert sum(lengths) < 1500 * 6000 / 10
+
+
 def test_toxicity(spark):
     own = [(i, prose(i, 30) + (" rotten fool" if i % 4 == 0 else ""), "en") for i in range(400)]
     docs = spark.createDataFrame([*own, (400, None, None), (401, "", "xx")], "doc_id long, text string, lang string")
