@@ -54,7 +54,8 @@ def track(arrivals: DataFrame, checkpoint: str, state_partitions: int | None = N
     """
     spark = arrivals.sparkSession
     settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB,
-                "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}  # no megabytes set aside for each small store
+                "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # no megabytes set aside for each small store
+                "spark.sql.streaming.stateStore.unloadOnCommit": "true"}  # nor memory held by stores that are done
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     before = {key: spark.conf.get(key, None) for key in settings}

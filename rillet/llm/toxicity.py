@@ -173,10 +173,11 @@ def find_limits(docs: DataFrame, labels: DataFrame, network: Network, learnt: li
     texts that ``labels`` marks but those ``learnt``."""
     seen = docs.sparkSession.createDataFrame([(i,) for i in learnt], "doc_id long")
     rest = labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct().join(F.broadcast(seen), "doc_id", "left_anti")
-    scored = score_texts(docs.select("doc_id", "text", "lang").join(rest, "doc_id"), network)
     step = F.floor(F.col("score") * STEPS).cast("int").alias("step")
+    # Texts are scored where they are read: only their scores travel to the labels.
+    scored = score_texts(docs.select("doc_id", "text", "lang"), network).select("doc.doc_id", "doc.lang", step)
     counts: dict[str | None, np.ndarray] = {}
-    for row in scored.groupBy("doc.lang", "doc.toxic", step).count().toLocalIterator():
+    for row in scored.join(rest, "doc_id").groupBy("lang", "toxic", "step").count().toLocalIterator():
         counts.setdefault(row.lang, np.zeros((2, STEPS + 1), np.int64))[row.toxic, row.step] = row["count"]
     return {lang: best_limit(*own) for lang, own in counts.items()}
 

@@ -8,10 +8,12 @@ import re
 from array import array
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rillet.llm import bpe, exact_dedup, licences, mixing, neighbours, quality, repeats, secrets, simhash, toxicity
+from rillet.session import ship_package
 
 WORDS = "the of and river stone light under over blue green walks house tree song winter summer".split()
 SCHEMA = "doc_id long, text string, lang string, source string, dedup string, score string"
@@ -184,6 +186,30 @@ def test_toxicity_limits(spark, monkeypatch):
         lang: (rest.count((lang, False)), rest.count((lang, True))) for lang in ("en", "xx")}
 
 
+def test_toxicity_limits_leave_texts_in_place(spark, monkeypatch):
+    """Texts are scored as they are read, not after a shuffle to their labels."""
+    docs = spark.createDataFrame([(i, prose(i, 20), "en") for i in range(40)], "doc_id long, text string, lang string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 4 = 0) toxic")
+    network, learnt = toxicity.learn(docs, labels, sample=5)
+    plans, score = [], toxicity.score_texts
+
+    def watched(texts, *rest):
+        plans.append(texts._jdf.queryExecution().optimizedPlan().toString())
+        return score(texts, *rest)
+
+    monkeypatch.setattr(toxicity, "score_texts", watched)
+    assert set(toxicity.find_limits(docs, labels, network, learnt)) == {"en"}
+    assert len(plans) == 1 and "Join" not in plans[0]
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    texts = spark.range(0, 24, 1, 1).selectExpr("repeat('x', 1000000 + int(id)) text")
+    ship_package(spark)
+    sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long")
+    found = [r.size for r in sizes.collect()]
+    assert sum(found) > 24_000_000 and max(found) < 8_000_000
+
+
 def test_best_limit():
     clean, toxic = np.zeros((2, toxicity.STEPS + 1), np.int64)
     clean[[10, 3000]], toxic[[3001, 4000]] = [900, 50], [5, 5]
