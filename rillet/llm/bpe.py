@@ -1,14 +1,13 @@
 """Byte-level BPE encoding and decoding.
 
 A text is cut by the vocabulary's split pattern, and each piece is encoded on
-its own.  A piece's bytes, read as Latin-1, run through an Aho-Corasick
-automaton of all tokens, which gives the longest token at every place.  The
-encoder takes longest tokens and steps back to shorter ones wherever two
-neighbours are not what merging would give for them.  Whether two tokens can
-stand side by side is worked out once and remembered; places from which no
-encoding follows are marked, so a piece takes time in proportion to its length.
-A sequence of tokens in which all neighbours are compatible is exactly the one
-that merging pairs by rank arrives at.
+its own. A trie of all tokens, whose bytes are read as Latin-1, gives the
+longest token at a place. The encoder takes longest tokens and steps back to
+shorter ones wherever two neighbours are not what merging would give for them.
+Whether two tokens can stand side by side is worked out once and remembered;
+places from which no encoding follows are marked, so a piece takes time in
+proportion to its length. A sequence of tokens in which all neighbours are
+compatible is exactly the one that merging pairs by rank arrives at.
 
 A null text counts as empty and has no tokens.
 """
@@ -33,7 +32,8 @@ from pyspark.sql.types import StructType
 from rillet.session import ship_package
 from rillet.sources.tables import read_table
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The alternative for letters comes first: it is the most frequent one, and no match of a later one starts like it.
+SPLIT = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 1 << 18  # pieces that a worker keeps with their ids
 NEVER = 1 << 31
 TEXTS_AT_ONCE = 256
@@ -50,11 +50,12 @@ class Codec:
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.pieces = regex.compile(split).findall
         self.shorter = {}  # a token's longest proper beginning that is a token
-        self.automaton = ahocorasick.Automaton()
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
+        self.longest = max(self.sizes.values())
+        self.trie = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token, rank in ranks.items():
-            self.automaton.add_word(token.decode("latin-1"), (rank, len(token)))
+            self.trie.add_word(token.decode("latin-1"))
             self.shorter[rank] = next((ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ranks), -1)
-        self.automaton.make_automaton()
         self.pairs: dict[int, bool] = {}
         self.encode_piece = lru_cache(REMEMBERED)(self._encode_piece)
         self.edges = lru_cache(None)(self._edges)
@@ -79,46 +80,59 @@ class Codec:
 
     def _compatible(self, left: int, right: int) -> bool:
         """Whether merging the joint bytes of two tokens gives just these two:
-        no merge across their border comes before those that end its parts."""
-        return not any(self.ranks.get(x + y, NEVER) < end_x and self.ranks[x + y] <= end_y
-                       for x, end_x in self.edges(left)[1] for y, end_y in self.edges(right)[0])
+        no merge across their border comes before those that end its parts.
+        At the start of a piece, where ``left`` is -1, any token that merging
+        makes can stand."""
+        edges = self.edges(right)
+        if edges is None or left < 0:
+            return edges is not None
+        for x, end_x in self.edges(left)[1]:
+            for y, end_y in edges[0]:
+                rank = self.ranks.get(x + y, NEVER)
+                if rank < end_x and rank <= end_y:
+                    return False
+        return True
 
     def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode("utf-8")
-        whole = self.ranks.get(data)
+        data, rank_of = piece.encode("utf-8"), self.ranks.get
+        whole = rank_of(data)
         if whole is not None:
             return array("I", (whole,)).tobytes()
-        longest = [(-1, 0)] * len(data)
-        for end, token in self.automaton.iter(data.decode("latin-1")):
-            longest[end - token[1] + 1] = token  # a longer token from the same place ends later
+        text, size = data.decode("latin-1"), len(data)
+        known, sizes, shorter = self.pairs.get, self.sizes, self.shorter
         tokens: list[int] = []
-        dead = bytearray(len(data) + 1)  # places from which no encoding follows
-        at, token = 0, longest[0][0]
-        while at < len(data):
+        dead = bytearray(size + 1)  # places from which no encoding follows
+        at, left, token = 0, -1, None
+        while at < size:
+            if token is None:
+                for end in range(at + self.trie.longest_prefix(text[at:at + self.longest]), at, -1):
+                    token = rank_of(data[at:end])
+                    if token is not None:
+                        break
+                else:
+                    token = -1
             if token < 0:
                 dead[at] = 1
-                at -= len(self.bytes_of[tokens[-1]])
-                token = self.shorter[tokens.pop()]
-            else:
-                end = at + len(self.bytes_of[token])
-                if dead[end] or self.edges(token) is None or (tokens and not self.fit(tokens[-1], token)):
-                    token = self.shorter[token]
-                else:
+                token = shorter[tokens.pop()]
+                at -= sizes[left]
+                left = tokens[-1] if tokens else -1
+                continue
+            end = at + sizes[token]
+            if not dead[end]:
+                fits = known(left << 32 | token)
+                if fits if fits is not None else self.fit(left, token):
                     tokens.append(token)
-                    at = end
-                    if at < len(data):
-                        token = longest[at][0]
+                    at, left, token = end, token, None
+                    continue
+            token = shorter[token]
         return array("I", tokens).tobytes()
 
     def fit(self, left: int, right: int) -> bool:
         """``_compatible``, remembered for as many pairs as there are pieces."""
-        key = left << 32 | right
-        known = self.pairs.get(key)
-        if known is None:
-            if len(self.pairs) >= REMEMBERED:
-                self.pairs.clear()
-            known = self.pairs[key] = self._compatible(left, right)
-        return known
+        if len(self.pairs) >= REMEMBERED:
+            self.pairs.clear()
+        self.pairs[left << 32 | right] = fits = self._compatible(left, right)
+        return fits
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as unsigned 32-bit integers of this machine."""

@@ -107,6 +107,24 @@ def test_tokens(docs):
                .select("decoded", F.col("doc.copy").alias("text")).collect())
 
 
+def test_new_words_of_known_tokens():
+    """A word not met before costs no more merging where its neighbouring tokens have met; words, long ones too, are split as ever."""
+    tiktoken = pytest.importorskip("tiktoken")
+    own = bpe.codec(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    known = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=own.ranks, special_tokens={})
+    rng = random.Random(6)
+    for n in [*range(1, 400), 20_000]:
+        text = "".join(rng.choices(["the", "ing", "'s", "'", " ", "  ", "\n", "ion", "q", "é", "7", "."], [9, 9, 1, 1, 3, 1, 1, 9, 1, 1, 1, 1], k=n))
+        assert list(array("I", own.encode(text))) == known.encode_ordinary(text)
+    own.encode("thingionq" * 20)
+    merged, own.edges = own.edges, None
+    try:
+        assert list(array("I", own.encode("thingionq" * 21))) == known.encode_ordinary("thingionq" * 21)
+    finally:
+        own.edges = merged
+
+
 def test_secrets(spark):
     key = "9f86d081884c7d659a2feaa0c55ad015"  # made up for the test, like all credentials here
     texts = [None, "", f'é token = "{key}" end', "PassWord:short1 secret=ab", "AKIA" + "Q7Z2" * 4 + " and AKIAshort", "internationalisationsprozesse " * 3]
