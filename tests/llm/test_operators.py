@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillet.llm import bpe, exact_dedup, licences, mixing, neighbours, quality, repeats, secrets, simhash, toxicity
-from rillet.session import ship_package
+from rillet.session import ship_package, work_dir
 
 WORDS = "the of and river stone light under over blue green walks house tree song winter summer".split()
 SCHEMA = "doc_id long, text string, lang string, source string, dedup string, score string"
@@ -290,6 +290,34 @@ def test_language_model(spark, monkeypatch):
             assert np.isclose(found[i].total, sum(np.log(chance(*p)) for p in zip(own, own[1:])), atol=1e-4)
 
 
+def test_language_model_gives_disk_back(spark):
+    """Chosen texts and counted pairs don't stay on disk beside the model made of them."""
+    texts = spark.createDataFrame([(i, i, prose(i, 40)) for i in range(50)], "id long, mark long, text string")
+    model, _ = quality.learn(texts, spark.range(40).withColumnRenamed("id", "own"))
+    assert model.count() > 40
+    for name in ("trusted-texts", "pairs"):
+        assert spark.read.parquet(f"{work_dir(spark)}/{name}-*").count() == 0
+
+
+def test_unknown_word_like_a_common_one(spark):
+    """A word adds nothing if its hash only resembles that of an entry that all tasks have."""
+    key = int(quality.word_hashes(["new"])[0][1]) ^ 1 << 62
+    model = spark.createDataFrame([(key - (key >> 63 << 64), 5.0, 1)], "key long, value double, n long")
+    texts = spark.createDataFrame([(1, 1, "new")], "id long, mark long, text string")
+    assert [r.total for r in quality.log_probabilities(texts, model, -1.0, 1).collect()] == [-2]
+
+
+def test_word_hashes(monkeypatch):
+    """A word has the same hash wherever it stands, and no other word has it."""
+    texts = ["one Two, 3", None, "", " \n", "two..ONE\x0b9 Été", "été one"]
+    words = "^ one two , 0 $ ^ $ ^ $ ^ $ ^ two .. one 0 été $ ^ été one $".split()
+    for block in (1, 16, 1 << 17):
+        monkeypatch.setattr(quality, "BLOCK", block)
+        found, sizes = quality.word_hashes(texts)
+        assert sizes.tolist() == [6, 2, 2, 2, 7, 4]
+        assert len(set(zip(words, found.tolist(), strict=True))) == len(set(words)) == len(set(found.tolist()))
+
+
 def test_licences(spark):
     own = [(i, prose(i, 12) + "\n" + prose(i + 1, 12), 1) for i in range(200)]
     own += [(200, "x\nReleased under the MIT License.", 1), (201, None, 1), (202, "", 1)]
